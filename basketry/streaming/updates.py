@@ -29,17 +29,27 @@ from basketry.plans.sampling import load_store
 from basketry.schemas import USER_CHANGE
 from basketry.session import fresh_dir
 from basketry.sources.store import UserStore
-from basketry.sources.tables import read_table, table_path
+from basketry.sources.tables import read_table
 
 EpochHook = Callable[[DataFrame, int, UserStore], None]
 
 
-def change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change table read as a stream with its declared schema."""
-    reader = spark.readStream.schema(USER_CHANGE).format("parquet")
+def change_stream(
+    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet change files arriving in ``folder`` (those matching ``file_glob``), read as a stream.
+
+    The declared schema is applied, so new files never change the stream's shape.
+    """
+    reader = spark.readStream.schema(USER_CHANGE).format("parquet").option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    return reader.load(folder)
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table of a tables folder (``<name>.parquet``) read as a change stream."""
+    return change_stream(spark, tables_dir, f"{name}.parquet")
 
 
 def epoch_results(spark: SparkSession, root: str) -> DataFrame:
@@ -56,12 +66,11 @@ def write_epoch(df: DataFrame, root: str, epoch: int) -> None:
 
 def apply_change_stream(
     spark: SparkSession,
-    source: str,
+    source: DataFrame,
     store: UserStore,
     checkpoint: str,
     before_commit: EpochHook | None = None,
     after_commit: EpochHook | None = None,
-    max_files_per_trigger: int | None = None,
 ) -> None:
     """Merge every micro-batch of the change stream into ``store`` until the source is drained.
 
@@ -83,8 +92,7 @@ def apply_change_stream(
             after_commit(batch, epoch, store)
 
     query = (
-        change_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(handle)
+        source.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -110,7 +118,7 @@ def stream_purchase_updates(
     work = work_dir or fresh_dir(spark, "stream-updates")
     store = _prepare_store(spark, tables_dir, f"{work}/store")
     apply_change_stream(
-        spark, table_path(tables_dir, "purchase_updates"), store, f"{work}/checkpoint"
+        spark, table_stream(spark, tables_dir, "purchase_updates"), store, f"{work}/checkpoint"
     )
     return store.read()
 
@@ -120,7 +128,7 @@ def stream_changes_per_window(
 ) -> DataFrame:
     """Distinct changes per UTC hour of change time and country, from the change stream."""
     work = work_dir or fresh_dir(spark, "stream-windows")
-    changes = change_stream(spark, table_path(tables_dir, "purchase_updates"))
+    changes = table_stream(spark, tables_dir, "purchase_updates")
     counts = (
         changes.dropDuplicates(["change_id"])
         .groupBy(F.window("changed_at", "1 hour").start.alias("window_start"), "country")
@@ -196,7 +204,7 @@ def stream_country_spend(spark: SparkSession, tables_dir: str, work_dir: str | N
         state["table"] = epoch_results(spark, spend_root)
 
     apply_change_stream(
-        spark, table_path(tables_dir, "purchase_updates"), store, f"{work}/checkpoint", before_commit
+        spark, table_stream(spark, tables_dir, "purchase_updates"), store, f"{work}/checkpoint", before_commit
     )
     try:
         return epoch_results(spark, spend_root)
@@ -232,9 +240,45 @@ def stream_spender_report(spark: SparkSession, tables_dir: str, work_dir: str |
         write_epoch(kept.unionByName(fresh), report_root, epoch)
 
     apply_change_stream(
-        spark, table_path(tables_dir, "purchase_updates"), store, f"{work}/checkpoint", after_commit=after_commit
+        spark, table_stream(spark, tables_dir, "purchase_updates"), store, f"{work}/checkpoint", after_commit=after_commit
     )
     try:
         return epoch_results(spark, report_root)
     except Exception:
         return report_of(store.read())
+
+
+# DuckDB reference results, stated over the whole change table at once.
+_MERGED_STORE_SQL = """
+WITH base AS (SELECT DISTINCT * FROM purchaselog),
+win AS (SELECT country, id, arg_max({'username': username, 'age': age, 'phonenumber': phonenumber,
+                                     'purchases': purchases}, (changed_at, change_id)) AS w
+        FROM (SELECT DISTINCT * FROM purchase_updates) GROUP BY country, id)
+SELECT * FROM base WHERE (country, id) NOT IN (SELECT (country, id) FROM win)
+UNION ALL
+SELECT country, id, w.username, w.age, w.phonenumber, w.purchases FROM win
+"""
+
+_MERGED_TOTALS_SQL = f"""
+SELECT country, id, username,
+       CAST(COALESCE(list_sum(list_transform(purchases, lambda x: COALESCE(x.item_price, 0))), 0) AS BIGINT)
+         AS total_amount
+FROM ({_MERGED_STORE_SQL})
+"""
+
+STREAM_PURCHASE_UPDATES_SQL = _MERGED_STORE_SQL
+
+STREAM_CHANGES_PER_WINDOW_SQL = """
+SELECT date_trunc('hour', changed_at) AS window_start, country, count(DISTINCT change_id) AS changes
+FROM purchase_updates GROUP BY ALL
+"""
+
+STREAM_COUNTRY_SPEND_SQL = f"""
+SELECT country, count(*) AS users, CAST(sum(total_amount) AS BIGINT) AS total_spend
+FROM ({_MERGED_TOTALS_SQL}) GROUP BY country
+"""
+
+STREAM_SPENDER_REPORT_SQL = f"""
+SELECT * FROM ({_MERGED_TOTALS_SQL})
+QUALIFY total_amount = max(total_amount) OVER (PARTITION BY country)
+"""
