@@ -58,11 +58,23 @@ def bottom_purchasers(costs: DataFrame) -> DataFrame:
     return _ranked(positive, F.asc("total_amount"), 1).drop("rank").distinct()
 
 
-def top_k(amounts: DataFrame, k: int) -> DataFrame:
+def top_k(costs: DataFrame, k: int) -> DataFrame:
     """Users whose rank (1 + users of the country with a strictly larger total) is <= k.
 
-    ``amounts`` must hold each user once; ties at the cut are all kept.
+    ``costs`` may hold repeated users.  A first pass keeps the users whose total
+    is among the k largest distinct totals of their country (``dense_rank <= k``,
+    limited map-side before the shuffle); copies of a user share its dense rank,
+    so every user of rank <= k survives together with every user ranked above
+    it.  Only the survivors are deduplicated and ranked exactly, so the input is
+    never shuffled whole.  Ties at the cut are all kept.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    return _ranked(amounts, F.desc("total_amount"), k).withColumn("rank", F.col("rank").cast("int"))
+    by_total = Window.partitionBy("country").orderBy(F.desc("total_amount"))
+    candidates = (
+        costs.withColumn("_dense", F.dense_rank().over(by_total))
+        .where(F.col("_dense") <= k)
+        .drop("_dense")
+        .distinct()
+    )
+    return _ranked(candidates, F.desc("total_amount"), k).withColumn("rank", F.col("rank").cast("int"))

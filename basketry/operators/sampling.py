@@ -58,32 +58,76 @@ def _nth_smallest(cand: DataFrame, n: int) -> Cutoff:
         window = cand.where((F.col("h") >= F.lit(lo)) & (F.col("h") < F.lit(hi)))
 
 
-def hash_cutoff(ids: DataFrame, n: int, seed: int, tag: str) -> Cutoff | None:
-    """The n-th smallest distinct ``(h(seed:tag:id), id)``, or None when fewer than n ids exist.
+def hash_cutoffs(ids: DataFrame, sizes: dict[str, int], seed: int) -> dict[str, Cutoff | None]:
+    """For each tag, the n-th smallest distinct ``(h(seed:tag:id), id)``; None when fewer than n ids exist.
 
-    ``ids`` needs only an ``id`` column; repeated ids count once.
+    ``ids`` needs only an ``id`` column; repeated ids count once.  All tags share
+    one scan per round: each row emits a candidate for every tag whose
+    threshold its hash passes, so four samples cost the same passes as one.
     """
-    if n < 0:
-        raise ValueError("n must not be negative")
-    if n == 0:
-        return (-1, -1)
+    if any(n < 0 for n in sizes.values()):
+        raise ValueError("sample sizes must not be negative")
+    result: dict[str, Cutoff | None] = {tag: (-1, -1) for tag, n in sizes.items() if n == 0}
     rows = ids.count()
-    if rows <= n:
-        return None
-    keyed = ids.select("id", keyed_hash(seed, tag, "id").alias("h"))
-    threshold = min(HASH_RANGE, int(HASH_RANGE * min(1.0, 1.5 * n / rows)) + 1)
-    while True:
-        cand = keyed.where(F.col("h") < F.lit(threshold)).select("h", "id").distinct().persist()
-        found = cand.count()
-        if found >= n:
-            try:
-                return _nth_smallest(cand, n)
-            finally:
-                cand.unpersist()
-        cand.unpersist()
-        if threshold >= HASH_RANGE:
-            return None
-        threshold = min(HASH_RANGE, threshold * 4)
+    pending = {tag: n for tag, n in sizes.items() if n > 0}
+    for tag, n in list(pending.items()):
+        if rows <= n:
+            result[tag] = None
+            del pending[tag]
+    thresholds = {
+        tag: min(HASH_RANGE, int(HASH_RANGE * min(1.0, 1.5 * n / max(rows, 1))) + 1)
+        for tag, n in pending.items()
+    }
+    while pending:
+        options = [
+            F.when(
+                keyed_hash(seed, tag, "id") < F.lit(thresholds[tag]),
+                F.struct(F.lit(tag).alias("tag"), keyed_hash(seed, tag, "id").alias("h")),
+            )
+            for tag in pending
+        ]
+        cand = (
+            ids.select("id", F.explode(F.filter(F.array(*options), lambda o: o.isNotNull())).alias("o"))
+            .select(F.col("o.tag").alias("tag"), F.col("o.h").alias("h"), "id")
+            .distinct()
+            .persist()
+        )
+        try:
+            found = {r["tag"]: r["c"] for r in cand.groupBy("tag").agg(F.count(F.lit(1)).alias("c")).collect()}
+            ready = [t for t in pending if found.get(t, 0) >= pending[t]]
+            small = [t for t in ready if found[t] <= LOCAL_LIMIT]
+            if small:
+                order = Window.partitionBy("tag").orderBy("h", "id")
+                nth = (
+                    cand.where(F.col("tag").isin(small))
+                    .withColumn("_rn", F.row_number().over(order))
+                    .where(
+                        F.col("_rn")
+                        == F.element_at(F.create_map(*[x for t in small for x in (F.lit(t), F.lit(pending[t]))]), F.col("tag"))
+                    )
+                    .collect()
+                )
+                for r in nth:
+                    result[r["tag"]] = (int(r["h"]), int(r["id"]))
+            for tag in ready:
+                if tag not in small:
+                    result[tag] = _nth_smallest(cand.where(F.col("tag") == tag).select("h", "id"), pending[tag])
+            for tag in ready:
+                del pending[tag]
+        finally:
+            cand.unpersist()
+        for tag in list(pending):
+            if thresholds[tag] >= HASH_RANGE:
+                result[tag] = None
+                del pending[tag]
+            else:
+                thresholds[tag] = min(HASH_RANGE, thresholds[tag] * 4)
+    return result
+
+
+def hash_cutoff(ids: DataFrame, n: int, seed: int, tag: str) -> Cutoff | None:
+    """The n-th smallest distinct ``(h(seed:tag:id), id)``, or None when fewer than n ids exist."""
+    return hash_cutoffs(ids, {tag: n}, seed)[tag]
 
 
 def is_picked(seed: int, tag: str, cutoff: Cutoff | None, id_col: str = "id") -> Column:
@@ -127,8 +171,8 @@ def last_pass_edits(users: DataFrame, passes=MISSING_VALUE_PASSES, seed: int = D
     All passes sample the same snapshot; a later pass writes a whole row taken
     from that snapshot, so it undoes an earlier pass's edit on the same row.
     """
-    ids = users.select("id")
-    flags = [(field, is_picked(seed, field, hash_cutoff(ids, n, seed, field))) for field, n in passes]
+    cutoffs = hash_cutoffs(users.select("id"), dict(passes), seed)
+    flags = [(field, is_picked(seed, field, cutoffs[field])) for field, _ in passes]
     last = F.lit(None).cast("int")
     for i, (_, flag) in enumerate(flags):
         last = F.when(flag, F.lit(i)).otherwise(last)
@@ -145,11 +189,13 @@ def sample_per_group(
 ) -> DataFrame:
     """Per group, the n distinct users with the smallest h(seed:<group value>:id), with their rank.
 
-    ``row_number() <= n`` becomes a partial ``WindowGroupLimit`` before the
-    shuffle, so a group holding a third of all users sends only n rows per task.
+    ``dense_rank() <= n`` over (hash, id) becomes a partial ``WindowGroupLimit``
+    before the shuffle, so a group holding a third of all users sends at most n
+    users per task.  Copies of a user share its (hash, id), hence its dense
+    rank, which is then exactly the user's 1-based position; only the picked
+    rows are deduplicated.
     """
-    h = keyed_hash(seed, F.col(group), "id")
-    window = Window.partitionBy(group).orderBy(h.asc(), F.col("id").asc())
-    distinct = users.select(*USER_COLUMNS).distinct()
-    ranked = distinct.withColumn("rank", F.row_number().over(window).cast("int"))
-    return ranked.where(F.col("rank") <= n)
+    window = Window.partitionBy(group).orderBy(F.col("_h").asc(), F.col("id").asc())
+    keyed = users.select(*USER_COLUMNS).withColumn("_h", keyed_hash(seed, F.col(group), "id"))
+    ranked = keyed.withColumn("rank", F.dense_rank().over(window).cast("int"))
+    return ranked.where(F.col("rank") <= n).drop("_h").distinct()

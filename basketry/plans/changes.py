@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.changes import change_history, latest_changes, merge_changes, upsert_batch
-from basketry.plans.sampling import load_store
+from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import USER_RECORD
-from basketry.session import fresh_dir
 from basketry.sources.store import UserStore
 from basketry.sources.tables import bind_record, read_table
 
@@ -46,7 +45,7 @@ def sink_bulk_write(spark: SparkSession, tables_dir: str, store_root: str | None
     The input is validated against the declared record; keys that are NULL or
     appear with differing rows are set aside (their rows are not stored).
     """
-    store = UserStore(spark, store_root or fresh_dir(spark, "user-store"))
+    store = open_store(spark, store_root)
     load_store(store, bind_record(_users(spark, tables_dir), USER_RECORD))
     return store.read()
 
@@ -65,12 +64,13 @@ def sink_upsert(
 
     A key the batch gives differing rows is set aside and keeps its stored row.
     """
-    store = UserStore(spark, store_root or fresh_dir(spark, "user-store"))
+    store = open_store(spark, store_root)
     if store.current_version() is None:
         load_store(store, _users(spark, tables_dir))
     delta = _updates(spark, tables_dir).where(F.col("batch_id") == batch)
     merged = upsert_batch(store.read(with_meta=True), delta)
     store.commit(merged.table, f"upsert batch {batch}", batches=[batch])
+    store.quarantine(merged.rejected, f"upsert-batch-{batch}")
     return store.read()
 
 
@@ -97,12 +97,13 @@ def apply_updates(store: UserStore, updates: DataFrame) -> DataFrame:
     merged = merge_changes(store.read(with_meta=True), pending)
     if batches:
         store.commit(merged.table, "apply updates", batches=batches)
+        store.quarantine(merged.rejected, "apply-updates")
     return merged.rejected
 
 
 def apply_purchase_updates(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The user store after every batch of whole-row changes is merged (latest change wins)."""
-    store = UserStore(spark, store_root or fresh_dir(spark, "user-store"))
+    store = open_store(spark, store_root)
     if store.current_version() is None:
         load_store(store, _users(spark, tables_dir))
     apply_updates(store, _updates(spark, tables_dir))

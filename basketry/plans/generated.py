@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans.sampling import load_store
-from basketry.session import fresh_dir
+from basketry.plans.sampling import load_store, open_store
 from basketry.sources import generators
-from basketry.sources.store import UserStore
 from basketry.sources.tables import read_table
 
 
@@ -52,6 +50,6 @@ def generate_user_histories(
 ) -> DataFrame:
     """Generate n users and write them as a country-partitioned store keyed by (country, id); read back."""
     users = gen_purchase_log(spark, tables_dir, n, seed)
-    store = UserStore(spark, store_root or fresh_dir(spark, "generated-store"))
+    store = open_store(spark, store_root, "generated-store")
     load_store(store, users, note=f"generated n={n} seed={seed}")
     return store.read()

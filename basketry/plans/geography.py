@@ -105,9 +105,17 @@ def build_city_continent_report(cities: DataFrame, continents: DataFrame) -> Cit
     )
 
 
-def city_continent_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every city with its continent and region (right outer join, 'Unknown City' for continents without cities)."""
-    return build_city_continent_report(*_tables(spark, tables_dir)).report
+def city_continent_report(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+    """Every city with its continent and region (right outer join, 'Unknown City' for continents without cities).
+
+    With ``show=True`` the inner record pairs, the left join with missing right
+    records, the flat join and the projected join are displayed (first rows only).
+    """
+    out = build_city_continent_report(*_tables(spark, tables_dir))
+    if show:
+        for df in (out.inner_pairs, out.left_pairs, out.flat, out.projected):
+            df.show(truncate=False)
+    return out.report
 
 
 CITY_CONTINENT_REPORT_SQL = JOIN_RIGHT_DEFAULTS_SQL

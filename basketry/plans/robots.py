@@ -103,11 +103,20 @@ FROM (SELECT *, CASE WHEN robot_type IN ({_MOBILE}) THEN 'Mobile' ELSE 'Immobile
 """
 
 
-def robot_record_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Robots renamed to the record's names, bound to it, converted to records and back."""
+def robot_record_conversions(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+    """Robots renamed to the record's names, bound to it, converted to records and back.
+
+    With ``show=True`` the table, the first records and the converted table are displayed.
+    """
     renamed = rename_columns(robots(spark, tables_dir), ROBOT_RECORD.fieldNames())
     typed = bind_record(renamed, ROBOT_RECORD)
-    return roundtrip(typed, ROBOT_RECORD)
+    back = roundtrip(typed, ROBOT_RECORD)
+    if show:
+        typed.show(truncate=False)
+        for record in typed.rdd.take(20):
+            print(record)
+        back.show(truncate=False)
+    return back
 
 
 ROBOT_RECORD_CONVERSIONS_SQL = 'SELECT robot_id AS "RobotID", robot_type AS "Type", universal_id AS "UUID" FROM robots'

@@ -92,12 +92,24 @@ QUALIFY rank <= 100
 
 
 def load_store(store: UserStore, users_df: DataFrame, note: str = "bulk load") -> DataFrame:
-    """First load of a store: one row per key; NULL and conflicting keys are returned, not stored."""
+    """First load of a store: one row per key.
+
+    Rows whose key is NULL or appears with differing rows are not stored; they
+    are written to the store's quarantine folder and returned.
+    """
     checked = check_bulk_keys(users_df)
     store.commit(checked.table, note)
+    store.quarantine(checked.rejected, "bulk-load")
     return checked.rejected
 
 
+def open_store(spark: SparkSession, store_root: str | None, label: str = "user-store") -> UserStore:
+    """The store at ``store_root``, or a new one in a fresh folder under the shared work root."""
+    if store_root:
+        return UserStore(spark, store_root)
+    return UserStore(spark, fresh_dir(spark, label), fresh=True)
+
+
 def inject_missing_values(
     spark: SparkSession, tables_dir: str, store_root: str | None = None, seed: int = SEED
 ) -> DataFrame:
@@ -108,7 +120,7 @@ def inject_missing_values(
     passes keeps only the last pass's edit), and the edited whole rows are
     upserted back as the next version, NULLs overwriting stored values.
     """
-    store = UserStore(spark, store_root or fresh_dir(spark, "user-store"))
+    store = open_store(spark, store_root)
     if store.current_version() is None:
         load_store(store, users(spark, tables_dir))
     snapshot_version = store.current_version()
@@ -116,6 +128,7 @@ def inject_missing_values(
     edits = sampling.last_pass_edits(snapshot, seed=seed)
     merged = upsert_batch(store.read(snapshot_version, with_meta=True), edits)
     store.commit(merged.table, "missing values")
+    store.quarantine(merged.rejected, "missing-values")
     return store.read()
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketry.operators import aggregates, joins, ranking
 from basketry.operators.filters import keep_in
 from basketry.operators.users import purchase_costs, user_amounts, with_totals
+from basketry.functions.spend import purchase_total
 from basketry.schemas import REPORT_COUNTRIES
 from basketry.session import fresh_dir
 from basketry.sources.tables import bind_record, read_table
@@ -86,7 +87,8 @@ SELECT t.* FROM t JOIN (SELECT country, min(total_amount) m FROM t WHERE total_a
 
 def top_k_spenders(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The k highest-spending users per country with their rank; ties at the cut are kept."""
-    return ranking.top_k(user_amounts(users(spark, tables_dir)), k).select(
+    costs = users(spark, tables_dir).select("country", "id", purchase_total("purchases").alias("total_amount"))
+    return ranking.top_k(costs, k).select(
         "country", "id", "total_amount", "rank"
     )
 
@@ -167,14 +169,18 @@ def build_spender_report(users_df: DataFrame, countries: list[str] = REPORT_COUN
     return SpenderReport(totals, extremes, report)
 
 
-def spender_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def spender_report(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
     """For France, China, Italy, Thailand and Macao: every user tied for the max and the min positive total.
 
     The store is read with the declared record schema and filtered on country
-    in the scan; ``SpenderReport.totals`` and ``.extremes`` hold the per-user
-    totals and the per-country amounts for display.
+    in the scan.  With ``show=True`` the per-user totals and the per-country
+    maximum and minimum amounts are displayed (first rows only) as well.
     """
-    return build_spender_report(users(spark, tables_dir)).report
+    out = build_spender_report(users(spark, tables_dir))
+    if show:
+        out.totals.show()
+        out.extremes.show()
+    return out.report
 
 
 _REPORT_IN = ", ".join(f"'{c}'" for c in REPORT_COUNTRIES)

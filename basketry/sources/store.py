@@ -46,9 +46,12 @@ LOG = T.StructType(
 class UserStore:
     """A versioned, country-partitioned user table rooted at ``root`` (a shared folder)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh=True`` declares ``root`` a new, empty folder, so no commit log is looked up."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self._version: int | None = None
+        self._known = fresh
 
     @property
     def log_path(self) -> str:
@@ -68,9 +71,17 @@ class UserStore:
 
     def current_version(self) -> int | None:
         """Newest committed version number, or None for an empty store."""
+        if self._known:
+            return self._version
         row = self.log().agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def quarantine(self, rows: DataFrame, label: str) -> str:
+        """Append rows a job set aside (NULL or conflicting keys) under ``_quarantine/<label>``."""
+        path = f"{self.root}/_quarantine/{label}"
+        rows.write.mode("append").parquet(path)
+        return path
+
     def applied_batches(self) -> DataFrame:
         """Batch ids applied by any committed version (one column ``batch_id``)."""
         return self.log().select(F.explode("batches").alias("batch_id")).distinct()
@@ -115,4 +126,6 @@ class UserStore:
         self.spark.createDataFrame(entry, LOG).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
+        if self._known:
+            self._version = version
         return version

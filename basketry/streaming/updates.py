@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from basketry.functions.spend import purchase_total
 from basketry.operators.changes import merge_changes
 from basketry.operators.ranking import top_purchasers
-from basketry.plans.sampling import load_store
+from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import USER_CHANGE
 from basketry.session import fresh_dir
 from basketry.sources.store import UserStore
@@ -82,11 +82,15 @@ def apply_change_stream(
     committed = store.committed_epochs()
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        # Copies of a change inside one micro-batch collapse here; copies that
+        # arrive in a later micro-batch lose to the stored change metadata.
+        batch = batch.dropDuplicates(["change_id"])
         if epoch not in committed:
             if before_commit is not None:
                 before_commit(batch, epoch, store)
             merged = merge_changes(store.read(with_meta=True), batch)
             store.commit(merged.table, f"stream epoch {epoch}", epoch=epoch)
+            store.quarantine(merged.rejected, f"stream-epoch-{epoch}")
             committed.add(epoch)
         if after_commit is not None:
             after_commit(batch, epoch, store)
@@ -101,7 +105,7 @@ def apply_change_stream(
 
 
 def _prepare_store(spark: SparkSession, tables_dir: str, root: str) -> UserStore:
-    store = UserStore(spark, root)
+    store = open_store(spark, root)
     if store.current_version() is None:
         load_store(store, read_table(spark, tables_dir, "purchaselog"))
     return store
