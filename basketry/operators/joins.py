@@ -3,15 +3,13 @@
 Join keys use SQL equality, so a NULL key matches nothing.  A dimension table is
 broadcast only after its row count has been checked against a bound; beyond the
 bound the join falls back to Spark's shuffle join.  Outer joins against a small
-dimension are split into an inner broadcast join plus anti joins so that the
-large side is never shuffled by a skewed key (one country may hold a third of
-all rows).
+dimension stream the large side once through a broadcast join and find
+dimension rows without a match with a key-only anti join, so the large side is
+never shuffled by a skewed key (one country may hold a third of all rows).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +39,10 @@ def outer_join_dimension(
     The two inputs must have disjoint column names.  The result has every column
     of both plus ``_has_fact`` and ``_has_dim`` flags that are NULL for the
     missing side of an unmatched row.  When ``dim`` fits the broadcast bound the
-    join is an inner broadcast join, plus a broadcast anti join for unmatched
-    facts (``left``/``full``) and an anti join of ``dim`` against the distinct
-    fact keys for unmatched dimension rows (``right``/``full``).
+    facts stream once through a broadcast hash join (inner for ``inner`` and
+    ``right``, left outer for ``left`` and ``full``); dimension rows without a
+    fact (``right``/``full``) come from an anti join of ``dim`` against the
+    distinct fact keys, a key-only scan with map-side deduplication.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"join type must be one of {JOIN_TYPES}, got {how!r}")
@@ -52,14 +51,12 @@ def outer_join_dimension(
     if not fits_broadcast(dim, max_rows):
         return f.join(d, f[fact_key] == d[dim_key], how)
     small = F.broadcast(d)
-    cond = f[fact_key] == small[dim_key]
-    parts = [f.join(small, cond, "inner")]
-    if how in ("left", "full"):
-        parts.append(f.join(small, cond, "left_anti"))
-    if how in ("right", "full"):
-        keys = facts.select(F.col(fact_key).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
-        parts.append(d.join(keys, d[dim_key] == keys["_fk"], "left_anti"))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    streamed = f.join(small, f[fact_key] == small[dim_key], "left" if how in ("left", "full") else "inner")
+    if how in ("inner", "left"):
+        return streamed
+    keys = facts.select(F.col(fact_key).alias("_fk")).where(F.col("_fk").isNotNull()).distinct()
+    lonely = d.join(keys, d[dim_key] == keys["_fk"], "left_anti")
+    return streamed.unionByName(lonely, allowMissingColumns=True)
 
 
 def _sides(cities: DataFrame, continents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,14 +118,15 @@ def city_continent(cities: DataFrame, continents: DataFrame, how: str = "right")
 def city_counts_by_continent(cities: DataFrame, continents: DataFrame) -> DataFrame:
     """City rows and distinct non-NULL city names per (continent, region), full outer.
 
-    Cities are first reduced to one row per (country, city) with a row count,
-    so only distinct pairs reach the join.
+    Cities stream through a broadcast join with continents; the distinct count
+    is aggregated map-side on (continent, region, city), so no shuffle carries
+    whole city rows.
     """
-    per_city = cities.groupBy("country", "city").agg(F.count(F.lit(1)).alias("_n"))
+    facts = cities.select("country", "city", F.lit(1).alias("_n"))
     right = continents.select(
         F.col("country").alias("_cont_key"), "continent", "region"
     )
-    joined = outer_join_dimension(per_city, right, "country", "_cont_key", "full")
+    joined = outer_join_dimension(facts, right, "country", "_cont_key", "full")
     has_dim = F.col("_has_dim")
     grouped = joined.select(
         _placeholder(has_dim, F.col("continent"), UNKNOWN_CONTINENT).alias("continent"),
