@@ -51,7 +51,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     ``late`` is true when the winner arrived in an earlier batch than the key's
     last batch (a later batch carried an older change).
     """
-    d = distinct_changes(changes)
+    # Only the order fields are needed: deduplicating them, not whole rows with
+    # purchase lists, keeps the shuffle narrow (copies share every field).
+    d = changes.select(*USER_KEY, "change_id", "batch_id", "changed_at").distinct()
     agg = d.groupBy(*USER_KEY).agg(
         F.max(F.struct("changed_at", "change_id", "batch_id")).alias("w"),
         F.count(F.lit(1)).alias("changes"),
