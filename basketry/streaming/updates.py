@@ -52,10 +52,22 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return change_stream(spark, tables_dir, f"{name}.parquet")
 
 
-def epoch_results(spark: SparkSession, root: str) -> DataFrame:
-    """The newest epoch's complete result from a folder written by :func:`write_epoch`."""
-    df = spark.read.parquet(root)
-    last = df.agg(F.max("epoch").alias("e")).first()["e"]
+def epoch_results(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete epoch result (older than ``before``, if given), or None when there is none.
+
+    ``root`` is a folder written by :func:`write_epoch`; results are small (one
+    row per country or per hour and country), so reading the epoch list is cheap.
+    """
+    try:
+        df = spark.read.parquet(root)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    epochs = df.select("epoch") if before is None else df.where(F.col("epoch") < before).select("epoch")
+    last = epochs.agg(F.max("epoch").alias("e")).first()["e"]
+    if last is None:
+        return None
     return df.where(F.col("epoch") == last).drop("epoch")
 
 
@@ -146,7 +158,10 @@ def stream_changes_per_window(
         .start()
     )
     query.awaitTermination()
-    return epoch_results(spark, f"{work}/result")
+    result = epoch_results(spark, f"{work}/result")
+    if result is None:
+        raise RuntimeError("the change stream produced no micro-batch")
+    return result
 
 
 def _spend_delta(batch: DataFrame, current: DataFrame) -> DataFrame:
@@ -176,44 +191,48 @@ def country_spend(users: DataFrame) -> DataFrame:
     )
 
 
-def stream_country_spend(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Per-country users and total spend of the store, kept current as changes stream in.
+def maintain_country_spend(
+    spark: SparkSession, source: DataFrame, store: UserStore, spend_root: str, checkpoint: str
+) -> DataFrame:
+    """Merge the change stream into ``store`` and keep per-country users and spend current.
 
-    The per-country table is maintained incrementally: each micro-batch adds the
-    spend difference of the rows it replaces or inserts.
+    Each micro-batch adds, per country, the spend difference of the rows it
+    replaces or inserts to the previous epoch's table, so the aggregate is never
+    recomputed from the whole store.
     """
-    work = work_dir or fresh_dir(spark, "stream-spend")
-    store = _prepare_store(spark, tables_dir, f"{work}/store")
-    spend_root = f"{work}/country_spend"
-    state = {"table": None}
 
     def before_commit(batch: DataFrame, epoch: int, s: UserStore) -> None:
-        if state["table"] is None:
-            try:
-                state["table"] = epoch_results(spark, spend_root)
-            except Exception:
-                state["table"] = country_spend(s.read())
+        # Build on the newest epoch strictly before this one: a replayed epoch
+        # must not add its own delta twice.
+        previous = epoch_results(spark, spend_root, before=epoch)
+        if previous is None:
+            previous = country_spend(s.read())
         delta = _spend_delta(batch, s.read(with_meta=True))
-        updated = (
-            state["table"].join(delta, "country", "full")
-            .select(
-                "country",
-                (F.coalesce("users", F.lit(0)) + F.coalesce("d_users", F.lit(0))).cast("long").alias("users"),
-                (F.coalesce("total_spend", F.lit(0)) + F.coalesce("d_spend", F.lit(0))).cast("long").alias(
-                    "total_spend"
-                ),
-            )
+        updated = previous.join(delta, "country", "full").select(
+            "country",
+            (F.coalesce("users", F.lit(0)) + F.coalesce("d_users", F.lit(0))).cast("long").alias("users"),
+            (F.coalesce("total_spend", F.lit(0)) + F.coalesce("d_spend", F.lit(0))).cast("long").alias(
+                "total_spend"
+            ),
         )
         write_epoch(updated, spend_root, epoch)
-        state["table"] = epoch_results(spark, spend_root)
 
-    apply_change_stream(
-        spark, table_stream(spark, tables_dir, "purchase_updates"), store, f"{work}/checkpoint", before_commit
+    apply_change_stream(spark, source, store, checkpoint, before_commit)
+    result = epoch_results(spark, spend_root)
+    return country_spend(store.read()) if result is None else result
+
+
+def stream_country_spend(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-country users and total spend of the store, kept current as changes stream in."""
+    work = work_dir or fresh_dir(spark, "stream-spend")
+    store = _prepare_store(spark, tables_dir, f"{work}/store")
+    return maintain_country_spend(
+        spark,
+        table_stream(spark, tables_dir, "purchase_updates"),
+        store,
+        f"{work}/country_spend",
+        f"{work}/checkpoint",
     )
-    try:
-        return epoch_results(spark, spend_root)
-    except Exception:
-        return country_spend(store.read())
 
 
 def stream_spender_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -231,25 +250,20 @@ def stream_spender_report(spark: SparkSession, tables_dir: str, work_dir: str |
         costs = users.select("country", "id", "username", purchase_total("purchases").alias("total_amount"))
         return top_purchasers(costs)
 
-    def previous_report(s: UserStore) -> DataFrame:
-        try:
-            return epoch_results(spark, report_root)
-        except Exception:
-            return report_of(s.read())
-
     def after_commit(batch: DataFrame, epoch: int, s: UserStore) -> None:
+        previous = epoch_results(spark, report_root, before=epoch)
+        if previous is None:
+            previous = report_of(s.read())
         touched = batch.select("country").where(F.col("country").isNotNull()).distinct()
-        kept = previous_report(s).join(touched, "country", "left_anti")
+        kept = previous.join(touched, "country", "left_anti")
         fresh = report_of(s.read().join(F.broadcast(touched), "country", "left_semi"))
         write_epoch(kept.unionByName(fresh), report_root, epoch)
 
     apply_change_stream(
         spark, table_stream(spark, tables_dir, "purchase_updates"), store, f"{work}/checkpoint", after_commit=after_commit
     )
-    try:
-        return epoch_results(spark, report_root)
-    except Exception:
-        return report_of(store.read())
+    result = epoch_results(spark, report_root)
+    return report_of(store.read()) if result is None else result
 
 
 # DuckDB reference results, stated over the whole change table at once.

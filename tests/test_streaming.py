@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 
 from basketry.operators.changes import merge_changes
@@ -48,3 +49,41 @@ def test_restart_resumes_without_loss_or_double_apply(spark, tables, scratch):
     expected = merge_changes(read_table(spark, tables_dir, "purchaselog"), read_table(spark, tables_dir, "purchase_updates"))
     cols = ["country", "id", "username", "age", "phonenumber", "purchases"]
     assert rows(resumed.read().select(*cols)) == rows(expected.table.select(*cols))
+
+
+def test_spend_survives_a_crash_between_epoch_output_and_store_commit(spark, tables, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from basketry.streaming.updates import country_spend, maintain_country_spend
+
+    tables_dir = tables["sf0.01"]
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    _write_batches(table_path(tables_dir, "purchase_updates"), feed, list(range(1, 13)), "all")
+    store = UserStore(spark, os.path.join(scratch, "store"))
+    load_store(store, read_table(spark, tables_dir, "purchaselog"))
+    args = (os.path.join(scratch, "spend"), os.path.join(scratch, "checkpoint"))
+
+    original = UserStore.commit
+    calls = {"n": 0}
+
+    def failing_commit(self, rows, note, batches=None, epoch=None):
+        if epoch == 1 and calls["n"] == 0:
+            calls["n"] += 1
+            raise RuntimeError("simulated loss of the driver after the epoch's spend was written")
+        return original(self, rows, note, batches, epoch)
+
+    monkeypatch.setattr(UserStore, "commit", failing_commit)
+    with pytest.raises(Exception):
+        maintain_country_spend(spark, change_stream(spark, feed, "*.parquet", max_files_per_trigger=4), store, *args)
+    monkeypatch.setattr(UserStore, "commit", original)
+    restarted = UserStore(spark, store.root)
+    got = maintain_country_spend(
+        spark, change_stream(spark, feed, "*.parquet", max_files_per_trigger=4), restarted, *args
+    )
+    expected = country_spend(
+        merge_changes(read_table(spark, tables_dir, "purchaselog"), read_table(spark, tables_dir, "purchase_updates")).table
+    )
+    assert rows(got.select("country", "users", "total_spend")) == rows(
+        expected.select("country", F.col("users").cast("long"), "total_spend")
+    )
