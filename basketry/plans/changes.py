@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions.spend import purchase_total
 from basketry.operators.changes import change_history, latest_changes, merge_changes, upsert_batch
+from basketry.operators.users import user_amounts
 from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import USER_RECORD
 from basketry.sources.store import UserStore
@@ -138,3 +140,39 @@ SELECT country, id, username, age, phonenumber, purchases,
        lead(valid_from) OVER w AS valid_to, lead(src) OVER w IS NULL AS is_current
 FROM v WINDOW w AS (PARTITION BY country, id ORDER BY src, valid_from, change_id)
 """
+
+
+def user_spend_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user key with changes: purchase total before the feed, after its winning change, and the difference.
+
+    ``old_total`` is NULL for a key the feed inserts.  The winners are found
+    among the changes alone (one aggregation by key), then joined to the
+    stored users' totals, so the store itself is only scanned for totals.
+    """
+    winners = merge_changes(_users(spark, tables_dir).limit(0), _updates(spark, tables_dir)).table
+    new = winners.select("country", "id", purchase_total("purchases").alias("new_total"))
+    old = user_amounts(_users(spark, tables_dir)).withColumnRenamed("total_amount", "old_total")
+    joined = new.join(old, ["country", "id"], "left")
+    return joined.select(
+        "country",
+        "id",
+        "old_total",
+        "new_total",
+        (F.col("new_total") - F.coalesce(F.col("old_total"), F.lit(0))).alias("delta"),
+    )
+
+
+USER_SPEND_CHANGES_SQL = """
+WITH tot AS (
+  SELECT DISTINCT country, id,
+         CAST(COALESCE(list_sum(list_transform(purchases, lambda x: COALESCE(x.item_price, 0))), 0) AS BIGINT) AS t
+  FROM purchaselog),
+win AS (
+  SELECT country, id, arg_max({'p': purchases}, (changed_at, change_id)).p AS p
+  FROM (SELECT DISTINCT * FROM purchase_updates) GROUP BY country, id)
+SELECT w.country, w.id, o.t AS old_total,
+       CAST(COALESCE(list_sum(list_transform(w.p, lambda x: COALESCE(x.item_price, 0))), 0) AS BIGINT) AS new_total,
+       CAST(COALESCE(list_sum(list_transform(w.p, lambda x: COALESCE(x.item_price, 0))), 0) AS BIGINT)
+         - COALESCE(o.t, 0) AS delta
+FROM win w LEFT JOIN tot o ON w.country = o.country AND w.id = o.id
+"""

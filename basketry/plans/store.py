@@ -226,3 +226,21 @@ SELECT DISTINCT country, id, problem FROM (
                                    OR z[1].item_price < 10 OR z[1].item_price > 1999
                                    OR z[1].item_id IS NULL OR z[1].item_id <> z[2])) > 0)
 """
+
+
+def purchase_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per purchased item of each distinct user, for tools that cannot read nested lists.
+
+    ``item_pos`` is the 1-based position in the list.  A user with an empty or
+    NULL list keeps one row with NULL item fields, so every user appears.
+    """
+    return aggregates.flatten_purchases(users(spark, tables_dir))
+
+
+PURCHASE_ITEMS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM purchaselog)
+SELECT u.country, u.id, CAST(i.pos AS INTEGER) AS item_pos, i.item.item_id AS item_id,
+       i.item.item_name AS item_name, i.item.item_price AS item_price
+FROM u LEFT JOIN LATERAL (
+  SELECT unnest(generate_series(1, len(u.purchases))) AS pos, unnest(u.purchases) AS item) i ON true
+"""

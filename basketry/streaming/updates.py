@@ -33,6 +33,31 @@ from basketry.sources.tables import read_table
 
 EpochHook = Callable[[DataFrame, int, UserStore], None]
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_with_disk_state(spark: SparkSession, writer):
+    """Start a stateful query with the RocksDB state store unless the session chose one.
+
+    Deduplication state grows with every distinct change id; RocksDB keeps it on
+    local disk (snapshotted to the checkpoint) instead of executor heap.  The
+    provider is recorded in the checkpoint at the first start, so it is only
+    set for the call to ``start`` and the session setting is restored after.
+    """
+    chosen = spark.conf.get(STATE_STORE_CONF, None)
+    default = chosen is None or chosen.endswith("HDFSBackedStateStoreProvider")
+    if default:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        if default:
+            if chosen is None:
+                spark.conf.unset(STATE_STORE_CONF)
+            else:
+                spark.conf.set(STATE_STORE_CONF, chosen)
+
 
 def change_stream(
     spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
@@ -150,13 +175,13 @@ def stream_changes_per_window(
         .groupBy(F.window("changed_at", "1 hour").start.alias("window_start"), "country")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
-    query = (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda df, epoch: write_epoch(df, f"{work}/result", epoch))
         .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    query = _start_with_disk_state(spark, writer)
     query.awaitTermination()
     result = epoch_results(spark, f"{work}/result")
     if result is None:

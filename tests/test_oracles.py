@@ -43,6 +43,7 @@ CASES = [
     (store.purchase_log_profile, store.PURCHASE_LOG_PROFILE_SQL),
     (store.item_name_counts, store.ITEM_NAME_COUNTS_SQL),
     (store.validate_user_store, store.VALIDATE_USER_STORE_SQL),
+    (store.purchase_items, store.PURCHASE_ITEMS_SQL),
     (geography.join_inner_pairs, geography.JOIN_INNER_PAIRS_SQL),
     (geography.join_left_pairs, geography.JOIN_LEFT_PAIRS_SQL),
     (geography.join_inner_flat, geography.JOIN_INNER_FLAT_SQL),
@@ -74,6 +75,7 @@ CASES = [
     (changes.sink_upsert, changes.SINK_UPSERT_SQL),
     (changes.apply_purchase_updates, changes.APPLY_PURCHASE_UPDATES_SQL),
     (changes.user_change_history, changes.USER_CHANGE_HISTORY_SQL),
+    (changes.user_spend_changes, changes.USER_SPEND_CHANGES_SQL),
     (updates.stream_purchase_updates, updates.STREAM_PURCHASE_UPDATES_SQL),
     (updates.stream_changes_per_window, updates.STREAM_CHANGES_PER_WINDOW_SQL),
     (updates.stream_country_spend, updates.STREAM_COUNTRY_SPEND_SQL),
