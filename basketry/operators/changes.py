@@ -103,42 +103,37 @@ def merge_changes(store: DataFrame, changes: DataFrame) -> Merge:
     return Merge(table, rejected)
 
 
+def conflicting_keys(rows: DataFrame) -> DataFrame:
+    """Keys that occur with differing values (identical copies are no conflict)."""
+    values = F.struct(*USER_VALUES)
+    per_key = rows.groupBy(*USER_KEY).agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"))
+    return per_key.where(~(F.col("_lo") == F.col("_hi"))).select(*USER_KEY)
+
+
 def upsert_batch(store: DataFrame, delta: DataFrame) -> Merge:
     """Replace or insert whole rows from one batch; keys the batch gives conflicting rows are rejected.
 
     Identical delta rows count once.  A rejected key leaves the stored row as it
-    was.  The conflict check and the merge share one aggregation by key.
+    was.  Conflicts are found on the delta alone (a delta-sized aggregation);
+    the merge is then one aggregation by key over the store and the accepted
+    delta, where a delta row outranks the stored row.
     """
     if "_changed_at" not in store.columns:
         store = as_store_rows(store)
-    good, null_keys = split_null_keys(delta)
-    values = F.struct(*USER_VALUES)
-    values_type = store.select(values.alias("v")).schema["v"].dataType
-    base = store.select(
-        *USER_KEY,
-        F.struct(*USER_VALUES, *META).alias("_b"),
-        F.lit(None).cast(values_type).alias("_d"),
-    )
-    new = good.select(
-        *USER_KEY,
-        F.lit(None).cast(base.schema["_b"].dataType).alias("_b"),
-        values.cast(values_type).alias("_d"),
-    )
-    per_key = base.unionByName(new).groupBy(*USER_KEY).agg(
-        F.max("_b").alias("_b"), F.min("_d").alias("_dmin"), F.max("_d").alias("_dmax")
+    good, null_keys = split_null_keys(delta.select(*USER_COLUMNS))
+    conflicts = conflicting_keys(good)
+    accepted = good.join(conflicts, USER_KEY, "left_anti")
+    rows = store.select(*USER_COLUMNS, *META, F.lit(0).alias("_prio")).unionByName(
+        accepted.select(
+            *USER_COLUMNS,
+            F.lit(None).cast("timestamp").alias("_changed_at"),
+            F.lit(None).cast("long").alias("_change_id"),
+            F.lit(1).alias("_prio"),
+        )
     )
-    conflict = F.col("_dmin").isNotNull() & ~(F.col("_dmin") == F.col("_dmax"))
-    pick_delta = F.col("_dmin").isNotNull() & ~conflict
-    chosen = F.when(pick_delta, F.struct(
-        *[F.col(f"_dmin.{c}").alias(c) for c in USER_VALUES],
-        F.lit(None).cast("timestamp").alias("_changed_at"),
-        F.lit(None).cast("long").alias("_change_id"),
-    )).otherwise(F.col("_b"))
-    table = per_key.select(*USER_KEY, chosen.alias("r")).where(F.col("r").isNotNull()).select(
-        *USER_KEY, *[F.col(f"r.{c}").alias(c) for c in USER_VALUES + META]
-    )
-    conflicting = per_key.where(conflict).select(*USER_KEY)
-    rejected = good.join(conflicting, USER_KEY, "left_semi").unionByName(null_keys)
+    merged = rows.groupBy(*USER_KEY).agg(F.max(F.struct("_prio", *USER_VALUES, *META)).alias("w"))
+    table = merged.select(*USER_KEY, *[F.col(f"w.{c}").alias(c) for c in USER_VALUES + META])
+    rejected = good.join(conflicts, USER_KEY, "left_semi").unionByName(null_keys)
     return Merge(table, rejected)
 
 
@@ -182,7 +177,9 @@ def check_bulk_keys(users: DataFrame) -> Merge:
     """Rows ready for a first load: one per key; NULL or conflicting keys are set aside.
 
     Exact repeated rows collapse.  A key that appears with differing rows is
-    rejected as a whole: none of its rows is stored.
+    rejected as a whole: none of its rows is stored.  The returned ``rejected``
+    re-runs the key check; after the table is written, :func:`rows_not_stored`
+    finds the same rows from the written keys more cheaply.
     """
     good, null_keys = split_null_keys(users.select(*USER_COLUMNS))
     values = F.struct(*USER_VALUES)
@@ -192,3 +189,15 @@ def check_bulk_keys(users: DataFrame) -> Merge:
     conflicting = per_key.where(~ok).select(*USER_KEY)
     rejected = good.join(conflicting, USER_KEY, "left_semi").unionByName(null_keys)
     return Merge(table, rejected)
+
+
+def rows_not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Input rows whose key did not make it into ``stored`` (NULL keys included).
+
+    Only the two key columns of both sides are shuffled to find the missing
+    keys; the input rows for those (normally few) keys are then picked with a
+    semi join that adaptive execution can broadcast.
+    """
+    good, null_keys = split_null_keys(rows.select(*USER_COLUMNS))
+    missing = good.select(*USER_KEY).distinct().join(stored.select(*USER_KEY), USER_KEY, "left_anti")
+    return good.join(missing, USER_KEY, "left_semi").unionByName(null_keys)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import sampling
-from basketry.operators.changes import check_bulk_keys, upsert_batch
+from basketry.operators.changes import check_bulk_keys, rows_not_stored, upsert_batch
 from basketry.session import fresh_dir
 from basketry.sources.store import UserStore
 from basketry.sources.tables import read_table
@@ -97,10 +97,10 @@ def load_store(store: UserStore, users_df: DataFrame, note: str = "bulk load") -
     Rows whose key is NULL or appears with differing rows are not stored; they
     are written to the store's quarantine folder and returned.
     """
-    checked = check_bulk_keys(users_df)
-    store.commit(checked.table, note)
-    store.quarantine(checked.rejected, "bulk-load")
-    return checked.rejected
+    version = store.commit(check_bulk_keys(users_df).table, note)
+    rejected = rows_not_stored(users_df, store.read(version))
+    store.quarantine(rejected, "bulk-load")
+    return rejected
 
 
 def open_store(spark: SparkSession, store_root: str | None, label: str = "user-store") -> UserStore:
