@@ -30,6 +30,16 @@ def mobility(robot_type: Column, on_unknown: str = "fail") -> Column:
     return known.otherwise(F.raise_error(message).cast("string"))
 
 
+def require_known_type(robot_type: Column) -> Column:
+    """A row predicate that is true for a known type and raises a job error otherwise.
+
+    Used as a filter it is evaluated for every row whatever the action, so a
+    count fails on an unknown type just like a collect does.
+    """
+    message = F.concat(F.lit("unknown robot type: "), F.coalesce(robot_type, F.lit("null")))
+    return F.when(is_known_type(robot_type), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+
+
 def is_known_type(robot_type: Column) -> Column:
     """True for the six known types; False for anything else, NULL included."""
     return F.coalesce(robot_type.isin(MOBILE_TYPES + IMMOBILE_TYPES), F.lit(False))

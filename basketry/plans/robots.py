@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.robots import is_known_type, mobility, render_plain, render_record
+from basketry.functions.robots import is_known_type, mobility, render_plain, render_record, require_known_type
 from basketry.operators.filters import Split, rename_columns, snake_case_columns
 from basketry.schemas import IMMOBILE_TYPES, MOBILE_TYPES, ROBOT_RECORD
 from basketry.session import fresh_dir
@@ -34,6 +34,8 @@ PROJECT_RENAME_SQL = "SELECT robot_id, robot_type AS type, universal_id AS robot
 def classify_mobility(spark: SparkSession, tables_dir: str, on_unknown: str = "fail") -> DataFrame:
     """Each robot with 'Mobile' or 'Immobile'; an unknown type fails the job (or gives NULL)."""
     df = robots(spark, tables_dir)
+    if on_unknown == "fail":
+        df = df.where(require_known_type(F.col("robot_type")))
     return df.select(
         "robot_id", "robot_type", mobility(F.col("robot_type"), on_unknown).alias("mobility"), "universal_id"
     )

@@ -271,3 +271,20 @@ def test_five_row_city_example_built_from_local_records(spark):
     assert [r["continent"] for r in left if r["country"] == "Netherlands"] == [None]
     right = joins.city_continent(cities, continents, "right").collect()
     assert len(right) == 5 and ("Unknown City", "Arctic", "Polar") in [tuple(r) for r in right]
+
+
+def test_filter_by_sql_text_equals_column_predicate(spenders):
+    from basketry.operators.filters import keep_above, keep_where
+
+    costs = with_totals(spenders)
+    by_text = sorted(r["id"] for r in keep_where(costs, "total_amount > 100").collect())
+    by_column = sorted(r["id"] for r in keep_above(costs, "total_amount", 100).collect())
+    assert by_text == by_column == [1, 2, 5, 6, 7, 10]
+
+
+def test_mobility_job_fails_on_unknown_types_for_any_action(spark, tables):
+    from basketry.plans.robots import classify_mobility
+
+    with pytest.raises(Exception, match="unknown robot type"):
+        classify_mobility(spark, tables["sf0.001"]).count()
+    assert classify_mobility(spark, tables["sf0.001"], on_unknown="null").where("mobility IS NULL").count() > 0
