@@ -26,6 +26,21 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast if it is proven to hold at most ``max_rows`` rows.
+
+    Meant for small derived tables such as per-country aggregates: the table is
+    cached, counted, and broadcast from the cache (so it is computed once);
+    beyond the bound the cache is dropped, the table is returned unmarked and
+    the join shuffles instead.
+    """
+    cached = df.persist()
+    if fits_broadcast(cached, max_rows):
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
+
+
 def outer_join_dimension(
     facts: DataFrame,
     dim: DataFrame,
@@ -202,10 +217,10 @@ def extremes_long(extremes: DataFrame) -> DataFrame:
 def join_back_composite(costs: DataFrame, extremes: DataFrame) -> DataFrame:
     """Users behind each country's extreme amounts, matched on country and amount.
 
-    The extremes table has one row per country and kind; adaptive execution
-    broadcasts it after measuring it, so the user side is not shuffled.
+    The extremes table has one row per country and kind; it is broadcast once
+    its size is proven, so the user side is never shuffled by country.
     """
-    ext = extremes_long(extremes).withColumnRenamed("country", "_c")
+    ext = small_side(extremes_long(extremes).withColumnRenamed("country", "_c"))
     joined = costs.join(
         ext, (costs["country"] == ext["_c"]) & (costs["total_amount"] == ext["amount"]), "inner"
     )
@@ -220,7 +235,7 @@ def join_back_amount(costs: DataFrame, extremes: DataFrame, keep_user_country: b
     The output's country is the aggregate's country, not the user's, so a user
     can appear under several countries.
     """
-    ext = extremes_long(extremes).withColumnRenamed("country", "_c")
+    ext = small_side(extremes_long(extremes).withColumnRenamed("country", "_c"))
     joined = costs.join(ext, costs["total_amount"] == ext["amount"], "inner")
     cols = [
         F.col("kind"),

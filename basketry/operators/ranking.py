@@ -1,9 +1,13 @@
 """Highest and lowest spenders per country.
 
-Ranking uses a window with a rank filter.  Catalyst turns ``rank <= k`` into a
-partial ``WindowGroupLimit`` that runs before the shuffle, so each map task sends
-only its local top rows per country; a country holding a third of all users does
-not become one huge window partition.
+The top and bottom purchasers are found the way the reports define them: a
+per-country maximum (or minimum above zero) and a join back on country and
+amount.  The aggregate is partial and tiny (one row per country), and it is
+broadcast once its size is proven, so users are never shuffled by country and
+even a country where a third of all users tie is spread over all tasks.
+
+Ranking to depth k uses a window with a rank filter; Catalyst turns
+``rank <= k`` into a partial ``WindowGroupLimit`` that runs before the shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import small_side
+
 
 def country_extremes(costs: DataFrame) -> DataFrame:
     """Per country: ``max_amount`` (zeros count) and ``min_amount`` (smallest above zero).
@@ -43,19 +49,25 @@ def _ranked(costs: DataFrame, order, limit: int) -> DataFrame:
     return costs.withColumn("rank", F.rank().over(window)).where(F.col("rank") <= limit)
 
 
+def _matching(costs: DataFrame, amounts: DataFrame, amount: str) -> DataFrame:
+    """Users whose (country, total) equals a row of ``amounts``; repeated users once."""
+    ext = small_side(amounts.select(F.col("country").alias("_c"), F.col(amount).alias("_a")))
+    cond = (costs["country"] == ext["_c"]) & (costs["total_amount"] == ext["_a"])
+    return costs.join(ext, cond, "left_semi").distinct()
+
+
 def top_purchasers(costs: DataFrame) -> DataFrame:
     """Every user tied for the highest total in their country (zeros count).
 
-    Repeated rows tie with themselves, so they are removed from the (small)
-    result rather than from the whole input.
+    Repeated rows tie with themselves, so they are removed from the result
+    rather than from the whole input.
     """
-    return _ranked(costs, F.desc("total_amount"), 1).drop("rank").distinct()
+    return _matching(costs, max_spend(costs), "max_amount")
 
 
 def bottom_purchasers(costs: DataFrame) -> DataFrame:
     """Every user tied for the lowest total above zero in their country."""
-    positive = costs.where(F.col("total_amount") > 0)
-    return _ranked(positive, F.asc("total_amount"), 1).drop("rank").distinct()
+    return _matching(costs, min_positive_spend(costs), "min_amount")
 
 
 def top_k(costs: DataFrame, k: int) -> DataFrame:

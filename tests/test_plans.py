@@ -19,11 +19,16 @@ def test_totals_read_only_the_price_field(spark, tables):
     assert "ReadSchema: struct<country:string,purchases:array<struct<item_price:int>>>" in p
 
 
-def test_top_purchasers_limit_rows_before_the_shuffle(spark, tables):
-    p = plan(spending.top_purchasers(spark, tables["sf0.01"]))
+def test_top_k_limits_rows_before_the_shuffle(spark, tables):
+    p = plan(spending.top_k_spenders(spark, tables["sf0.01"]))
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
+def test_top_purchasers_broadcast_the_country_maxima(spark, tables):
+    p = plan(spending.top_purchasers(spark, tables["sf0.01"]))
+    assert "BroadcastHashJoin" in p and "LeftSemi" in p
+
+
 def test_no_python_evaluation_in_batch_queries(spark, tables):
     for job in [spending.top_purchasers, store.validate_user_store, text.digit_root_checksum_job, camp.camp_log_job]:
         p = plan(job(spark, tables["sf0.01"]))
