@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import major_minor
 from basketry.operators import aggregates
 from basketry.operators.filters import keep_above, parse_ids, scale_column
+from basketry.session import fresh_dir
 from basketry.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2022, 2, 28)
@@ -71,9 +72,18 @@ PROJECT_SCALE_SQL = (
 )
 
 
-def project_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed camp records: individual_id parsed to bigint; rows that do not parse are set aside."""
-    return parse_ids(camp_log(spark, tables_dir)).accepted
+def project_cast(
+    spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None, write_rejected: bool = True
+) -> DataFrame:
+    """Typed camp records: individual_id parsed to bigint.
+
+    Rows whose id is not 1-18 plain digits are set aside and written to
+    ``quarantine_dir`` (a fresh folder under the shared work root by default).
+    """
+    split = parse_ids(camp_log(spark, tables_dir))
+    if write_rejected:
+        split.rejected.write.parquet(quarantine_dir or fresh_dir(spark, "camp-quarantine"))
+    return split.accepted
 
 
 PROJECT_CAST_SQL = r"""
@@ -150,9 +160,27 @@ def run_camp_log_job(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF, factor: int
     )
 
 
-def camp_log_job(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The typed, classified camp log with cut_off doubled (valid ids only)."""
-    return run_camp_log_job(camp_log(spark, tables_dir), as_of).log
+def camp_log_job(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    quarantine_dir: str | None = None,
+    show: bool = False,
+) -> DataFrame:
+    """The typed, classified camp log with cut_off doubled (valid ids only).
+
+    Rows with an id that is not plain digits are written to ``quarantine_dir``
+    (a fresh folder under the shared work root by default).  With ``show=True``
+    the valid row count, the count with cut_off above 100 and the largest id
+    per camp are displayed as well.
+    """
+    job = run_camp_log_job(camp_log(spark, tables_dir), as_of)
+    job.rejected.write.parquet(quarantine_dir or fresh_dir(spark, "camp-quarantine"))
+    if show:
+        job.row_count.show()
+        job.count_above_100.show()
+        job.max_per_camp.show()
+    return job.log
 
 
 CAMP_LOG_JOB_SQL = f"""

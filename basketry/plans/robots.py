@@ -85,12 +85,15 @@ def robot_mobility_report(
 ) -> DataFrame:
     """Known-type robots with mobility and a text line; the lines are also written as text.
 
-    Robots of unknown type are set aside; the lines go to ``lines_dir`` (a fresh
-    folder under the shared work root by default).
+    The lines go to ``<lines_dir>/lines`` and robots of unknown type are set
+    aside in ``<lines_dir>/quarantine`` (``lines_dir`` is a fresh folder under
+    the shared work root by default).
     """
     out = build_mobility_report(robots(spark, tables_dir))
     if write:
-        write_lines(out.report.select("line"), lines_dir or fresh_dir(spark, "robot-lines"))
+        target = lines_dir or fresh_dir(spark, "robot-report")
+        write_lines(out.report.select("line"), f"{target}/lines")
+        out.rejected.write.parquet(f"{target}/quarantine")
     return out.report
 
 
