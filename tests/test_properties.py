@@ -138,3 +138,26 @@ def test_top_k_rank_is_one_plus_strictly_larger(spark, tables, k):
     out = spending.top_k_spenders(spark, tables["sf0.01"], k)
     assert out.where(F.col("rank") > k).count() == 0
     assert out.where(F.col("rank") == 1).count() >= out.select("country").distinct().count()
+
+
+def test_bulk_load_quarantines_exactly_the_conflicting_rows(spark, tables, scratch):
+    import duckdb
+
+    from basketry.plans.sampling import load_store
+
+    path = tables["odd"]
+    store = UserStore(spark, f"{scratch}/store")
+    rejected = load_store(store, read_table(spark, path, "purchaselog"))
+    con = duckdb.connect()
+    expected = con.sql(
+        f"""
+        WITH d AS (SELECT DISTINCT * FROM '{path}/purchaselog.parquet')
+        SELECT count(*) FROM '{path}/purchaselog.parquet'
+        WHERE country IS NULL OR id IS NULL
+           OR (country, id) IN (SELECT (country, id) FROM d GROUP BY country, id HAVING count(*) > 1)
+        """
+    ).fetchall()[0][0]
+    assert rejected.count() == expected
+    assert spark.read.parquet(f"{store.root}/_quarantine/bulk-load").count() == expected
+    stored = store.read()
+    assert stored.count() == stored.select("country", "id").distinct().count()
