@@ -161,3 +161,23 @@ def test_bulk_load_quarantines_exactly_the_conflicting_rows(spark, tables, scrat
     assert spark.read.parquet(f"{store.root}/_quarantine/bulk-load").count() == expected
     stored = store.read()
     assert stored.count() == stored.select("country", "id").distinct().count()
+
+
+def test_bulk_load_quarantine_with_conflicts_and_null_keys(spark, scratch):
+    from basketry.plans.sampling import load_store
+    from basketry.schemas import USER_RECORD
+
+    rows = [
+        ("France", 1, "A", 1, "1", []),
+        ("France", 1, "A", 1, "1", []),  # an exact copy: stored once
+        ("France", 2, "A", 1, "1", []),
+        ("France", 2, "B", 1, "1", None),  # differs from the row above: key 2 is rejected
+        ("france", 2, "C", 1, "1", []),  # another country text: its own key
+        (None, 3, "D", 1, "1", []),
+        ("Italy", None, "E", 1, "1", []),
+    ]
+    store = UserStore(spark, f"{scratch}/store")
+    rejected = load_store(store, spark.createDataFrame(rows, USER_RECORD))
+    assert sorted((r["country"], r["id"]) for r in store.read().collect()) == [("France", 1), ("france", 2)]
+    got = sorted((r["country"] or "", r["id"] or 0, r["username"]) for r in rejected.collect())
+    assert got == [("", 3, "D"), ("France", 2, "A"), ("France", 2, "B"), ("Italy", 0, "E")]
