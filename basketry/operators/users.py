@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from basketry.functions.spend import purchase_total
 from basketry.schemas import USER_COLUMNS
 
-COST_COLUMNS = ["country", "id", "username", "age", "phonenumber", "total_amount"]
-
 
 def distinct_users(users: DataFrame) -> DataFrame:
     """Each stored user once, all record columns (exact repeated rows collapse).
