@@ -47,7 +47,13 @@ class UserStore:
     """A versioned, country-partitioned user table rooted at ``root`` (a shared folder)."""
 
     def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
-        """``fresh=True`` declares ``root`` a new, empty folder, so no commit log is looked up."""
+        """Open the store at ``root``; ``fresh=True`` declares it a new, empty folder.
+
+        The newest version is looked up once and then tracked through this
+        object's own commits (one writer per store object).  A concurrent writer
+        cannot be overwritten: version folders are written with
+        ``errorifexists``, so the slower of two writers fails instead.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self._version: int | None = None
@@ -71,10 +77,11 @@ class UserStore:
 
     def current_version(self) -> int | None:
         """Newest committed version number, or None for an empty store."""
-        if self._known:
-            return self._version
-        row = self.log().agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        if not self._known:
+            row = self.log().agg(F.max("version").alias("v")).first()
+            self._version = None if row is None or row["v"] is None else int(row["v"])
+            self._known = True
+        return self._version
 
     def quarantine(self, rows: DataFrame, label: str) -> str:
         """Append rows a job set aside (NULL or conflicting keys) under ``_quarantine/<label>``."""
@@ -126,6 +133,5 @@ class UserStore:
         self.spark.createDataFrame(entry, LOG).coalesce(1).write.mode("append").parquet(
             self.log_path
         )
-        if self._known:
-            self._version = version
+        self._version, self._known = version, True
         return version
