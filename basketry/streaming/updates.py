@@ -260,16 +260,15 @@ def stream_country_spend(spark: SparkSession, tables_dir: str, work_dir: str | N
     )
 
 
-def stream_spender_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Each country's top purchasers of the current store, kept current as changes stream in.
+def maintain_spender_report(
+    spark: SparkSession, source: DataFrame, store: UserStore, report_root: str, checkpoint: str
+) -> DataFrame:
+    """Merge the change stream into ``store`` and keep each country's top purchasers current.
 
-    After a micro-batch only the countries it touched are re-ranked; the store is
-    partitioned by country, so their rows are found through the partition
+    After a micro-batch only the countries it touched are re-ranked; the store
+    is partitioned by country, so their rows are found through the partition
     column, and the report rows of untouched countries are carried over.
     """
-    work = work_dir or fresh_dir(spark, "stream-report")
-    store = _prepare_store(spark, tables_dir, f"{work}/store")
-    report_root = f"{work}/report"
 
     def report_of(users: DataFrame) -> DataFrame:
         costs = users.select("country", "id", "username", purchase_total("purchases").alias("total_amount"))
@@ -284,13 +283,24 @@ def stream_spender_report(spark: SparkSession, tables_dir: str, work_dir: str |
         fresh = report_of(s.read().join(F.broadcast(touched), "country", "left_semi"))
         write_epoch(kept.unionByName(fresh), report_root, epoch)
 
-    apply_change_stream(
-        spark, table_stream(spark, tables_dir, "purchase_updates"), store, f"{work}/checkpoint", after_commit=after_commit
-    )
+    apply_change_stream(spark, source, store, checkpoint, after_commit=after_commit)
     result = epoch_results(spark, report_root)
     return report_of(store.read()) if result is None else result
 
 
+def stream_spender_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each country's top purchasers of the current store, kept current as changes stream in."""
+    work = work_dir or fresh_dir(spark, "stream-report")
+    store = _prepare_store(spark, tables_dir, f"{work}/store")
+    return maintain_spender_report(
+        spark,
+        table_stream(spark, tables_dir, "purchase_updates"),
+        store,
+        f"{work}/report",
+        f"{work}/checkpoint",
+    )
+
+
 # DuckDB reference results, stated over the whole change table at once.
 _MERGED_STORE_SQL = """
 WITH base AS (SELECT DISTINCT * FROM purchaselog),

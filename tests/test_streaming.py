@@ -87,3 +87,31 @@ def test_spend_survives_a_crash_between_epoch_output_and_store_commit(spark, tab
     assert rows(got.select("country", "users", "total_spend")) == rows(
         expected.select("country", F.col("users").cast("long"), "total_spend")
     )
+
+
+def test_spender_report_stream_resumes_and_matches_the_batch_report(spark, tables, scratch):
+    from pyspark.sql import functions as F
+
+    from basketry.functions.spend import purchase_total
+    from basketry.operators.ranking import top_purchasers
+    from basketry.streaming.updates import maintain_spender_report
+
+    tables_dir = tables["sf0.01"]
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    source = table_path(tables_dir, "purchase_updates")
+    store = UserStore(spark, os.path.join(scratch, "store"))
+    load_store(store, read_table(spark, tables_dir, "purchaselog"))
+    args = (os.path.join(scratch, "report"), os.path.join(scratch, "checkpoint"))
+
+    _write_batches(source, feed, [1, 2, 3, 4], "first")
+    maintain_spender_report(spark, change_stream(spark, feed, "*.parquet", max_files_per_trigger=2), store, *args)
+    _write_batches(source, feed, list(range(5, 13)), "second")
+    got = maintain_spender_report(
+        spark, change_stream(spark, feed, "*.parquet", max_files_per_trigger=3), UserStore(spark, store.root), *args
+    )
+    merged = merge_changes(read_table(spark, tables_dir, "purchaselog"), read_table(spark, tables_dir, "purchase_updates"))
+    expected = top_purchasers(
+        merged.table.select("country", "id", "username", purchase_total(F.col("purchases")).alias("total_amount"))
+    )
+    assert rows(got) == rows(expected)
