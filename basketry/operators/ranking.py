@@ -6,8 +6,9 @@ amount.  The aggregate is partial and tiny (one row per country), and it is
 broadcast once its size is proven, so users are never shuffled by country and
 even a country where a third of all users tie is spread over all tasks.
 
-Ranking to depth k uses a window with a rank filter; Catalyst turns
-``rank <= k`` into a partial ``WindowGroupLimit`` that runs before the shuffle.
+Ranking to depth k works the same way on totals: the k largest distinct
+totals per country are ranked on a small table of (country, total) counts and
+joined back, so no window ever spans a country's users.
 """
 
 from __future__ import annotations
@@ -44,11 +45,6 @@ def min_positive_spend(costs: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(costs: DataFrame, order, limit: int) -> DataFrame:
-    window = Window.partitionBy("country").orderBy(order)
-    return costs.withColumn("rank", F.rank().over(window)).where(F.col("rank") <= limit)
-
-
 def _matching(costs: DataFrame, amounts: DataFrame, amount: str) -> DataFrame:
     """Users whose (country, total) equals a row of ``amounts``; repeated users once."""
     ext = small_side(amounts.select(F.col("country").alias("_c"), F.col(amount).alias("_a")))
@@ -73,20 +69,35 @@ def bottom_purchasers(costs: DataFrame) -> DataFrame:
 def top_k(costs: DataFrame, k: int) -> DataFrame:
     """Users whose rank (1 + users of the country with a strictly larger total) is <= k.
 
-    ``costs`` may hold repeated users.  A first pass keeps the users whose total
-    is among the k largest distinct totals of their country (``dense_rank <= k``,
-    limited map-side before the shuffle); copies of a user share its dense rank,
-    so every user of rank <= k survives together with every user ranked above
-    it.  Only the survivors are deduplicated and ranked exactly, so the input is
-    never shuffled whole.  Ties at the cut are all kept.
+    ``costs`` (country, id, total_amount) may hold repeated users.  Ranks are
+    computed on totals, not on users:
+
+    1. the k largest distinct totals of each country are found among the
+       distinct (country, total) pairs (a partial ``WindowGroupLimit`` keeps k
+       per task and country);
+    2. the users holding one of those totals (a broadcast semi join) are
+       deduplicated and counted per (country, total);
+    3. each candidate total's rank is 1 plus the users above it, a running sum
+       over at most k rows per country;
+    4. the ranks are broadcast back onto the candidate users.
+
+    No window ever spans a country's users, so a country holding a third of all
+    users, or a huge tie at the top, is spread over all tasks.  Ties at the cut
+    are all kept.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    pairs = costs.select("country", "total_amount").distinct()
     by_total = Window.partitionBy("country").orderBy(F.desc("total_amount"))
-    candidates = (
-        costs.withColumn("_dense", F.dense_rank().over(by_total))
-        .where(F.col("_dense") <= k)
-        .drop("_dense")
-        .distinct()
+    top_totals = pairs.withColumn("_d", F.dense_rank().over(by_total)).where(F.col("_d") <= k).drop("_d")
+    candidates = costs.join(small_side(top_totals), ["country", "total_amount"], "left_semi").distinct()
+    counts = candidates.groupBy("country", "total_amount").agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy("country").orderBy(F.desc("total_amount")).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    return _ranked(candidates, F.desc("total_amount"), k).withColumn("rank", F.col("rank").cast("int"))
+    ranks = counts.select(
+        "country",
+        "total_amount",
+        (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("int").alias("rank"),
+    ).where(F.col("rank") <= k)
+    return candidates.join(small_side(ranks), ["country", "total_amount"], "inner")
