@@ -1,15 +1,23 @@
-"""The keyed user store: immutable table versions under one folder, partitioned by country.
+"""The keyed user store: immutable table versions plus a change log, partitioned by country.
 
 Parquet files cannot be updated in place, and overwriting a folder that is also
-being read destroys it.  Every write therefore goes to a new version folder;
-only after Spark has committed that folder is a row appended to the store's
-commit log.  Readers always pick the newest committed version, so a failed or
-interrupted write leaves the previous version readable and is simply retried.
-
-Each version is partitioned by ``country``: predicates on country become
-partition filters, and a job that touches a few countries reads only their
-folders.  Stored rows carry ``_changed_at``/``_change_id`` from the change that
-produced them so later merges stay idempotent (see ``operators.changes``).
+being read destroys it.  The store therefore keeps
+
+* **versions**: complete tables in ``v000001/``, ``v000002/`` ... written by
+  batch jobs (bulk loads, upserts, merges, compactions), each partitioned by
+  ``country`` so predicates on country become partition filters;
+* **a change log**: whole-row changes appended by streaming micro-batches,
+  one folder per epoch under ``_changes/epoch=<n>/``, so a micro-batch costs a
+  write of its own size, never a rewrite of the store;
+* **a commit log** (``_log/``): one row per committed version or epoch.  Data is
+  written first and logged after, so an interrupted write is never seen and is
+  simply retried; a replayed epoch overwrites only its own folder.
+
+Reading the store returns the newest version merged, last writer wins, with
+the change epochs logged after it (merge on read).  ``compact`` folds those
+epochs into a new version.  Stored rows carry ``_changed_at``/``_change_id``
+from the change that produced them, so merges are idempotent and
+order-independent (see ``operators.changes``).
 """
 
 from __future__ import annotations
@@ -20,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.operators.changes import META, as_store_rows
-from basketry.schemas import USER_COLUMNS, USER_RECORD
+from basketry.operators.changes import META, as_store_rows, merge_changes, split_null_keys
+from basketry.operators.joins import small_side
+from basketry.schemas import USER_CHANGE, USER_COLUMNS, USER_RECORD
 
 STORED = T.StructType(
     list(USER_RECORD.fields)
@@ -31,6 +40,8 @@ STORED = T.StructType(
     ]
 )
 
+CHANGE_LOG = T.StructType(list(USER_CHANGE.fields) + [T.StructField("epoch", T.LongType())])
+
 LOG = T.StructType(
     [
         T.StructField("version", T.IntegerType()),
@@ -39,75 +50,147 @@ LOG = T.StructType(
         T.StructField("batches", T.ArrayType(T.IntegerType())),
         T.StructField("epoch", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("through_epoch", T.LongType()),
     ]
 )
 
+NO_EPOCH = -1
+
+
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text
+
 
 class UserStore:
-    """A versioned, country-partitioned user table rooted at ``root`` (a shared folder)."""
+    """A versioned, country-partitioned user table with a change log, rooted at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
         """Open the store at ``root``; ``fresh=True`` declares it a new, empty folder.
 
-        The newest version is looked up once and then tracked through this
-        object's own commits (one writer per store object).  A concurrent writer
-        cannot be overwritten: version folders are written with
-        ``errorifexists``, so the slower of two writers fails instead.
+        The commit log is read once and then tracked through this object's own
+        commits (one writer per store object).  A concurrent writer cannot be
+        overwritten: version folders are written with ``errorifexists``, so the
+        slower of two writers fails instead.
         """
         self.spark = spark
         self.root = root.rstrip("/")
-        self._version: int | None = None
         self._known = fresh
+        self._version: int | None = None
+        self._through = NO_EPOCH
+        self._last_epoch = NO_EPOCH
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
+    @property
+    def changes_path(self) -> str:
+        return f"{self.root}/_changes"
+
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:06d}"
 
     def log(self) -> DataFrame:
-        """The commit log: one row per committed version."""
+        """The commit log: one row per committed version or change epoch."""
         try:
             return self.spark.read.schema(LOG).parquet(self.log_path)
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except Exception as exc:
+            if _missing(exc):
                 return self.spark.createDataFrame([], LOG)
             raise
 
+    def _load(self) -> None:
+        if self._known:
+            return
+        log = self.log()
+        row = log.agg(
+            F.max("version").alias("v"),
+            F.max(F.when(F.col("kind") == "changes", F.col("epoch"))).alias("e"),
+        ).first()
+        self._version = None if row["v"] is None else int(row["v"])
+        self._last_epoch = NO_EPOCH if row["e"] is None else int(row["e"])
+        if self._version is not None:
+            through = (
+                log.where((F.col("version") == self._version) & (F.col("kind") == "version"))
+                .agg(F.max("through_epoch").alias("t"))
+                .first()["t"]
+            )
+            self._through = NO_EPOCH if through is None else int(through)
+        self._known = True
+
     def current_version(self) -> int | None:
         """Newest committed version number, or None for an empty store."""
-        if not self._known:
-            row = self.log().agg(F.max("version").alias("v")).first()
-            self._version = None if row is None or row["v"] is None else int(row["v"])
-            self._known = True
+        self._load()
         return self._version
 
-    def quarantine(self, rows: DataFrame, label: str) -> str:
-        """Append rows a job set aside (NULL or conflicting keys) under ``_quarantine/<label>``."""
-        path = f"{self.root}/_quarantine/{label}"
-        rows.write.mode("append").parquet(path)
-        return path
-
     def applied_batches(self) -> DataFrame:
         """Batch ids applied by any committed version (one column ``batch_id``)."""
         return self.log().select(F.explode("batches").alias("batch_id")).distinct()
 
     def committed_epochs(self) -> set[int]:
-        """Streaming epochs already committed (a bounded list: one per micro-batch)."""
-        rows = self.log().where(F.col("epoch").isNotNull()).select("epoch").collect()
+        """Streaming epochs whose changes are committed (one per micro-batch)."""
+        rows = self.log().where(F.col("kind") == "changes").select("epoch").collect()
         return {int(r["epoch"]) for r in rows}
 
-    def read(self, version: int | None = None, with_meta: bool = False) -> DataFrame:
-        """A committed version (default: the newest) with the declared column order."""
-        if version is None:
+    def _has_pending(self) -> bool:
+        self._load()
+        return self._last_epoch > self._through
+
+    def pending_changes(self) -> DataFrame:
+        """Logged change rows not yet folded into the newest version."""
+        if not self._has_pending():
+            return self.spark.createDataFrame([], CHANGE_LOG)
+        changes = self.spark.read.schema(CHANGE_LOG).parquet(self.changes_path)
+        return changes.where((F.col("epoch") > self._through) & (F.col("epoch") <= self._last_epoch))
+
+    def read(
+        self,
+        version: int | None = None,
+        with_meta: bool = False,
+        keys: DataFrame | None = None,
+    ) -> DataFrame:
+        """The store in the declared column order.
+
+        Without ``version`` this is the current state: the newest version merged
+        with the pending change epochs.  ``keys`` (any of the key columns, e.g.
+        just ``country``) restricts both sides before the merge with a semi
+        join (broadcast when the keys are proven few), so a partial read merges
+        only the rows it needs.
+        """
+        current = version is None
+        if current:
             version = self.current_version()
         if version is None:
-            df = self.spark.createDataFrame([], STORED)
+            base = self.spark.createDataFrame([], STORED)
         else:
-            df = self.spark.read.schema(STORED).parquet(self.version_path(version))
-        cols = USER_COLUMNS + (META if with_meta else [])
-        return df.select(*cols)
+            base = self.spark.read.schema(STORED).parquet(self.version_path(version))
+        merge = current and self._has_pending()
+        pending = self.pending_changes() if merge else None
+        if keys is not None:
+            on = [c for c in keys.columns if c in ("country", "id")]
+            small = small_side(keys.select(*on).distinct())
+            base = base.join(small, on, "left_semi")
+            if pending is not None:
+                pending = pending.join(small, on, "left_semi")
+        rows = merge_changes(base, pending).table if merge else base
+        return rows.select(*(USER_COLUMNS + (META if with_meta else [])))
+
+    def quarantine(self, rows: DataFrame, label: str, mode: str = "append") -> str:
+        """Write rows a job set aside (NULL or conflicting keys) under ``_quarantine/<label>``."""
+        path = f"{self.root}/_quarantine/{label}"
+        rows.write.mode(mode).parquet(path)
+        return path
+
+    def _log_entry(self, **fields) -> None:
+        entry = {
+            "version": None, "path": None, "note": None, "batches": [], "epoch": None,
+            "committed_at": dt.datetime.now(dt.timezone.utc), "kind": None, "through_epoch": None,
+        }
+        entry.update(fields)
+        row = [tuple(entry[f.name] for f in LOG.fields)]
+        self.spark.createDataFrame(row, LOG).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def commit(
         self,
@@ -118,20 +201,40 @@ class UserStore:
     ) -> int:
         """Write ``rows`` as the next version, then record it in the commit log.
 
-        The data write must succeed before the log row is appended; a crash in
-        between leaves an orphan folder that no reader ever sees.
+        ``rows`` is the complete new state (normally derived from :meth:`read`,
+        which already includes every logged change epoch), so the new version
+        is recorded as containing all epochs logged so far.
         """
         if "_changed_at" not in rows.columns:
             rows = as_store_rows(rows)
         current = self.current_version()
         version = 1 if current is None else current + 1
         path = self.version_path(version)
-        rows.select(*USER_COLUMNS, *META).write.mode("errorifexists").partitionBy(
-            "country"
-        ).parquet(path)
-        entry = [(version, path, note, list(batches or []), epoch, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(entry, LOG).coalesce(1).write.mode("append").parquet(
-            self.log_path
+        rows.select(*USER_COLUMNS, *META).write.mode("errorifexists").partitionBy("country").parquet(path)
+        self._log_entry(
+            version=version, path=path, note=note, batches=list(batches or []), epoch=epoch,
+            kind="version", through_epoch=self._last_epoch,
         )
-        self._version, self._known = version, True
+        self._version, self._through = version, self._last_epoch
         return version
+
+    def append_changes(self, changes: DataFrame, epoch: int) -> DataFrame:
+        """Log one epoch of whole-row changes; returns the rows set aside for a NULL key.
+
+        Copies of a change collapse; the epoch's folder is overwritten on a
+        replay, so appending the same epoch twice stores it once.
+        """
+        self._load()
+        good, rejected = split_null_keys(changes)
+        rows = good.select(*[f.name for f in USER_CHANGE.fields]).distinct()
+        rows.write.mode("overwrite").parquet(f"{self.changes_path}/epoch={epoch}")
+        self._log_entry(
+            version=self._version, path=f"{self.changes_path}/epoch={epoch}",
+            note=f"changes epoch {epoch}", epoch=epoch, kind="changes",
+        )
+        self._last_epoch = max(self._last_epoch, epoch)
+        return rejected
+
+    def compact(self, note: str = "compaction") -> int:
+        """Fold the pending change epochs into a new version."""
+        return self.commit(self.read(with_meta=True), note)

@@ -3,13 +3,16 @@
 Progress lives in the streaming checkpoint folder, and every output is written
 so that replaying a micro-batch is harmless:
 
-* The user store is merged with last-writer-wins (``operators.changes``); a
-  change applied twice, or an older change arriving late, never replaces a
-  newer row.  Each micro-batch commits a new store version tagged with its
-  epoch, and an epoch already in the commit log is skipped on replay.
-* Derived tables (per-country spend, the spender report) are written for the
-  epoch *before* the store version is committed, from the store version the
-  epoch started with, so a crash between the two simply redoes both.
+* Each micro-batch appends its changes to the store's change log as one epoch
+  (a write of the batch's size; the store is never rewritten per batch).
+  Reading the store merges the logged epochs last-writer-wins
+  (``operators.changes``), so a change applied twice, or an older change
+  arriving late, never replaces a newer row; an epoch already in the commit
+  log is skipped on replay, and ``UserStore.compact`` folds the log into a new
+  version when convenient.
+* Derived tables (per-country spend, the spender report) are written per epoch
+  and built on the previous epoch's table, so a crash between writing them and
+  logging the epoch simply redoes both.
 * The hourly change counts are a stateful streaming aggregation: copies of a
   change are removed by ``dropDuplicates("change_id")`` across micro-batches and
   no watermark is set, so a change counts in its own hour however late it comes.
@@ -26,7 +29,7 @@ from basketry.functions.spend import purchase_total
 from basketry.operators.changes import merge_changes
 from basketry.operators.ranking import top_purchasers
 from basketry.plans.sampling import load_store, open_store
-from basketry.schemas import USER_CHANGE
+from basketry.schemas import USER_CHANGE, USER_COLUMNS
 from basketry.session import fresh_dir
 from basketry.sources.store import UserStore
 from basketry.sources.tables import read_table
@@ -109,12 +112,12 @@ def apply_change_stream(
     before_commit: EpochHook | None = None,
     after_commit: EpochHook | None = None,
 ) -> None:
-    """Merge every micro-batch of the change stream into ``store`` until the source is drained.
+    """Log every micro-batch of the change stream into ``store`` until the source is drained.
 
-    ``before_commit(batch, epoch, store)`` runs before the epoch's store version
-    is committed, while ``store`` still reads the previous version.
-    ``after_commit`` runs once the epoch's version is readable, also when a
-    replayed epoch was already committed, so it must be idempotent.
+    ``before_commit(batch, epoch, store)`` runs before the epoch is logged,
+    while ``store`` still reads the state before it.  ``after_commit`` runs once
+    the epoch is readable, also when a replayed epoch was already logged, so it
+    must be idempotent.
     """
     committed = store.committed_epochs()
 
@@ -125,9 +128,9 @@ def apply_change_stream(
         if epoch not in committed:
             if before_commit is not None:
                 before_commit(batch, epoch, store)
-            merged = merge_changes(store.read(with_meta=True), batch)
-            store.commit(merged.table, f"stream epoch {epoch}", epoch=epoch)
-            store.quarantine(merged.rejected, f"stream-epoch-{epoch}")
+            null_keys = batch.where(F.col("country").isNull() | F.col("id").isNull())
+            store.quarantine(null_keys, f"stream-epoch-{epoch}", mode="overwrite")
+            store.append_changes(batch, epoch)
             committed.add(epoch)
         if after_commit is not None:
             after_commit(batch, epoch, store)
@@ -189,9 +192,14 @@ def stream_changes_per_window(
     return result
 
 
-def _spend_delta(batch: DataFrame, current: DataFrame) -> DataFrame:
-    """Per country: users added and spend change caused by the changes that win over ``current``."""
-    winners = merge_changes(current.limit(0), batch).table
+def _spend_delta(batch: DataFrame, store: UserStore) -> DataFrame:
+    """Per country: users added and spend change caused by the changes that win over the store.
+
+    Only the store rows with a key in the batch are read (a broadcast semi join
+    on the batch's keys before the merge), so the cost follows the batch.
+    """
+    winners = merge_changes(batch.limit(0).select(*USER_COLUMNS), batch).table
+    current = store.read(with_meta=True, keys=winners.select("country", "id"))
     old = current.select(
         "country", "id", "_changed_at", "_change_id", purchase_total("purchases").alias("_old_total")
     )
@@ -232,7 +240,7 @@ def maintain_country_spend(
         previous = epoch_results(spark, spend_root, before=epoch)
         if previous is None:
             previous = country_spend(s.read())
-        delta = _spend_delta(batch, s.read(with_meta=True))
+        delta = _spend_delta(batch, s)
         updated = previous.join(delta, "country", "full").select(
             "country",
             (F.coalesce("users", F.lit(0)) + F.coalesce("d_users", F.lit(0))).cast("long").alias("users"),
@@ -280,7 +288,7 @@ def maintain_spender_report(
             previous = report_of(s.read())
         touched = batch.select("country").where(F.col("country").isNotNull()).distinct()
         kept = previous.join(touched, "country", "left_anti")
-        fresh = report_of(s.read().join(F.broadcast(touched), "country", "left_semi"))
+        fresh = report_of(s.read(keys=touched))
         write_epoch(kept.unionByName(fresh), report_root, epoch)
 
     apply_change_stream(spark, source, store, checkpoint, after_commit=after_commit)

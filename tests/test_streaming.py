@@ -49,6 +49,10 @@ def test_restart_resumes_without_loss_or_double_apply(spark, tables, scratch):
     expected = merge_changes(read_table(spark, tables_dir, "purchaselog"), read_table(spark, tables_dir, "purchase_updates"))
     cols = ["country", "id", "username", "age", "phonenumber", "purchases"]
     assert rows(resumed.read().select(*cols)) == rows(expected.table.select(*cols))
+    # Folding the change log into a version keeps the same state.
+    resumed.compact()
+    assert rows(UserStore(spark, store.root).read().select(*cols)) == rows(expected.table.select(*cols))
+    assert not UserStore(spark, store.root).pending_changes().count()
 
 
 def test_spend_survives_a_crash_between_epoch_output_and_store_commit(spark, tables, scratch, monkeypatch):
@@ -64,19 +68,20 @@ def test_spend_survives_a_crash_between_epoch_output_and_store_commit(spark, tab
     load_store(store, read_table(spark, tables_dir, "purchaselog"))
     args = (os.path.join(scratch, "spend"), os.path.join(scratch, "checkpoint"))
 
-    original = UserStore.commit
+    original = UserStore.append_changes
     calls = {"n": 0}
 
-    def failing_commit(self, rows, note, batches=None, epoch=None):
+    def failing_append(self, changes, epoch):
         if epoch == 1 and calls["n"] == 0:
             calls["n"] += 1
             raise RuntimeError("simulated loss of the driver after the epoch's spend was written")
-        return original(self, rows, note, batches, epoch)
+        return original(self, changes, epoch)
 
-    monkeypatch.setattr(UserStore, "commit", failing_commit)
+    monkeypatch.setattr(UserStore, "append_changes", failing_append)
     with pytest.raises(Exception):
         maintain_country_spend(spark, change_stream(spark, feed, "*.parquet", max_files_per_trigger=4), store, *args)
-    monkeypatch.setattr(UserStore, "commit", original)
+    assert calls["n"] == 1
+    monkeypatch.setattr(UserStore, "append_changes", original)
     restarted = UserStore(spark, store.root)
     got = maintain_country_spend(
         spark, change_stream(spark, feed, "*.parquet", max_files_per_trigger=4), restarted, *args
