@@ -137,12 +137,24 @@ def upsert_batch(store: DataFrame, delta: DataFrame) -> Merge:
     return Merge(table, rejected)
 
 
+# Width of the time buckets that split one key's history across tasks (one hour).
+HISTORY_BUCKET_MICROS = 3_600_000_000
+_BEFORE_ALL_BUCKETS = -(1 << 62)
+
+
 def change_history(store: DataFrame, changes: DataFrame) -> DataFrame:
     """Every effective version of every key with its validity interval.
 
     Version 1 is the stored row when there is one (no change id, open start);
     then the key's distinct changes follow in (changed_at, change_id) order.
     ``valid_to`` is the next version's ``changed_at``.
+
+    A key's versions are numbered within hourly buckets of ``changed_at`` (the
+    stored row sits in a bucket before all others), so even a key holding a
+    third of all changes is spread over one task per hour.  A per-(key, hour)
+    summary, one row per hour a key changed, gives each bucket its offset (the
+    versions in earlier buckets) and the first change time of the next bucket,
+    which closes the bucket's last version.
     """
     base = store.select(*USER_COLUMNS).distinct().select(
         *USER_COLUMNS,
@@ -156,20 +168,47 @@ def change_history(store: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("changed_at").alias("valid_from"),
         F.lit(1).alias("_src"),
     )
-    order = Window.partitionBy(*USER_KEY).orderBy("_src", "valid_from", "change_id")
-    versions = base.unionByName(ch).select(
+    bucket = F.coalesce(
+        F.floor(F.unix_micros("valid_from") / F.lit(HISTORY_BUCKET_MICROS)).cast("long"),
+        F.lit(_BEFORE_ALL_BUCKETS),
+    )
+    versions = base.unionByName(ch).withColumn("_b", bucket)
+    in_bucket = Window.partitionBy(*USER_KEY, "_b").orderBy("_src", "valid_from", "change_id")
+    local = versions.select(
         "*",
-        F.row_number().over(order).cast("int").alias("version"),
-        F.lead("valid_from").over(order).alias("valid_to"),
-        F.lead(F.lit(1)).over(order).isNull().alias("is_current"),
+        F.row_number().over(in_bucket).alias("_lrn"),
+        F.lead("valid_from").over(in_bucket).alias("_lnext"),
+    )
+    # The summary needs only keys and times: deduplicate those narrow columns
+    # instead of reading the whole rows a second time.
+    narrow = (
+        store.select(*USER_KEY, F.lit(None).cast("timestamp").alias("valid_from")).distinct()
+        .unionByName(
+            changes.select(*USER_KEY, "change_id", F.col("changed_at").alias("valid_from"))
+            .distinct()
+            .drop("change_id")
+        )
+        .withColumn("_b", bucket)
+    )
+    per_bucket = narrow.groupBy(*USER_KEY, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("valid_from").alias("_first")
+    )
+    by_bucket = Window.partitionBy(*USER_KEY).orderBy("_b")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *USER_KEY,
+        "_b",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
+        F.lead("_first").over(by_bucket).alias("_next_first"),
     )
-    return versions.select(
+    joined = local.join(offsets, [*USER_KEY, "_b"], "inner")
+    return joined.select(
         *USER_COLUMNS,
-        "version",
+        (F.col("_lrn") + F.col("_off")).cast("int").alias("version"),
         "change_id",
         "valid_from",
-        "valid_to",
-        "is_current",
+        F.coalesce("_lnext", "_next_first").alias("valid_to"),
+        (F.col("_lnext").isNull() & F.col("_next_first").isNull()).alias("is_current"),
     )
 
 

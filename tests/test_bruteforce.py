@@ -162,3 +162,36 @@ def test_checksum_status_strings(spark):
     assert [r[0] for r in df.select(checksum_status(F.col("n"), F.col("k"))).collect()] == [
         "negative_input", "invalid_format", "invalid_format"
     ]
+
+
+@SETTINGS
+@given(
+    spec=st.lists(
+        st.tuples(st.integers(1, 40), st.integers(0, 5), st.integers(0, 3), st.sampled_from([1, 2])),
+        max_size=30,
+    ),
+    with_base=st.booleans(),
+)
+def test_history_matches_a_per_key_sort(spark, spec, with_base):
+    from basketry.operators.changes import change_history
+
+    # One hot key (id 1) gets most changes, spread over a few hours with equal times.
+    base = [("France", 1, "b", 30, None, [])] if with_base else []
+    by_id = {}
+    for cid, hour, minute, uid in spec:
+        at = dt.datetime(2026, 3, 1, hour, minute)
+        by_id.setdefault(cid, (cid, 1, at, "France", uid, f"c{cid}", None, None, None))
+    change_rows = list(by_id.values())
+    rows = change_rows + change_rows[:2]
+    out = change_history(
+        spark.createDataFrame(base, USER_RECORD), spark.createDataFrame(rows, USER_CHANGE)
+    ).collect()
+    got = sorted((r["id"], r["version"], r["change_id"], r["valid_from"], r["valid_to"], r["is_current"]) for r in out)
+    expected = []
+    for uid in sorted({r[4] for r in change_rows} | ({1} if with_base else set())):
+        seq = [(None, None)] if (with_base and uid == 1) else []
+        seq += sorted((r[2], r[0]) for r in change_rows if r[4] == uid)
+        for i, (at, cid) in enumerate(seq):
+            nxt = seq[i + 1][0] if i + 1 < len(seq) else None
+            expected.append((uid, i + 1, cid, at, nxt, i + 1 == len(seq)))
+    assert got == sorted(expected, key=lambda x: (x[0], x[1]))
