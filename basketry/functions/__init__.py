@@ -1,0 +1 @@
+"""Column expressions: totals, seeded hashes, classifications, text search, checksums and format checks."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks: users and totals, filters, joins, ranking, aggregates, sampling and change merges."""

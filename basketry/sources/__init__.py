@@ -1,0 +1 @@
+"""Reading, binding, storing and generating tables."""
