@@ -9,10 +9,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators import joins
 from basketry.operators.users import user_amounts
 from basketry.plans.store import DISTINCT_USER_TOTALS_SQL
+from basketry.schemas import UNKNOWN_CONTINENT
 from basketry.sources.tables import read_table
 
 
@@ -148,3 +150,47 @@ SELECT CASE WHEN k.country IS NULL THEN 'Unknown Continent' ELSE k.continent END
 FROM ({DISTINCT_USER_TOTALS_SQL}) u LEFT JOIN continents k ON u.country = k.country
 GROUP BY 1, 2
 """
+
+
+def segment_continent_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users, buyers and spend per (continent, customer segment) of looked-up users.
+
+    Users match ``customerlog`` on exact (country, id); their country is then
+    looked up in ``continents`` ('Unknown Continent' when absent).  Totals are
+    pre-aggregated per (country, segment) before the continent join, so the
+    join sees one row per pair instead of one per user.
+    """
+    amounts = user_amounts(read_table(spark, tables_dir, "purchaselog"))
+    lookup_table = read_table(spark, tables_dir, "customerlog").select("country", "id", "segment")
+    per_pair = (
+        amounts.join(lookup_table, ["country", "id"], "inner")
+        .groupBy("country", "segment")
+        .agg(
+            F.count(F.lit(1)).alias("_users"),
+            F.count(F.when(F.col("total_amount") > 0, 1)).alias("_buyers"),
+            F.sum("total_amount").alias("_spend"),
+        )
+    )
+    right = read_table(spark, tables_dir, "continents").select(F.col("country").alias("_cont_key"), "continent")
+    joined = joins.outer_join_dimension(per_pair, right, "country", "_cont_key", "left")
+    continent = F.when(F.col("_has_dim").isNull(), F.lit(UNKNOWN_CONTINENT)).otherwise(F.col("continent"))
+    return (
+        joined.select(continent.alias("continent"), "segment", "_users", "_buyers", "_spend")
+        .groupBy("continent", "segment")
+        .agg(
+            F.sum("_users").cast("long").alias("users"),
+            F.sum("_buyers").cast("long").alias("buyers"),
+            F.sum("_spend").cast("long").alias("total_spend"),
+        )
+    )
+
+
+SEGMENT_CONTINENT_SPEND_SQL = f"""
+SELECT CASE WHEN k.country IS NULL THEN 'Unknown Continent' ELSE k.continent END AS continent, c.segment,
+       count(*) AS users, count(*) FILTER (WHERE u.total_amount > 0) AS buyers,
+       CAST(sum(u.total_amount) AS BIGINT) AS total_spend
+FROM ({DISTINCT_USER_TOTALS_SQL}) u
+JOIN customerlog c ON u.country = c.country AND u.id = c.id
+LEFT JOIN continents k ON u.country = k.country
+GROUP BY 1, 2
+"""

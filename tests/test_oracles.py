@@ -52,6 +52,7 @@ CASES = [
     (geography.city_continent_report, geography.CITY_CONTINENT_REPORT_SQL),
     (geography.continent_city_counts, geography.CONTINENT_CITY_COUNTS_SQL),
     (geography.continent_spend, geography.CONTINENT_SPEND_SQL),
+    (geography.segment_continent_spend, geography.SEGMENT_CONTINENT_SPEND_SQL),
     (robots.project_rename, robots.PROJECT_RENAME_SQL),
     (robots.format_records, robots.FORMAT_RECORDS_SQL),
     (robots.robot_mobility_report, robots.ROBOT_MOBILITY_REPORT_SQL),
