@@ -285,7 +285,9 @@ def maintain_spender_report(
     def after_commit(batch: DataFrame, epoch: int, s: UserStore) -> None:
         previous = epoch_results(spark, report_root, before=epoch)
         if previous is None:
-            previous = report_of(s.read())
+            # No earlier report: rank the whole current store once.
+            write_epoch(report_of(s.read()), report_root, epoch)
+            return
         touched = batch.select("country").where(F.col("country").isNotNull()).distinct()
         kept = previous.join(touched, "country", "left_anti")
         fresh = report_of(s.read(keys=touched))
