@@ -38,3 +38,19 @@ def test_no_python_evaluation_in_batch_queries(spark, tables):
 def test_threshold_filter_is_pushed_down(spark, tables):
     p = plan(camp.filter_compare(spark, tables["sf0.01"]))
     assert "GreaterThan(cut_off,100)" in p
+
+
+def test_country_predicate_prunes_store_partitions(spark, tables, scratch):
+    from pyspark.sql import functions as F
+
+    from basketry.plans.sampling import load_store
+    from basketry.sources.store import UserStore
+    from basketry.sources.tables import read_table
+
+    store = UserStore(spark, f"{scratch}/store")
+    load_store(store, read_table(spark, tables["sf0.001"], "purchaselog"))
+    import re
+
+    p = plan(store.read().where(F.col("country") == "France"))
+    filters = re.findall(r"PartitionFilters: \[[^\]]*\]", p)
+    assert filters and "= France)" in filters[0]
