@@ -156,13 +156,14 @@ def change_history(store: DataFrame, changes: DataFrame) -> DataFrame:
     versions in earlier buckets) and the first change time of the next bucket,
     which closes the bucket's last version.
     """
-    base = store.select(*USER_COLUMNS).distinct().select(
+    # Stored rows and changes are deduplicated together, in one aggregation.
+    base = store.select(
         *USER_COLUMNS,
         F.lit(None).cast("long").alias("change_id"),
         F.lit(None).cast("timestamp").alias("valid_from"),
         F.lit(0).alias("_src"),
     )
-    ch = distinct_changes(changes).select(
+    ch = changes.select(
         *USER_COLUMNS,
         "change_id",
         F.col("changed_at").alias("valid_from"),
@@ -172,7 +173,7 @@ def change_history(store: DataFrame, changes: DataFrame) -> DataFrame:
         F.floor(F.unix_micros("valid_from") / F.lit(HISTORY_BUCKET_MICROS)).cast("long"),
         F.lit(_BEFORE_ALL_BUCKETS),
     )
-    versions = base.unionByName(ch).withColumn("_b", bucket)
+    versions = base.unionByName(ch).distinct().withColumn("_b", bucket)
     in_bucket = Window.partitionBy(*USER_KEY, "_b").orderBy("_src", "valid_from", "change_id")
     local = versions.select(
         "*",
@@ -182,12 +183,13 @@ def change_history(store: DataFrame, changes: DataFrame) -> DataFrame:
     # The summary needs only keys and times: deduplicate those narrow columns
     # instead of reading the whole rows a second time.
     narrow = (
-        store.select(*USER_KEY, F.lit(None).cast("timestamp").alias("valid_from")).distinct()
-        .unionByName(
-            changes.select(*USER_KEY, "change_id", F.col("changed_at").alias("valid_from"))
-            .distinct()
-            .drop("change_id")
+        store.select(
+            *USER_KEY,
+            F.lit(None).cast("long").alias("change_id"),
+            F.lit(None).cast("timestamp").alias("valid_from"),
         )
+        .unionByName(changes.select(*USER_KEY, "change_id", F.col("changed_at").alias("valid_from")))
+        .distinct()
         .withColumn("_b", bucket)
     )
     per_bucket = narrow.groupBy(*USER_KEY, "_b").agg(
