@@ -54,3 +54,14 @@ def test_country_predicate_prunes_store_partitions(spark, tables, scratch):
     p = plan(store.read().where(F.col("country") == "France"))
     filters = re.findall(r"PartitionFilters: \[[^\]]*\]", p)
     assert filters and "= France)" in filters[0]
+
+
+def test_no_job_plans_a_cross_join_or_python_evaluation(spark, tables):
+    from test_oracles import CASES
+
+    round_trips = {"convert_roundtrip", "robot_record_conversions"}
+    for job, _ in CASES:
+        p = plan(job(spark, tables["sf0.001"]))
+        assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
+        if job.__name__ not in round_trips:
+            assert "EvalPython" not in p and "ExistingRDD" not in p, job.__name__
