@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import sampling
-from basketry.operators.changes import check_bulk_keys, rows_not_stored, upsert_batch
+from basketry.operators.changes import check_bulk_keys, rows_not_stored
 from basketry.session import fresh_dir
 from basketry.sources.store import UserStore
 from basketry.sources.tables import read_table
@@ -115,20 +115,18 @@ def inject_missing_values(
 ) -> DataFrame:
     """Blank phone, age, username and purchases on four hash samples of a stored snapshot.
 
-    The user table is loaded into a store, one committed version is read as the
-    snapshot, the four passes pick their users on it (a row picked by several
-    passes keeps only the last pass's edit), and the edited whole rows are
-    upserted back as the next version, NULLs overwriting stored values.
+    The user table is loaded into a store and read once as the snapshot; the
+    four passes pick their users on it (a row picked by several passes keeps
+    only the last pass's edit), and only the edited whole rows are written back
+    as an upsert into the store's change log, NULLs overwriting stored values.
     """
     store = open_store(spark, store_root)
     if store.current_version() is None:
         load_store(store, users(spark, tables_dir))
-    snapshot_version = store.current_version()
-    snapshot = store.read(snapshot_version)
+    snapshot = store.read()
     edits = sampling.last_pass_edits(snapshot, seed=seed)
-    merged = upsert_batch(store.read(snapshot_version, with_meta=True), edits)
-    store.commit(merged.table, "missing values")
-    store.quarantine(merged.rejected, "missing-values")
+    rejected = store.upsert_rows(edits, "missing values")
+    store.quarantine(rejected, "missing-values")
     return store.read()
 
 

@@ -6,16 +6,17 @@ being read destroys it.  The store therefore keeps
 * **versions**: complete tables in ``v000001/``, ``v000002/`` ... written by
   batch jobs (bulk loads, upserts, merges, compactions), each partitioned by
   ``country`` so predicates on country become partition filters;
-* **a change log**: whole-row changes appended by streaming micro-batches,
-  one folder per epoch under ``_changes/epoch=<n>/``, so a micro-batch costs a
-  write of its own size, never a rewrite of the store;
-* **a commit log** (``_log/``): one row per committed version or epoch.  Data is
-  written first and logged after, so an interrupted write is never seen and is
-  simply retried; a replayed epoch overwrites only its own folder.
+* **a change log**: whole-row changes appended by streaming micro-batches or
+  by small upserts, one folder per entry under ``_changes/seq=<n>/``, so such a
+  write costs its own size, never a rewrite of the store;
+* **a commit log** (``_log/``): one row per committed version or change-log
+  entry (with the streaming epoch that produced it, if any).  Data is written
+  first and logged after, so an interrupted write is never seen and is simply
+  retried; a retried entry overwrites only its own folder.
 
 Reading the store returns the newest version merged, last writer wins, with
-the change epochs logged after it (merge on read).  ``compact`` folds those
-epochs into a new version.  Stored rows carry ``_changed_at``/``_change_id``
+the change-log entries logged after it (merge on read).  ``compact`` folds
+those entries into a new version.  Stored rows carry ``_changed_at``/``_change_id``
 from the change that produced them, so merges are idempotent and
 order-independent (see ``operators.changes``).
 """
@@ -40,7 +41,7 @@ STORED = T.StructType(
     ]
 )
 
-CHANGE_LOG = T.StructType(list(USER_CHANGE.fields) + [T.StructField("epoch", T.LongType())])
+CHANGE_LOG = T.StructType(list(USER_CHANGE.fields) + [T.StructField("seq", T.LongType())])
 
 LOG = T.StructType(
     [
@@ -51,11 +52,12 @@ LOG = T.StructType(
         T.StructField("epoch", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("kind", T.StringType()),
-        T.StructField("through_epoch", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("through_seq", T.LongType()),
     ]
 )
 
-NO_EPOCH = -1
+NO_SEQ = -1
 
 
 def _missing(exc: Exception) -> bool:
@@ -78,8 +80,8 @@ class UserStore:
         self.root = root.rstrip("/")
         self._known = fresh
         self._version: int | None = None
-        self._through = NO_EPOCH
-        self._last_epoch = NO_EPOCH
+        self._through = NO_SEQ
+        self._last_seq = NO_SEQ
 
     @property
     def log_path(self) -> str:
@@ -93,7 +95,7 @@ class UserStore:
         return f"{self.root}/v{version:06d}"
 
     def log(self) -> DataFrame:
-        """The commit log: one row per committed version or change epoch."""
+        """The commit log: one row per committed version or change-log entry."""
         try:
             return self.spark.read.schema(LOG).parquet(self.log_path)
         except Exception as exc:
@@ -107,17 +109,17 @@ class UserStore:
         log = self.log()
         row = log.agg(
             F.max("version").alias("v"),
-            F.max(F.when(F.col("kind") == "changes", F.col("epoch"))).alias("e"),
+            F.max(F.when(F.col("kind") == "changes", F.col("seq"))).alias("s"),
         ).first()
         self._version = None if row["v"] is None else int(row["v"])
-        self._last_epoch = NO_EPOCH if row["e"] is None else int(row["e"])
+        self._last_seq = NO_SEQ if row["s"] is None else int(row["s"])
         if self._version is not None:
             through = (
                 log.where((F.col("version") == self._version) & (F.col("kind") == "version"))
-                .agg(F.max("through_epoch").alias("t"))
+                .agg(F.max("through_seq").alias("t"))
                 .first()["t"]
             )
-            self._through = NO_EPOCH if through is None else int(through)
+            self._through = NO_SEQ if through is None else int(through)
         self._known = True
 
     def current_version(self) -> int | None:
@@ -131,19 +133,21 @@ class UserStore:
 
     def committed_epochs(self) -> set[int]:
         """Streaming epochs whose changes are committed (one per micro-batch)."""
-        rows = self.log().where(F.col("kind") == "changes").select("epoch").collect()
+        rows = (
+            self.log().where((F.col("kind") == "changes") & F.col("epoch").isNotNull()).select("epoch").collect()
+        )
         return {int(r["epoch"]) for r in rows}
 
     def _has_pending(self) -> bool:
         self._load()
-        return self._last_epoch > self._through
+        return self._last_seq > self._through
 
     def pending_changes(self) -> DataFrame:
         """Logged change rows not yet folded into the newest version."""
         if not self._has_pending():
             return self.spark.createDataFrame([], CHANGE_LOG)
         changes = self.spark.read.schema(CHANGE_LOG).parquet(self.changes_path)
-        return changes.where((F.col("epoch") > self._through) & (F.col("epoch") <= self._last_epoch))
+        return changes.where((F.col("seq") > self._through) & (F.col("seq") <= self._last_seq))
 
     def read(
         self,
@@ -154,7 +158,7 @@ class UserStore:
         """The store in the declared column order.
 
         Without ``version`` this is the current state: the newest version merged
-        with the pending change epochs.  ``keys`` (any of the key columns, e.g.
+        with the pending change-log entries.  ``keys`` (any of the key columns, e.g.
         just ``country``) restricts both sides before the merge with a semi
         join (broadcast when the keys are proven few), so a partial read merges
         only the rows it needs.
@@ -186,7 +190,7 @@ class UserStore:
     def _log_entry(self, **fields) -> None:
         entry = {
             "version": None, "path": None, "note": None, "batches": [], "epoch": None,
-            "committed_at": dt.datetime.now(dt.timezone.utc), "kind": None, "through_epoch": None,
+            "committed_at": dt.datetime.now(dt.timezone.utc), "kind": None, "seq": None, "through_seq": None,
         }
         entry.update(fields)
         row = [tuple(entry[f.name] for f in LOG.fields)]
@@ -202,8 +206,8 @@ class UserStore:
         """Write ``rows`` as the next version, then record it in the commit log.
 
         ``rows`` is the complete new state (normally derived from :meth:`read`,
-        which already includes every logged change epoch), so the new version
-        is recorded as containing all epochs logged so far.
+        which already includes every logged change), so the new version
+        is recorded as containing all change-log entries logged so far.
         """
         if "_changed_at" not in rows.columns:
             rows = as_store_rows(rows)
@@ -213,28 +217,47 @@ class UserStore:
         rows.select(*USER_COLUMNS, *META).write.mode("errorifexists").partitionBy("country").parquet(path)
         self._log_entry(
             version=version, path=path, note=note, batches=list(batches or []), epoch=epoch,
-            kind="version", through_epoch=self._last_epoch,
+            kind="version", through_seq=self._last_seq,
         )
-        self._version, self._through = version, self._last_epoch
+        self._version, self._through = version, self._last_seq
         return version
 
-    def append_changes(self, changes: DataFrame, epoch: int) -> DataFrame:
-        """Log one epoch of whole-row changes; returns the rows set aside for a NULL key.
+    def append_changes(self, changes: DataFrame, epoch: int | None = None, note: str | None = None) -> DataFrame:
+        """Log whole-row changes as the next change-log entry; returns rows set aside for a NULL key.
 
-        Copies of a change collapse; the epoch's folder is overwritten on a
-        replay, so appending the same epoch twice stores it once.
+        ``epoch`` is the streaming epoch that produced the changes (recorded so a
+        replayed epoch can be skipped).  Copies of a change collapse; an entry
+        whose write was interrupted before it was logged is overwritten by the
+        retry, so it is stored once.
         """
         self._load()
+        seq = self._last_seq + 1
+        path = f"{self.changes_path}/seq={seq}"
         good, rejected = split_null_keys(changes)
         rows = good.select(*[f.name for f in USER_CHANGE.fields]).distinct()
-        rows.write.mode("overwrite").parquet(f"{self.changes_path}/epoch={epoch}")
+        rows.write.mode("overwrite").parquet(path)
         self._log_entry(
-            version=self._version, path=f"{self.changes_path}/epoch={epoch}",
-            note=f"changes epoch {epoch}", epoch=epoch, kind="changes",
+            version=self._version, path=path, note=note or f"changes epoch {epoch}", epoch=epoch,
+            kind="changes", seq=seq,
         )
-        self._last_epoch = max(self._last_epoch, epoch)
+        self._last_seq = seq
         return rejected
 
+    def upsert_rows(self, rows: DataFrame, note: str) -> DataFrame:
+        """Write a few whole user rows back as an upsert: NULLs overwrite, new keys are inserted.
+
+        The rows enter the change log stamped with the current time, so they
+        replace the rows they were derived from; the cost is the size of
+        ``rows``, not of the store.  Returns the rows set aside for a NULL key.
+        """
+        stamped = rows.select(
+            F.lit(-1).cast("long").alias("change_id"),
+            F.lit(None).cast("int").alias("batch_id"),
+            F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("changed_at"),
+            *USER_COLUMNS,
+        )
+        return self.append_changes(stamped, note=note)
+
     def compact(self, note: str = "compaction") -> int:
-        """Fold the pending change epochs into a new version."""
+        """Fold the pending change-log entries into a new version."""
         return self.commit(self.read(with_meta=True), note)

@@ -3,8 +3,9 @@
 Progress lives in the streaming checkpoint folder, and every output is written
 so that replaying a micro-batch is harmless:
 
-* Each micro-batch appends its changes to the store's change log as one epoch
-  (a write of the batch's size; the store is never rewritten per batch).
+* Each micro-batch appends its changes to the store's change log as one entry
+  tagged with its epoch (a write of the batch's size; the store is never
+  rewritten per batch).
   Reading the store merges the logged epochs last-writer-wins
   (``operators.changes``), so a change applied twice, or an older change
   arriving late, never replaces a newer row; an epoch already in the commit
