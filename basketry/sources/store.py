@@ -139,8 +139,12 @@ class UserStore:
         return {int(r["epoch"]) for r in rows}
 
     def _has_pending(self) -> bool:
+        return self.pending_entries() > 0
+
+    def pending_entries(self) -> int:
+        """Number of change-log entries not yet folded into the newest version."""
         self._load()
-        return self._last_seq > self._through
+        return max(0, self._last_seq - self._through)
 
     def pending_changes(self) -> DataFrame:
         """Logged change rows not yet folded into the newest version."""

@@ -112,13 +112,16 @@ def apply_change_stream(
     checkpoint: str,
     before_commit: EpochHook | None = None,
     after_commit: EpochHook | None = None,
+    compact_every: int | None = None,
 ) -> None:
     """Log every micro-batch of the change stream into ``store`` until the source is drained.
 
     ``before_commit(batch, epoch, store)`` runs before the epoch is logged,
     while ``store`` still reads the state before it.  ``after_commit`` runs once
     the epoch is readable, also when a replayed epoch was already logged, so it
-    must be idempotent.
+    must be idempotent.  With ``compact_every`` the change log is folded into a
+    new store version whenever that many entries are pending, which bounds the
+    merge work of every read.
     """
     committed = store.committed_epochs()
 
@@ -133,6 +136,8 @@ def apply_change_stream(
             store.quarantine(null_keys, f"stream-epoch-{epoch}", mode="overwrite")
             store.append_changes(batch, epoch)
             committed.add(epoch)
+            if compact_every and store.pending_entries() >= compact_every:
+                store.compact(f"compaction after epoch {epoch}")
         if after_commit is not None:
             after_commit(batch, epoch, store)
 

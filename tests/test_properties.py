@@ -181,3 +181,29 @@ def test_bulk_load_quarantine_with_conflicts_and_null_keys(spark, scratch):
     assert sorted((r["country"], r["id"]) for r in store.read().collect()) == [("France", 1), ("france", 2)]
     got = sorted((r["country"] or "", r["id"] or 0, r["username"]) for r in rejected.collect())
     assert got == [("", 3, "D"), ("France", 2, "A"), ("France", 2, "B"), ("Italy", 0, "E")]
+
+
+def test_store_change_log_upserts_partial_reads_and_compaction(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from basketry.schemas import USER_RECORD
+
+    store = UserStore(spark, f"{scratch}/store")
+    base = [("France", 1, "A", 30, "1", [(1, "X", 10)]), ("Italy", 2, "B", 40, "2", [])]
+    store.commit(spark.createDataFrame(base, USER_RECORD), "load")
+    edits = spark.createDataFrame(
+        [("France", 1, None, None, "1", []), ("Spain", 3, "C", 50, "3", None)], USER_RECORD
+    )
+    store.upsert_rows(edits, "edits")
+    assert store.pending_entries() == 1
+    current = {(r["country"], r["id"]): r for r in store.read().collect()}
+    assert current[("France", 1)]["username"] is None and current[("France", 1)]["purchases"] == []
+    assert current[("Spain", 3)]["username"] == "C" and current[("Italy", 2)]["username"] == "B"
+    only_france = store.read(keys=spark.createDataFrame([("France",)], "country string"))
+    assert [r["id"] for r in only_france.collect()] == [1]
+    before = sorted(map(tuple, store.read().collect()))
+    store.compact()
+    reopened = UserStore(spark, store.root)
+    assert reopened.pending_entries() == 0
+    assert sorted(map(tuple, reopened.read().collect())) == before
+    assert reopened.read().where(F.col("country") == "Spain").count() == 1

@@ -43,8 +43,11 @@ def test_restart_resumes_without_loss_or_double_apply(spark, tables, scratch):
     # Later batches, plus a redelivered copy of batch 3 in a new file.
     _write_batches(source, feed, list(range(7, 13)) + [3], "second")
     resumed = UserStore(spark, store.root)
-    apply_change_stream(spark, change_stream(spark, feed, "*.parquet", max_files_per_trigger=3), resumed, checkpoint)
+    apply_change_stream(
+        spark, change_stream(spark, feed, "*.parquet", max_files_per_trigger=3), resumed, checkpoint, compact_every=2
+    )
     assert len(resumed.committed_epochs()) == 3 + 3
+    assert resumed.pending_entries() < 2
 
     expected = merge_changes(read_table(spark, tables_dir, "purchaselog"), read_table(spark, tables_dir, "purchase_updates"))
     cols = ["country", "id", "username", "age", "phonenumber", "purchases"]
