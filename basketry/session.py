@@ -1,4 +1,4 @@
-"""Where jobs put the tables they write.
+"""Where jobs put the tables they write, and how to size partitions for an input.
 
 Jobs that store data (bulk loads, upserts, streaming checkpoints) write under the
 shared checkpoint folder the cluster names in ``spark.checkpoint.dir`` – a folder
@@ -31,3 +31,50 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared work root, for one run of one job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Target size of one shuffle or scan partition: large enough to amortise task
+# overhead, small enough to sort and aggregate in executor memory without spilling much.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Run-time SQL settings for reading about ``input_bytes`` of Parquet.
+
+    Shuffle partitions are sized so each holds about ``target_bytes`` before
+    adaptive execution coalesces small ones; scans split files at the same size;
+    skewed shuffle partitions of joins are split by adaptive execution.
+    """
+    partitions = max(1, -(-int(input_bytes) // target_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+
+
+def apply_sizing(spark: SparkSession, input_bytes: int, override: bool = False) -> dict[str, str]:
+    """Set :func:`sizing_for` on the session; settings the session already has are kept unless ``override``.
+
+    Returns the settings that were applied.
+    """
+    applied = {}
+    for key, value in sizing_for(input_bytes).items():
+        if override or spark.conf.get(key, None) in (None, _DEFAULTS.get(key)):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
+
+
+# Spark's own defaults for the settings above (a session still at a default is tuned).
+_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
+    "spark.sql.files.maxPartitionBytes": "128MB",
+    "spark.sql.shuffle.partitions": "200",
+}

@@ -207,3 +207,17 @@ def test_store_change_log_upserts_partial_reads_and_compaction(spark, scratch):
     assert reopened.pending_entries() == 0
     assert sorted(map(tuple, reopened.read().collect())) == before
     assert reopened.read().where(F.col("country") == "Spain").count() == 1
+
+
+def test_sizing_scales_partitions_with_input(spark):
+    from basketry.session import TARGET_PARTITION_BYTES, apply_sizing, sizing_for
+
+    assert sizing_for(100 * 1024**4)["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // TARGET_PARTITION_BYTES)
+    assert sizing_for(1)["spark.sql.shuffle.partitions"] == "1"
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    applied = apply_sizing(session, 10 * 1024**3)
+    assert "spark.sql.shuffle.partitions" not in applied
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+    apply_sizing(session, 10 * 1024**3, override=True)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "40"
