@@ -16,7 +16,7 @@ from basketry.operators.changes import merge_changes
 from basketry.operators.users import with_totals
 from basketry.schemas import USER_CHANGE, USER_RECORD
 
-SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 countries = st.sampled_from(["France", "france", "Italy", " Italy"])
 prices = st.lists(st.one_of(st.none(), st.integers(0, 50)), max_size=3)
