@@ -195,3 +195,58 @@ def test_history_matches_a_per_key_sort(spark, spec, with_base):
             nxt = seq[i + 1][0] if i + 1 < len(seq) else None
             expected.append((uid, i + 1, cid, at, nxt, i + 1 == len(seq)))
     assert got == sorted(expected, key=lambda x: (x[0], x[1]))
+
+
+country_texts = st.sampled_from(["France", "Japan", "japan", "Chile", None])
+
+
+@SETTINGS
+@given(
+    cities=st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["Paris", "Tokyo", "Lima"])), country_texts), max_size=8),
+    continents=st.lists(
+        st.tuples(st.sampled_from(["France", "Japan", "Peru", "Chile"]), st.sampled_from(["Europe", "Asia"]),
+                  st.one_of(st.none(), st.just("Non-Polar"))),
+        max_size=4, unique_by=lambda t: t[0],
+    ),
+    how=st.sampled_from(["inner", "left", "right", "full"]),
+)
+def test_placeholder_joins_match_brute_force(spark, cities, continents, how):
+    from basketry.operators.joins import city_continent
+    from basketry.schemas import CITY, CONTINENT
+
+    got = city_continent(spark.createDataFrame(cities, CITY), spark.createDataFrame(continents, CONTINENT), how)
+    expected = []
+    for city, country in cities:
+        matches = [k for k in continents if country is not None and k[0] == country]
+        expected += [(city, k[1], k[2]) for k in matches]
+        if not matches and how in ("left", "full"):
+            expected.append((city, "Unknown Continent", "Unknown Region"))
+    if how in ("right", "full"):
+        for k in continents:
+            if not any(c == k[0] for _, c in cities):
+                expected.append(("Unknown City", k[1], k[2]))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+@SETTINGS
+@given(
+    base_ids=st.sets(st.integers(1, 8), max_size=6),
+    delta=st.lists(st.tuples(st.integers(1, 10), st.sampled_from(["x", "y", None])), max_size=10),
+)
+def test_one_batch_upsert_matches_brute_force(spark, base_ids, delta):
+    from basketry.operators.changes import upsert_batch
+
+    base = [("France", i, f"b{i}", 30, None, []) for i in sorted(base_ids)]
+    rows = [("France", i, name, 30, None, []) for i, name in delta]
+    merged = upsert_batch(spark.createDataFrame(base, USER_RECORD), spark.createDataFrame(rows, USER_RECORD))
+    got = sorted((r["id"], r["username"]) for r in merged.table.collect())
+    names: dict = {}
+    for i, name in delta:
+        names.setdefault(i, set()).add(name)
+    expected = {i: f"b{i}" for i in base_ids}
+    for i, values in names.items():
+        if len(values) == 1:
+            expected[i] = next(iter(values))
+    assert got == sorted(expected.items(), key=lambda x: x[0])
+    conflicted = sorted(i for i, values in names.items() if len(values) > 1)
+    assert sorted({r["id"] for r in merged.rejected.collect()}) == conflicted
