@@ -218,7 +218,16 @@ class UserStore:
         current = self.current_version()
         version = 1 if current is None else current + 1
         path = self.version_path(version)
-        rows.select(*USER_COLUMNS, *META).write.mode("errorifexists").partitionBy("country").parquet(path)
+        # Sorting by (country, id) inside each task replaces the sort by country a
+        # partitioned write needs anyway, and gives every Parquet row group a
+        # narrow id range, so keyed reads skip row groups by their statistics.
+        (
+            rows.select(*USER_COLUMNS, *META)
+            .sortWithinPartitions("country", "id")
+            .write.mode("errorifexists")
+            .partitionBy("country")
+            .parquet(path)
+        )
         self._log_entry(
             version=version, path=path, note=note, batches=list(batches or []), epoch=epoch,
             kind="version", through_seq=self._last_seq,

@@ -65,3 +65,16 @@ def test_no_job_plans_a_cross_join_or_python_evaluation(spark, tables):
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, job.__name__
         if job.__name__ not in round_trips:
             assert "EvalPython" not in p and "ExistingRDD" not in p, job.__name__
+
+
+def test_keyed_store_reads_push_the_id_filter(spark, tables, scratch):
+    from pyspark.sql import functions as F
+
+    from basketry.plans.sampling import load_store
+    from basketry.sources.store import UserStore
+    from basketry.sources.tables import read_table
+
+    store = UserStore(spark, f"{scratch}/store")
+    load_store(store, read_table(spark, tables["sf0.001"], "purchaselog"))
+    p = plan(store.read().where((F.col("country") == "France") & (F.col("id") == 7)))
+    assert "PushedFilters: [IsNotNull(id), EqualTo(id,7)]" in p
