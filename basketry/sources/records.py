@@ -28,7 +28,31 @@ def from_records(spark: SparkSession, records: RDD, schema: T.StructType) -> Dat
     return spark.createDataFrame(records, schema, verifySchema=False)
 
 
-def roundtrip(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    """Convert to records and back, keeping every value and type."""
+def _same_batches(batches):
+    """Arrow record batches handed back unchanged."""
+    yield from batches
+
+
+def to_record_batches(df: DataFrame, handle=_same_batches, schema: T.StructType | None = None) -> DataFrame:
+    """Hand the table to Python workers as Arrow record batches and take back what ``handle`` yields.
+
+    Batches travel in Arrow's columnar format (no per-row pickling), nested
+    lists included; ``schema`` describes the batches ``handle`` yields
+    (default: the input schema).
+    """
+    return df.mapInArrow(handle, schema or df.schema)
+
+
+def roundtrip(df: DataFrame, schema: T.StructType | None = None, via: str = "batches") -> DataFrame:
+    """Convert to distributed records and back, keeping every value and type.
+
+    ``via="batches"`` (the default) moves the records as Arrow record batches;
+    ``via="rows"`` goes through an RDD of Row objects, the form for code that
+    works on one record at a time (every row is pickled, so it is much slower).
+    """
     schema = schema or df.schema
-    return from_records(df.sparkSession, to_records(df), schema)
+    if via == "batches":
+        return to_record_batches(df.to(schema) if df.schema != schema else df, schema=schema)
+    if via == "rows":
+        return from_records(df.sparkSession, to_records(df), schema)
+    raise ValueError("via must be 'batches' or 'rows'")

@@ -288,3 +288,19 @@ def test_mobility_job_fails_on_unknown_types_for_any_action(spark, tables):
     with pytest.raises(Exception, match="unknown robot type"):
         classify_mobility(spark, tables["sf0.001"]).count()
     assert classify_mobility(spark, tables["sf0.001"], on_unknown="null").where("mobility IS NULL").count() > 0
+
+
+@pytest.mark.parametrize("via", ["batches", "rows"])
+def test_record_round_trip_keeps_values_and_types(spark, via):
+    from basketry.sources.records import roundtrip
+
+    rows = [
+        ("France", 1, "A", 30, "1", [(1, "X", 10), None, (3, None, None)]),
+        ("France", 1, "A", 30, "1", [(1, "X", 10), None, (3, None, None)]),  # an exact repeated row
+        (" france", 2, None, None, None, []),
+        ("Italy", 3, "", 0, "", None),
+    ]
+    df = spark.createDataFrame(rows, USER_RECORD)
+    back = roundtrip(df, USER_RECORD, via=via)
+    assert back.schema == USER_RECORD
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
