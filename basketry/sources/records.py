@@ -28,18 +28,20 @@ def from_records(spark: SparkSession, records: RDD, schema: T.StructType) -> Dat
     return spark.createDataFrame(records, schema, verifySchema=False)
 
 
-def _same_batches(batches):
-    """Arrow record batches handed back unchanged."""
-    yield from batches
-
-
-def to_record_batches(df: DataFrame, handle=_same_batches, schema: T.StructType | None = None) -> DataFrame:
+def to_record_batches(df: DataFrame, handle=None, schema: T.StructType | None = None) -> DataFrame:
     """Hand the table to Python workers as Arrow record batches and take back what ``handle`` yields.
 
     Batches travel in Arrow's columnar format (no per-row pickling), nested
     lists included; ``schema`` describes the batches ``handle`` yields
-    (default: the input schema).
+    (default: the input schema).  Without ``handle`` the batches come back
+    unchanged.  The handler is shipped to the workers by value, so they do not
+    need this package installed.
     """
+    if handle is None:
+
+        def handle(batches):
+            yield from batches
+
     return df.mapInArrow(handle, schema or df.schema)
 
 
