@@ -86,21 +86,33 @@ UNION ALL SELECT * FROM good
 """
 
 
-def apply_updates(store: UserStore, updates: DataFrame) -> DataFrame:
-    """Merge every not-yet-applied batch of ``updates`` into ``store`` as one new version.
-
-    Batches recorded in the store's commit log are skipped, so a restart after a
-    stop applies each batch exactly once; the merge itself is idempotent as
-    well.  Change rows with a NULL key are returned as rejected.
+def apply_updates(store: UserStore, updates: DataFrame, into: str = "version") -> DataFrame:
+    """Merge every not-yet-applied batch of ``updates`` into ``store``.
+
+    ``into="version"`` writes the merged table as one new version (the previous
+    version stays readable until the write succeeds).  ``into="log"`` appends
+    the pending batches to the store's change log instead, a write of the
+    batches' own size that readers merge last-writer-wins and
+    ``UserStore.compact`` folds in later.  Either way the applied batch ids are
+    recorded in the commit log, so a restart after a stop applies each batch
+    exactly once, and the merge itself is idempotent as well.  Change rows with
+    a NULL key are returned as rejected (and quarantined).
     """
+    if into not in ("version", "log"):
+        raise ValueError("into must be 'version' or 'log'")
     applied = store.applied_batches()
     pending = updates.join(applied, "batch_id", "left_anti")
     batches = sorted(r["batch_id"] for r in pending.select("batch_id").distinct().collect())
-    merged = merge_changes(store.read(with_meta=True), pending)
-    if batches:
+    if not batches:
+        return pending.limit(0)
+    if into == "log":
+        rejected = store.append_changes(pending, note="apply updates", batches=batches)
+    else:
+        merged = merge_changes(store.read(with_meta=True), pending)
         store.commit(merged.table, "apply updates", batches=batches)
-        store.quarantine(merged.rejected, "apply-updates")
-    return merged.rejected
+        rejected = merged.rejected
+    store.quarantine(rejected, "apply-updates")
+    return rejected
 
 
 def apply_purchase_updates(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -235,11 +235,18 @@ class UserStore:
         self._version, self._through = version, self._last_seq
         return version
 
-    def append_changes(self, changes: DataFrame, epoch: int | None = None, note: str | None = None) -> DataFrame:
+    def append_changes(
+        self,
+        changes: DataFrame,
+        epoch: int | None = None,
+        note: str | None = None,
+        batches: list[int] | None = None,
+    ) -> DataFrame:
         """Log whole-row changes as the next change-log entry; returns rows set aside for a NULL key.
 
         ``epoch`` is the streaming epoch that produced the changes (recorded so a
-        replayed epoch can be skipped).  Copies of a change collapse; an entry
+        replayed epoch can be skipped); ``batches`` are the delivery batches they
+        came from (recorded so a restarted batch job skips them).  Copies of a change collapse; an entry
         whose write was interrupted before it was logged is overwritten by the
         retry, so it is stored once.
         """
@@ -251,7 +258,7 @@ class UserStore:
         rows.write.mode("overwrite").parquet(path)
         self._log_entry(
             version=self._version, path=path, note=note or f"changes epoch {epoch}", epoch=epoch,
-            kind="changes", seq=seq,
+            kind="changes", seq=seq, batches=list(batches or []),
         )
         self._last_seq = seq
         return rejected

@@ -221,3 +221,23 @@ def test_sizing_scales_partitions_with_input(spark):
     assert session.conf.get("spark.sql.shuffle.partitions") == "8"
     apply_sizing(session, 10 * 1024**3, override=True)
     assert session.conf.get("spark.sql.shuffle.partitions") == "40"
+
+
+def test_applying_updates_through_the_change_log_equals_a_new_version(spark, tables, scratch):
+    from basketry.plans.changes import apply_updates
+    from basketry.plans.sampling import load_store
+
+    path = tables["sf0.001"]
+    users, updates = read_table(spark, path, "purchaselog"), read_table(spark, path, "purchase_updates")
+    by_version, by_log = UserStore(spark, f"{scratch}/a"), UserStore(spark, f"{scratch}/b")
+    load_store(by_version, users)
+    load_store(by_log, users)
+    apply_updates(by_version, updates.where("batch_id <= 6"), into="version")
+    apply_updates(by_log, updates.where("batch_id <= 6"), into="log")
+    apply_updates(by_log, updates, into="log")  # only batches 7-12 are still pending
+    apply_updates(by_version, updates, into="version")
+    assert by_log.pending_entries() == 2
+    assert rows(by_log.read()) == rows(by_version.read())
+    again = UserStore(spark, by_log.root)
+    apply_updates(again, updates, into="log")  # nothing left to apply
+    assert again.pending_entries() == 2 and rows(again.read()) == rows(by_version.read())
