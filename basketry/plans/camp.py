@@ -189,3 +189,16 @@ SELECT camp_id, CAST(individual_id AS BIGINT) AS individual_id, pass_code, date_
        CASE WHEN date_of_birth IS NULL THEN NULL WHEN {_YEARS_SQL} >= 18 THEN 'Major' ELSE 'Minor' END AS major
 FROM camp_log WHERE regexp_full_match(individual_id, '[0-9]{{1,18}}')
 """
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "agg_count",
+    "agg_count_if",
+    "agg_max_per_camp",
+    "filter_compare",
+    "project_scale",
+    "project_cast",
+    "classify_age",
+    "camp_age_profile",
+    "camp_log_job",
+]

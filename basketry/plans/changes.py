@@ -188,3 +188,13 @@ SELECT w.country, w.id, o.t AS old_total,
          - COALESCE(o.t, 0) AS delta
 FROM win w LEFT JOIN tot o ON w.country = o.country AND w.id = o.id
 """
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "latest_user_changes",
+    "sink_bulk_write",
+    "sink_upsert",
+    "apply_purchase_updates",
+    "user_change_history",
+    "user_spend_changes",
+]

@@ -53,3 +53,11 @@ def generate_user_histories(
     store = open_store(spark, store_root, "generated-store")
     load_store(store, users, note=f"generated n={n} seed={seed}")
     return store.read()
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "gen_purchase_log",
+    "gen_camp_log",
+    "gen_robots",
+    "generate_user_histories",
+]

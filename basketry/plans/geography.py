@@ -194,3 +194,16 @@ JOIN customerlog c ON u.country = c.country AND u.id = c.id
 LEFT JOIN continents k ON u.country = k.country
 GROUP BY 1, 2
 """
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "join_inner_pairs",
+    "join_left_pairs",
+    "join_inner_flat",
+    "join_right_defaults",
+    "join_inner_project",
+    "city_continent_report",
+    "continent_city_counts",
+    "continent_spend",
+    "segment_continent_spend",
+]

@@ -163,3 +163,14 @@ SINK_TEXT_LINES_SQL = """
 SELECT concat_ws(' , ', coalesce(robot_id, 'null'), coalesce(robot_type, 'null'), coalesce(universal_id, 'null'))
   AS value FROM robots
 """
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "project_rename",
+    "classify_mobility",
+    "format_records",
+    "robot_mobility_report",
+    "robot_record_conversions",
+    "robot_fleet_summary",
+    "sink_text_lines",
+]

@@ -144,3 +144,14 @@ def _inject_sql() -> str:
 
 
 INJECT_MISSING_VALUES_SQL = _inject_sql()
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "sample_exact",
+    "nullify_phone",
+    "nullify_age",
+    "nullify_username",
+    "empty_purchases",
+    "sample_per_country",
+    "inject_missing_values",
+]

@@ -256,3 +256,20 @@ SELECT e.kind, e.country, t.id, t.country AS user_country, t.total_amount
 FROM ({REPORT_TOTALS_SQL}) t JOIN ({REPORT_EXTREMES_SQL}) e
   ON t.total_amount = e.amount AND t.country <> e.country
 """
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "purchase_totals",
+    "agg_max_spend",
+    "agg_min_positive_spend",
+    "top_purchasers",
+    "bottom_purchasers",
+    "top_k_spenders",
+    "country_spend_summary",
+    "approx_spend_quantiles",
+    "join_back_composite",
+    "join_back_amount",
+    "spender_report",
+    "spender_report_by_amount",
+    "spender_report_discrepancy",
+]

@@ -244,3 +244,22 @@ SELECT u.country, u.id, CAST(i.pos AS INTEGER) AS item_pos, i.item.item_id AS it
 FROM u LEFT JOIN LATERAL (
   SELECT unnest(generate_series(1, len(u.purchases))) AS pos, unnest(u.purchases) AS item) i ON true
 """
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "scan_table",
+    "scan_typed",
+    "scan_narrow",
+    "convert_roundtrip",
+    "filter_eq_select",
+    "filter_in",
+    "join_lookup",
+    "lookup_misses",
+    "segment_spend_summary",
+    "purchase_log_profile",
+    "item_name_counts",
+    "approx_distinct_item_names",
+    "approx_top_item_names",
+    "validate_user_store",
+    "purchase_items",
+]

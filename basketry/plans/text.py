@@ -96,3 +96,12 @@ FROM (SELECT input_id, k,
 DIGIT_ROOT_CHECKSUM_SQL = f"SELECT input_id, CAST(checksum AS INTEGER) AS checksum, status FROM ({_CHECKSUM_SQL})"
 
 CHECKSUM_DISTRIBUTION_SQL = f"SELECT status, checksum, count(*) AS rows FROM ({_CHECKSUM_SQL}) GROUP BY ALL"
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "text_search",
+    "text_search_validated",
+    "search_hits_per_pattern",
+    "digit_root_checksum_job",
+    "checksum_distribution",
+]

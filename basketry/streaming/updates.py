@@ -351,3 +351,11 @@ STREAM_SPENDER_REPORT_SQL = f"""
 SELECT * FROM ({_MERGED_TOTALS_SQL})
 QUALIFY total_amount = max(total_amount) OVER (PARTITION BY country)
 """
+
+# Jobs of this module that run from a tables folder alone.
+JOBS = [
+    "stream_purchase_updates",
+    "stream_changes_per_window",
+    "stream_country_spend",
+    "stream_spender_report",
+]

@@ -241,3 +241,16 @@ def test_applying_updates_through_the_change_log_equals_a_new_version(spark, tab
     again = UserStore(spark, by_log.root)
     apply_updates(again, updates, into="log")  # nothing left to apply
     assert again.pending_entries() == 2 and rows(again.read()) == rows(by_version.read())
+
+
+def test_command_line_runs_a_job_into_a_new_folder(spark, tables, scratch, capsys):
+    from basketry.cli import jobs, main
+
+    assert len(jobs()) == 79
+    assert main(["--list"]) == 0
+    assert "top_purchasers:" in capsys.readouterr().out
+    out = f"{scratch}/top"
+    assert main(["top_purchasers", tables["sf0.001"], out]) == 0
+    from basketry.plans.spending import top_purchasers
+
+    assert rows(spark.read.parquet(out)) == rows(top_purchasers(spark, tables["sf0.001"]))
