@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.checksums import checksum_status, digit_root_checksum
+from basketry.functions import checksums
 from basketry.functions.text import found, search_status
 from basketry.sources.tables import read_table
 
@@ -51,10 +51,14 @@ def search_hits_per_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
 def digit_root_checksums(df: DataFrame) -> DataFrame:
     """input_id, checksum and status for each (n, k) row."""
     n, k = F.col("n"), F.col("k")
-    return df.select("input_id", digit_root_checksum(n, k).alias("checksum"), checksum_status(n, k).alias("status"))
+    return df.select(
+        "input_id",
+        checksums.digit_root_checksum(n, k).alias("checksum"),
+        checksums.checksum_status(n, k).alias("status"),
+    )
 
 
-def digit_root_checksum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def digit_root_checksum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The digital root of n written k times, per row, with a status for bad input."""
     return digit_root_checksums(read_table(spark, tables_dir, "digit_inputs"))
 
@@ -102,6 +106,6 @@ JOBS = [
     "text_search",
     "text_search_validated",
     "search_hits_per_pattern",
-    "digit_root_checksum_job",
+    "digit_root_checksum",
     "checksum_distribution",
 ]

@@ -62,7 +62,7 @@ CASES = [
     (text.text_search, text.TEXT_SEARCH_SQL),
     (text.text_search_validated, text.TEXT_SEARCH_VALIDATED_SQL),
     (text.search_hits_per_pattern, text.SEARCH_HITS_PER_PATTERN_SQL),
-    (text.digit_root_checksum_job, text.DIGIT_ROOT_CHECKSUM_SQL),
+    (text.digit_root_checksum, text.DIGIT_ROOT_CHECKSUM_SQL),
     (text.checksum_distribution, text.CHECKSUM_DISTRIBUTION_SQL),
     (sampling.sample_exact, sampling.SAMPLE_EXACT_SQL),
     (sampling.nullify_phone, sampling.NULLIFY_PHONE_SQL),

@@ -30,7 +30,7 @@ def test_top_purchasers_broadcast_the_country_maxima(spark, tables):
 
 
 def test_no_python_evaluation_in_batch_queries(spark, tables):
-    for job in [spending.top_purchasers, store.validate_user_store, text.digit_root_checksum_job, camp.camp_log_job]:
+    for job in [spending.top_purchasers, store.validate_user_store, text.digit_root_checksum, camp.camp_log_job]:
         p = plan(job(spark, tables["sf0.01"]))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
 
