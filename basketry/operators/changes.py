@@ -180,19 +180,9 @@ def change_history(store: DataFrame, changes: DataFrame) -> DataFrame:
         F.row_number().over(in_bucket).alias("_lrn"),
         F.lead("valid_from").over(in_bucket).alias("_lnext"),
     )
-    # The summary needs only keys and times: deduplicate those narrow columns
-    # instead of reading the whole rows a second time.
-    narrow = (
-        store.select(
-            *USER_KEY,
-            F.lit(None).cast("long").alias("change_id"),
-            F.lit(None).cast("timestamp").alias("valid_from"),
-        )
-        .unionByName(changes.select(*USER_KEY, "change_id", F.col("changed_at").alias("valid_from")))
-        .distinct()
-        .withColumn("_b", bucket)
-    )
-    per_bucket = narrow.groupBy(*USER_KEY, "_b").agg(
+    # The summary groups the same deduplicated rows by the window's own
+    # partitioning, so it reuses the window's shuffle instead of adding one.
+    per_bucket = versions.groupBy(*USER_KEY, "_b").agg(
         F.count(F.lit(1)).alias("_n"), F.min("valid_from").alias("_first")
     )
     by_bucket = Window.partitionBy(*USER_KEY).orderBy("_b")
