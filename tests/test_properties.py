@@ -104,8 +104,9 @@ def test_store_keeps_odd_country_text(spark, scratch):
     assert sorted(r["country"] for r in store.read().collect()) == sorted(["Macao ", " France", "Thailand\t", "ITALY"])
 
 
-def test_approximate_results_stay_within_their_bounds(spark, tables):
-    users = read_table(spark, tables["sf0.01"], "purchaselog")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_results_stay_within_their_bounds(spark, tables, scale):
+    users = read_table(spark, tables[scale], "purchaselog")
     approx = {r["country"]: r["approx_names"] for r in aggregates.approx_distinct_item_names(users).collect()}
     exact = {
         r["country"]: r["n"]
