@@ -35,6 +35,7 @@ SHARE = 1e-5
 FOLDS, HELD_OUT = 5, 1
 END = 0xFF  # never part of UTF-8; closes a text and is the context its first byte sees
 LANE_BYTES = 4096
+COUNTED_BYTES = 3 << 20  # text whose contexts are counted at once, at some 40 bytes of memory each
 # Distinct words whose frequencies one task adds up.
 BUCKET_WORDS = 1 << 21
 _END_WORD = b" "  # no word holds a space
@@ -74,7 +75,7 @@ def context_counts(rows: DataFrame, order: int = ORDER) -> DataFrame:
         def batch_of(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
 
-        for batch in slices(batches):
+        for batch in slices(batches, size=COUNTED_BYTES):
             held.append(grams(joined(utf8_texts(batch)), order))
             if len(held) == 8:
                 held = [merged()]
@@ -158,7 +159,7 @@ def score(model: Model, texts: list[bytes], order: int = ORDER) -> np.ndarray:
     stream = joined(texts)
     lanes = -(-len(stream) // LANE_BYTES)
     # Lanes run side by side.  Each first reads the bytes before it, which is all its state depends on.
-    columns = np.full(lanes * LANE_BYTES + order, model.classes[END])
+    columns = np.full(lanes * LANE_BYTES + order, model.classes[END], np.int16)
     columns[order : order + len(stream)] = model.classes[stream]
     reads = np.lib.stride_tricks.as_strided(
         columns, (lanes, LANE_BYTES + order), (columns.strides[0] * LANE_BYTES, columns.strides[0])
