@@ -28,9 +28,10 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Token ids a task holds before it packs them, and words it remembers the ids of.
 POOL_TOKENS = 1 << 23
-CACHED_WORDS = 600_000
+CACHED_WORDS, CACHED_LENGTH = 200_000, 8
 
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+# Latin letters, then ASCII marks other than the apostrophe: at most two units of the vocabulary.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _byte_symbols() -> dict[int, str]:
@@ -41,7 +42,7 @@ def _byte_symbols() -> dict[int, str]:
 
 
 class WordIds(dict):
-    """Token ids (little-endian 32-bit) of white-space separated words, computed once per word.
+    """Token ids (little-endian 32-bit) of white-space separated words, remembered for short words.
 
     For tokenizers that lower-case, drop white space and never join across it.  Plain Latin words
     go straight to the vocabulary model; everything else takes the tokenizer's full path.
@@ -53,27 +54,26 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.symbols = _byte_symbols()
-        self.pieces: dict[str, bytes] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
-    def piece(self, text: str) -> bytes:
-        ids = self.pieces.get(text)
-        if ids is None:
-            symbols = text.encode().decode("latin-1").translate(self.symbols)
-            ids = self.pieces[text] = np.array([t.id for t in self.model.tokenize(symbols)], "<u4").tobytes()
-        return ids
+    def unit(self, text: str) -> bytes:
+        if not text.isascii():
+            text = text.encode().decode("latin-1").translate(self.symbols)
+        return b"".join([self.packed[token.id] for token in self.model.tokenize(text)])
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-            self.pieces.clear()
         text = word.decode()
         if plain := _PLAIN.fullmatch(text):
-            ids = self.piece(plain[1].lower())
-            if plain[2]:
-                ids += self.piece(plain[2])
+            letters, marks = plain.groups()
+            ids = self.unit(letters.lower()) if letters else b""
+            if marks:
+                ids += self[marks.encode()] if letters else self.unit(marks)
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+            ids = b"".join([self.packed[i] for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+        if len(word) <= CACHED_LENGTH:  # longer words rarely come back
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
     def encode(self, text: bytes) -> np.ndarray:
