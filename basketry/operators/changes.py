@@ -4,13 +4,12 @@ A change replaces a user's whole row.  Copies of a change (same ``change_id``)
 count once.  For each key the change with the latest ``changed_at`` wins, ties
 broken by the larger ``change_id``, whatever batch it arrived in.
 
-Merges are a single aggregation: base rows and change rows are unioned and
-grouped by the key, and ``max(struct(order..., values...))`` picks the winning
-row.  Spark computes the maximum in two phases, so a key with a huge number of
-changes is reduced inside each map task before the shuffle.  The stored table
-keeps the order fields of the change that produced each row (``_changed_at``,
-``_change_id``), so applying a change again, or an older change later, never
-replaces a newer row: merges are idempotent and order-independent.
+A merge finds the winners among the changes alone and joins them to the stored
+rows, so a small change set is broadcast and the store is neither shuffled nor
+sorted.  Stored rows keep the order fields of what produced them
+(``_changed_at``, ``_change_id``, and ``_edit`` for edits made to the row since), so
+applying a change again, or an older change later, never replaces a newer row:
+merges are idempotent and order-independent.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basketry.schemas import USER_COLUMNS, USER_KEY, USER_VALUES
 
-META = ["_changed_at", "_change_id"]
+META = ["_changed_at", "_change_id", "_edit"]
 
 
 class Merge(NamedTuple):
@@ -32,13 +31,6 @@ class Merge(NamedTuple):
     rejected: DataFrame
 
 
-def distinct_changes(changes: DataFrame) -> DataFrame:
-    """Each change once (redelivered copies collapse)."""
-    return changes.select(
-        "change_id", "batch_id", "changed_at", *USER_COLUMNS
-    ).distinct()
-
-
 def split_null_keys(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows with a complete key, and rows whose country or id is NULL."""
     ok = F.col("country").isNotNull() & F.col("id").isNotNull()
@@ -75,65 +67,73 @@ def as_store_rows(users: DataFrame) -> DataFrame:
         *USER_COLUMNS,
         F.lit(None).cast("timestamp").alias("_changed_at"),
         F.lit(None).cast("long").alias("_change_id"),
+        F.lit(None).cast("int").alias("_edit"),
     )
 
 
-def merge_changes(store: DataFrame, changes: DataFrame) -> Merge:
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    """The last row of each key by its order fields."""
+    last = rows.groupBy(*USER_KEY).agg(F.max(F.struct(*META, *USER_VALUES)).alias("w"))
+    return last.select(*USER_KEY, *[F.col(f"w.{c}").alias(c) for c in USER_VALUES + META])
+
+
+def _replace(store: DataFrame, fresh: DataFrame, pick) -> DataFrame:
+    """``store`` with ``pick(stored, fresh)`` for keys in both, and the keys only in ``fresh``; one row per key on either side."""
+    whole = F.struct(*META, *USER_VALUES)
+    new = fresh.select(*USER_KEY, whole.alias("_new"))
+    joined = store.select(*USER_KEY, whole.alias("_old")).join(new, USER_KEY, "left")
+    kept = joined.select(*USER_KEY, pick(F.col("_old"), F.col("_new")).alias("w"))
+    known = store.select(*USER_KEY).join(fresh.select(*USER_KEY), USER_KEY, "left_semi")
+    added = new.join(known, USER_KEY, "left_anti").toDF(*USER_KEY, "w")
+    return kept.unionByName(added).select(*USER_KEY, *[F.col(f"w.{c}").alias(c) for c in USER_VALUES + META])
+
+
+def merge_changes(store: DataFrame, changes: DataFrame, keyed: bool = False) -> Merge:
     """Last-writer-wins merge of whole-row ``changes`` into ``store``.
 
-    ``store`` holds user rows, optionally with ``_changed_at``/``_change_id``
-    from earlier merges (missing means an original row, which every change
-    beats).  Keys only in ``changes`` are inserted; NULL values overwrite.
-    Change rows with a NULL key are returned as rejected.
+    ``store`` holds user rows, optionally with the order fields of earlier
+    merges (missing means an original row, which every change beats).
+    ``keyed`` says that it has one row per key; otherwise repeated keys are
+    reduced first.  Keys only in ``changes`` are inserted; NULL values
+    overwrite.  Change rows with a NULL key are returned as rejected.
     """
     if "_changed_at" not in store.columns:
         store = as_store_rows(store)
+    if not keyed:
+        store = _one_per_key(store)
     good, rejected = split_null_keys(changes)
+    edit = F.col("edit") if "edit" in changes.columns else F.lit(None).cast("int")
     incoming = good.select(
-        *USER_COLUMNS,
-        F.col("changed_at").alias("_changed_at"),
-        F.col("change_id").alias("_change_id"),
+        *USER_COLUMNS, F.col("changed_at").alias("_changed_at"), F.col("change_id").alias("_change_id"), edit.alias("_edit")
     )
-    rows = store.select(*USER_COLUMNS, *META).unionByName(incoming)
-    order_and_values = F.struct(*META, *USER_VALUES)
-    merged = rows.groupBy(*USER_KEY).agg(F.max(order_and_values).alias("w"))
-    table = merged.select(
-        *USER_KEY, *[F.col(f"w.{c}").alias(c) for c in USER_VALUES + META]
-    )
-    return Merge(table, rejected)
-
-
-def conflicting_keys(rows: DataFrame) -> DataFrame:
-    """Keys that occur with differing values (identical copies are no conflict)."""
-    values = F.struct(*USER_VALUES)
-    per_key = rows.groupBy(*USER_KEY).agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"))
-    return per_key.where(~(F.col("_lo") == F.col("_hi"))).select(*USER_KEY)
+    return Merge(_replace(store, _one_per_key(incoming), F.greatest), rejected)
 
 
-def upsert_batch(store: DataFrame, delta: DataFrame) -> Merge:
+def upsert_batch(store: DataFrame, delta: DataFrame, keyed: bool = False) -> Merge:
     """Replace or insert whole rows from one batch; keys the batch gives conflicting rows are rejected.
 
     Identical delta rows count once.  A rejected key leaves the stored row as it
-    was.  Conflicts are found on the delta alone (a delta-sized aggregation);
-    the merge is then one aggregation by key over the store and the accepted
-    delta, where a delta row outranks the stored row.
+    was.  An accepted row replaces the stored one whatever its time, and keeps
+    its own change's time and id where ``delta`` has them, so later merges
+    order it rightly.  ``keyed`` says that ``store`` has one row per key.
     """
     if "_changed_at" not in store.columns:
         store = as_store_rows(store)
-    good, null_keys = split_null_keys(delta.select(*USER_COLUMNS))
-    conflicts = conflicting_keys(good)
-    accepted = good.join(conflicts, USER_KEY, "left_anti")
-    rows = store.select(*USER_COLUMNS, *META, F.lit(0).alias("_prio")).unionByName(
-        accepted.select(
-            *USER_COLUMNS,
-            F.lit(None).cast("timestamp").alias("_changed_at"),
-            F.lit(None).cast("long").alias("_change_id"),
-            F.lit(1).alias("_prio"),
-        )
+    if not keyed:
+        store = _one_per_key(store)
+    good, null_keys = split_null_keys(delta)
+    if "changed_at" in delta.columns:
+        order = F.struct(F.col("changed_at").alias("_changed_at"), F.col("change_id").alias("_change_id"))
+    else:
+        order = F.struct(F.lit(None).cast("timestamp").alias("_changed_at"), F.lit(None).cast("long").alias("_change_id"))
+    values = F.struct(*USER_VALUES)
+    per_key = good.groupBy(*USER_KEY).agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"), F.max(order).alias("_at"))
+    accepted = per_key.where(F.col("_lo") == F.col("_hi")).select(
+        *USER_KEY, *[F.col(f"_lo.{c}").alias(c) for c in USER_VALUES], "_at.*", F.lit(None).cast("int").alias("_edit")
     )
-    merged = rows.groupBy(*USER_KEY).agg(F.max(F.struct("_prio", *USER_VALUES, *META)).alias("w"))
-    table = merged.select(*USER_KEY, *[F.col(f"w.{c}").alias(c) for c in USER_VALUES + META])
-    rejected = good.join(conflicts, USER_KEY, "left_semi").unionByName(null_keys)
+    table = _replace(store, accepted, lambda old, new: F.coalesce(new, old))
+    conflicts = per_key.where(F.col("_lo") != F.col("_hi")).select(*USER_KEY)
+    rejected = good.join(conflicts, USER_KEY, "left_semi").unionByName(null_keys).select(*USER_COLUMNS)
     return Merge(table, rejected)
 
 

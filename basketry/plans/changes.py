@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.spend import purchase_total
-from basketry.operators.changes import change_history, latest_changes, merge_changes, upsert_batch
+from basketry.operators.changes import change_history, latest_changes, merge_changes, split_null_keys, upsert_batch
 from basketry.operators.users import user_amounts
 from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import USER_RECORD
@@ -70,9 +70,9 @@ def sink_upsert(
     if store.current_version() is None:
         load_store(store, _users(spark, tables_dir))
     delta = _updates(spark, tables_dir).where(F.col("batch_id") == batch)
-    merged = upsert_batch(store.read(with_meta=True), delta)
-    store.commit(merged.table, f"upsert batch {batch}", batches=[batch])
+    merged = upsert_batch(store.read(with_meta=True), delta, keyed=True)
     store.quarantine(merged.rejected, f"upsert-batch-{batch}")
+    store.commit(merged.table, f"upsert batch {batch}")
     return store.read()
 
 
@@ -87,31 +87,34 @@ UNION ALL SELECT * FROM good
 
 
 def apply_updates(store: UserStore, updates: DataFrame, into: str = "version") -> DataFrame:
-    """Merge every not-yet-applied batch of ``updates`` into ``store``.
+    """Merge every batch of ``updates`` that is new or has changed since it was merged into ``store``.
 
     ``into="version"`` writes the merged table as one new version (the previous
     version stays readable until the write succeeds).  ``into="log"`` appends
     the pending batches to the store's change log instead, a write of the
     batches' own size that readers merge last-writer-wins and
-    ``UserStore.compact`` folds in later.  Either way the applied batch ids are
-    recorded in the commit log, so a restart after a stop applies each batch
-    exactly once, and the merge itself is idempotent as well.  Change rows with
-    a NULL key are returned as rejected (and quarantined).
+    ``UserStore.compact`` folds in later.  A batch is skipped only if exactly its
+    changes were merged before; rows that arrive later under a known batch id
+    are merged, together with the batch's other rows, which changes nothing for
+    those.  Change rows with a NULL key are quarantined and returned.
     """
     if into not in ("version", "log"):
         raise ValueError("into must be 'version' or 'log'")
+    batches = updates.select("batch_id", "change_id").distinct().groupBy("batch_id").agg(
+        F.count("*").alias("changes"), F.bit_xor(F.xxhash64("change_id")).alias("mark")
+    )
     applied = store.applied_batches()
-    pending = updates.join(applied, "batch_id", "left_anti")
-    batches = sorted(r["batch_id"] for r in pending.select("batch_id").distinct().collect())
-    if not batches:
-        return pending.limit(0)
+    done = batches.join(applied, ["batch_id", "changes", "mark"], "left_semi")
+    pending = updates.join(done, "batch_id", "left_anti")
+    if not pending.take(1):
+        return pending
+    rejected = split_null_keys(pending)[1]
+    store.quarantine(rejected, "apply-updates")
     if into == "log":
-        rejected = store.append_changes(pending, note="apply updates", batches=batches)
+        store.append_changes(pending, note="apply updates")
     else:
-        merged = merge_changes(store.read(with_meta=True), pending)
-        store.commit(merged.table, "apply updates", batches=batches)
-        rejected = merged.rejected
-    store.quarantine(rejected, "apply-updates")
+        store.commit(merge_changes(store.read(with_meta=True), pending, keyed=True).table, "apply updates")
+    store.record_batches(batches.join(applied, ["batch_id", "changes", "mark"], "left_anti"))
     return rejected
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import sampling
 from basketry.operators.changes import check_bulk_keys, rows_not_stored
+from basketry.schemas import USER_COLUMNS
 from basketry.session import fresh_dir
 from basketry.sources.store import UserStore
 from basketry.sources.tables import read_table
@@ -97,10 +98,11 @@ def load_store(store: UserStore, users_df: DataFrame, note: str = "bulk load") -
     Rows whose key is NULL or appears with differing rows are not stored; they
     are written to the store's quarantine folder and returned.
     """
-    version = store.commit(check_bulk_keys(users_df).table, note)
-    rejected = rows_not_stored(users_df, store.read(version))
-    store.quarantine(rejected, "bulk-load")
-    return rejected
+    store.commit(
+        check_bulk_keys(users_df).table, note,
+        set_aside=lambda stored: store.quarantine(rows_not_stored(users_df, stored), "bulk-load"),
+    )
+    return store.spark.read.schema(users_df.select(*USER_COLUMNS).schema).parquet(f"{store.root}/_quarantine/bulk-load")
 
 
 def open_store(spark: SparkSession, store_root: str | None, label: str = "user-store") -> UserStore:

@@ -12,43 +12,51 @@ being read destroys it.  The store therefore keeps
 * **a commit log** (``_log/``): one row per committed version or change-log
   entry (with the streaming epoch that produced it, if any).  Data is written
   first and logged after, so an interrupted write is never seen and is simply
-  retried; a retried entry overwrites only its own folder.
+  retried; a retried entry overwrites only its own unlogged folder.  Rows set
+  aside are written before the log entry, so a stop in between loses none.
 
 Reading the store returns the newest version merged, last writer wins, with
 the change-log entries logged after it (merge on read).  ``compact`` folds
-those entries into a new version.  Stored rows carry ``_changed_at``/``_change_id``
-from the change that produced them, so merges are idempotent and
+those entries into a new version.  Stored rows carry the time and id of the
+change that produced them and count later edits, so merges are idempotent and
 order-independent (see ``operators.changes``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators.changes import META, as_store_rows, merge_changes, split_null_keys
-from basketry.operators.joins import small_side
-from basketry.schemas import USER_CHANGE, USER_COLUMNS, USER_RECORD
+from basketry.schemas import USER_CHANGE, USER_COLUMNS, USER_KEY, USER_RECORD
 
 STORED = T.StructType(
     list(USER_RECORD.fields)
     + [
         T.StructField("_changed_at", T.TimestampType()),
         T.StructField("_change_id", T.LongType()),
+        T.StructField("_edit", T.IntegerType()),
     ]
 )
 
-CHANGE_LOG = T.StructType(list(USER_CHANGE.fields) + [T.StructField("seq", T.LongType())])
+CHANGE_LOG = T.StructType(
+    list(USER_CHANGE.fields) + [T.StructField("edit", T.IntegerType()), T.StructField("seq", T.LongType())]
+)
+
+# Delivery batches already merged: their number of distinct changes and a checksum of the change ids.
+BATCHES = T.StructType(
+    [T.StructField("batch_id", T.IntegerType()), T.StructField("changes", T.LongType()), T.StructField("mark", T.LongType())]
+)
 
 LOG = T.StructType(
     [
         T.StructField("version", T.IntegerType()),
         T.StructField("path", T.StringType()),
         T.StructField("note", T.StringType()),
-        T.StructField("batches", T.ArrayType(T.IntegerType())),
         T.StructField("epoch", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("kind", T.StringType()),
@@ -128,8 +136,17 @@ class UserStore:
         return self._version
 
     def applied_batches(self) -> DataFrame:
-        """Batch ids applied by any committed version (one column ``batch_id``)."""
-        return self.log().select(F.explode("batches").alias("batch_id")).distinct()
+        """Batches merged so far, as ``batch_id, changes, mark``; a batch that grew has several rows."""
+        try:
+            return self.spark.read.schema(BATCHES).parquet(f"{self.root}/_batches")
+        except Exception as exc:
+            if _missing(exc):
+                return self.spark.createDataFrame([], BATCHES)
+            raise
+
+    def record_batches(self, batches: DataFrame) -> None:
+        """Remember merged batches; after a stop before this, they are merged again, which changes nothing."""
+        batches.select(*BATCHES.fieldNames()).write.mode("append").parquet(f"{self.root}/_batches")
 
     def committed_epochs(self) -> set[int]:
         """Streaming epochs whose changes are committed (one per micro-batch)."""
@@ -164,7 +181,7 @@ class UserStore:
         Without ``version`` this is the current state: the newest version merged
         with the pending change-log entries.  ``keys`` (any of the key columns, e.g.
         just ``country``) restricts both sides before the merge with a semi
-        join (broadcast when the keys are proven few), so a partial read merges
+        join, so a partial read merges
         only the rows it needs.
         """
         current = version is None
@@ -173,18 +190,23 @@ class UserStore:
         if version is None:
             base = self.spark.createDataFrame([], STORED)
         else:
-            base = self.spark.read.schema(STORED).parquet(self.version_path(version))
+            base = self._stored(self.version_path(version))
         merge = current and self._has_pending()
         pending = self.pending_changes() if merge else None
         if keys is not None:
             on = [c for c in keys.columns if c in ("country", "id")]
-            small = small_side(keys.select(*on).distinct())
+            small = keys.select(*on).distinct()  # Spark broadcasts it where its size allows
             base = base.join(small, on, "left_semi")
             if pending is not None:
                 pending = pending.join(small, on, "left_semi")
-        rows = merge_changes(base, pending).table if merge else base
+        rows = merge_changes(base, pending, keyed=True).table if merge else base
         return rows.select(*(USER_COLUMNS + (META if with_meta else [])))
 
+    def _stored(self, path: str) -> DataFrame:
+        """A version's rows; a folder name cannot hold an empty country, which reads back as NULL."""
+        rows = self.spark.read.schema(STORED).parquet(path)
+        return rows.withColumn("country", F.when(F.col("country").isNull(), F.lit("")).otherwise(F.col("country")))
+
     def quarantine(self, rows: DataFrame, label: str, mode: str = "append") -> str:
         """Write rows a job set aside (NULL or conflicting keys) under ``_quarantine/<label>``."""
         path = f"{self.root}/_quarantine/{label}"
@@ -193,7 +215,7 @@ class UserStore:
 
     def _log_entry(self, **fields) -> None:
         entry = {
-            "version": None, "path": None, "note": None, "batches": [], "epoch": None,
+            "version": None, "path": None, "note": None, "epoch": None,
             "committed_at": dt.datetime.now(dt.timezone.utc), "kind": None, "seq": None, "through_seq": None,
         }
         entry.update(fields)
@@ -204,32 +226,39 @@ class UserStore:
         self,
         rows: DataFrame,
         note: str,
-        batches: list[int] | None = None,
         epoch: int | None = None,
+        set_aside: Callable[[DataFrame], None] | None = None,
     ) -> int:
         """Write ``rows`` as the next version, then record it in the commit log.
 
         ``rows`` is the complete new state (normally derived from :meth:`read`,
         which already includes every logged change), so the new version
         is recorded as containing all change-log entries logged so far.
+        ``set_aside`` gets the written rows before they are recorded, to keep
+        what was not stored.
         """
         if "_changed_at" not in rows.columns:
             rows = as_store_rows(rows)
         current = self.current_version()
         version = 1 if current is None else current + 1
         path = self.version_path(version)
+        # Rebalancing by country keeps the number of files at about one per country
+        # however many tasks there are; Spark splits a large country.
         # Sorting by (country, id) inside each task replaces the sort by country a
         # partitioned write needs anyway, and gives every Parquet row group a
         # narrow id range, so keyed reads skip row groups by their statistics.
         (
             rows.select(*USER_COLUMNS, *META)
+            .hint("rebalance", "country")
             .sortWithinPartitions("country", "id")
             .write.mode("errorifexists")
             .partitionBy("country")
             .parquet(path)
         )
+        if set_aside is not None:
+            set_aside(self._stored(path))
         self._log_entry(
-            version=version, path=path, note=note, batches=list(batches or []), epoch=epoch,
+            version=version, path=path, note=note, epoch=epoch,
             kind="version", through_seq=self._last_seq,
         )
         self._version, self._through = version, self._last_seq
@@ -240,25 +269,27 @@ class UserStore:
         changes: DataFrame,
         epoch: int | None = None,
         note: str | None = None,
-        batches: list[int] | None = None,
     ) -> DataFrame:
         """Log whole-row changes as the next change-log entry; returns rows set aside for a NULL key.
 
         ``epoch`` is the streaming epoch that produced the changes (recorded so a
-        replayed epoch can be skipped); ``batches`` are the delivery batches they
-        came from (recorded so a restarted batch job skips them).  Copies of a change collapse; an entry
+        replayed epoch can be skipped).  Copies of a change collapse; an entry
         whose write was interrupted before it was logged is overwritten by the
-        retry, so it is stored once.
+        retry, so it is stored once.  Fails if another writer has logged the entry
+        meanwhile: reopen the store and append again.
         """
         self._load()
         seq = self._last_seq + 1
+        if self.log().where((F.col("kind") == "changes") & (F.col("seq") >= seq)).take(1):
+            raise RuntimeError(f"another writer has logged change-log entry {seq} of {self.root}; reopen the store")
         path = f"{self.changes_path}/seq={seq}"
         good, rejected = split_null_keys(changes)
-        rows = good.select(*[f.name for f in USER_CHANGE.fields]).distinct()
+        edit = F.col("edit") if "edit" in changes.columns else F.lit(None).cast("int").alias("edit")
+        rows = good.select(*[f.name for f in USER_CHANGE.fields], edit).distinct()
         rows.write.mode("overwrite").parquet(path)
         self._log_entry(
             version=self._version, path=path, note=note or f"changes epoch {epoch}", epoch=epoch,
-            kind="changes", seq=seq, batches=list(batches or []),
+            kind="changes", seq=seq,
         )
         self._last_seq = seq
         return rejected
@@ -266,15 +297,18 @@ class UserStore:
     def upsert_rows(self, rows: DataFrame, note: str) -> DataFrame:
         """Write a few whole user rows back as an upsert: NULLs overwrite, new keys are inserted.
 
-        The rows enter the change log stamped with the current time, so they
-        replace the rows they were derived from; the cost is the size of
-        ``rows``, not of the store.  Returns the rows set aside for a NULL key.
+        Each row enters the change log with the time and change id of the row it
+        edits and the next edit number, so it replaces that row but not a change
+        made since.  The cost is the size of ``rows``, not of the store.  Returns
+        the rows set aside for a NULL key.
         """
-        stamped = rows.select(
-            F.lit(-1).cast("long").alias("change_id"),
+        edited = self.read(with_meta=True, keys=rows.select(*USER_KEY)).select(*USER_KEY, *META)
+        stamped = rows.join(edited, USER_KEY, "left").select(
+            F.col("_change_id").alias("change_id"),
             F.lit(None).cast("int").alias("batch_id"),
-            F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("changed_at"),
+            F.col("_changed_at").alias("changed_at"),
             *USER_COLUMNS,
+            (F.coalesce("_edit", F.lit(0)) + 1).cast("int").alias("edit"),
         )
         return self.append_changes(stamped, note=note)
 

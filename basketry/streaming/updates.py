@@ -33,7 +33,7 @@ from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import USER_CHANGE, USER_COLUMNS
 from basketry.session import fresh_dir
 from basketry.sources.store import UserStore
-from basketry.sources.tables import read_table
+from basketry.sources.tables import read_table, table_path
 
 EpochHook = Callable[[DataFrame, int, UserStore], None]
 
@@ -77,8 +77,11 @@ def change_stream(
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored table of a tables folder (``<name>.parquet``) read as a change stream."""
-    return change_stream(spark, tables_dir, f"{name}.parquet")
+    """A stored table of a tables folder (``<name>.parquet``, one file or a folder of them) read as a change stream.
+
+    The path is written as a pattern: a stream can start from a single file only that way.
+    """
+    return spark.readStream.schema(USER_CHANGE).format("parquet").load(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 def epoch_results(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
