@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.dates import major_minor
 from basketry.operators import aggregates
 from basketry.operators.filters import keep_above, parse_ids, scale_column
-from basketry.session import fresh_dir
+from basketry.session import fresh_dir, write_reports
 from basketry.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2022, 2, 28)
@@ -165,21 +165,19 @@ def camp_log_job(
     tables_dir: str,
     as_of: dt.date = DEFAULT_AS_OF,
     quarantine_dir: str | None = None,
-    show: bool = False,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """The typed, classified camp log with cut_off doubled (valid ids only).
 
     Rows with an id that is not plain digits are written to ``quarantine_dir``
-    (a fresh folder under the shared work root by default).  With ``show=True``
-    the valid row count, the count with cut_off above 100 and the largest id
-    per camp are displayed as well.
+    and the reports – number of valid rows, number with cut_off above 100, largest
+    id per camp – to ``report_dir`` (fresh folders under the shared work root by
+    default).
     """
     job = run_camp_log_job(camp_log(spark, tables_dir), as_of)
     job.rejected.write.parquet(quarantine_dir or fresh_dir(spark, "camp-quarantine"))
-    if show:
-        job.row_count.show()
-        job.count_above_100.show()
-        job.max_per_camp.show()
+    reports = {"row_count": job.row_count, "count_above_100": job.count_above_100, "max_per_camp": job.max_per_camp}
+    write_reports(spark, reports, report_dir, "camp-reports")
     return job.log
 
 

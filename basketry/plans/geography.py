@@ -15,6 +15,7 @@ from basketry.operators import joins
 from basketry.operators.users import user_amounts
 from basketry.plans.store import DISTINCT_USER_TOTALS_SQL
 from basketry.schemas import UNKNOWN_CONTINENT
+from basketry.session import write_reports
 from basketry.sources.tables import read_table
 
 
@@ -107,16 +108,16 @@ def build_city_continent_report(cities: DataFrame, continents: DataFrame) -> Cit
     )
 
 
-def city_continent_report(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+def city_continent_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Every city with its continent and region (right outer join, 'Unknown City' for continents without cities).
 
-    With ``show=True`` the inner record pairs, the left join with missing right
-    records, the flat join and the projected join are displayed (first rows only).
+    The inner record pairs, the left join with missing right records, the flat join
+    and the projected join are written in full to ``report_dir`` (a fresh folder
+    under the shared work root by default).
     """
     out = build_city_continent_report(*_tables(spark, tables_dir))
-    if show:
-        for df in (out.inner_pairs, out.left_pairs, out.flat, out.projected):
-            df.show(truncate=False)
+    reports = {"inner_pairs": out.inner_pairs, "left_pairs": out.left_pairs, "flat": out.flat, "projected": out.projected}
+    write_reports(spark, reports, report_dir, "city-reports")
     return out.report
 
 

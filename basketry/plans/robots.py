@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.functions.robots import is_known_type, mobility, render_plain, render_record, require_known_type
 from basketry.operators.filters import Split, rename_columns, snake_case_columns
 from basketry.schemas import IMMOBILE_TYPES, MOBILE_TYPES, ROBOT_RECORD
-from basketry.session import fresh_dir
+from basketry.session import fresh_dir, write_reports
 from basketry.sources.records import roundtrip
 from basketry.sources.tables import bind_record, read_table
 from basketry.sources.text_lines import write_lines
@@ -108,19 +108,18 @@ FROM (SELECT *, CASE WHEN robot_type IN ({_MOBILE}) THEN 'Mobile' ELSE 'Immobile
 """
 
 
-def robot_record_conversions(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+def robot_record_conversions(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Robots renamed to the record's names, bound to it, converted to records and back.
 
-    With ``show=True`` the table, the first records and the converted table are displayed.
+    The typed table, its records as text and the converted table are written in full
+    to ``report_dir`` (a fresh folder under the shared work root by default).
     """
     renamed = rename_columns(robots(spark, tables_dir), ROBOT_RECORD.fieldNames())
     typed = bind_record(renamed, ROBOT_RECORD)
     back = roundtrip(typed, ROBOT_RECORD)
-    if show:
-        typed.show(truncate=False)
-        for record in typed.rdd.take(20):
-            print(record)
-        back.show(truncate=False)
+    fields = [F.coalesce(F.col(c), F.lit("null")) for c in ROBOT_RECORD.fieldNames()]
+    records = typed.select(F.concat(F.lit("RobotRecord("), F.concat_ws(",", *fields), F.lit(")")).alias("record"))
+    write_reports(spark, {"table": typed, "records": records, "converted": back}, report_dir, "robot-reports")
     return back
 
 

@@ -18,7 +18,7 @@ from basketry.operators.filters import keep_in
 from basketry.operators.users import purchase_costs, user_amounts, with_totals
 from basketry.functions.spend import purchase_total
 from basketry.schemas import REPORT_COUNTRIES
-from basketry.session import fresh_dir
+from basketry.session import fresh_dir, write_reports
 from basketry.sources.tables import bind_record, read_table
 
 # DuckDB: one row per distinct user with its purchase total.
@@ -169,17 +169,16 @@ def build_spender_report(users_df: DataFrame, countries: list[str] = REPORT_COUN
     return SpenderReport(totals, extremes, report)
 
 
-def spender_report(spark: SparkSession, tables_dir: str, show: bool = False) -> DataFrame:
+def spender_report(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """For France, China, Italy, Thailand and Macao: every user tied for the max and the min positive total.
 
     The store is read with the declared record schema and filtered on country
-    in the scan.  With ``show=True`` the per-user totals and the per-country
-    maximum and minimum amounts are displayed (first rows only) as well.
+    in the scan.  The per-user totals and the per-country maximum and minimum
+    amounts are written in full to ``report_dir`` (a fresh folder under the shared
+    work root by default).
     """
     out = build_spender_report(users(spark, tables_dir))
-    if show:
-        out.totals.show()
-        out.extremes.show()
+    write_reports(spark, {"totals": out.totals.distinct(), "extremes": out.extremes}, report_dir, "spender-reports")
     return out.report
 
 
@@ -220,7 +219,8 @@ def spender_report_by_amount(
 
 
 def write_store_listings(spark: SparkSession, tables_dir: str, users_df: DataFrame, out_dir: str) -> None:
-    """Write the store listings: text lines, lookup join, one country's lists, all lists."""
+    """Write the store listings: text lines, lookup join, one country's lists, all lists; repeated users once."""
+    users_df = users_df.distinct()
     purchases_text = F.to_json("purchases")
     line = F.concat_ws(
         " , ",

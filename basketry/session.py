@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -33,6 +33,14 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def write_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: str | None, label: str) -> str:
+    """Write each report in full as a table of its own under ``folder`` (by default a fresh one); returns the folder."""
+    target = folder or fresh_dir(spark, label)
+    for name, report in reports.items():
+        report.write.parquet(f"{target}/{name}")
+    return target
+
+
 # Target size of one shuffle or scan partition: large enough to amortise task
 # overhead, small enough to sort and aggregate in executor memory without spilling much.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
