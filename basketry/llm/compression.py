@@ -34,8 +34,10 @@ ORDER = 6
 SHARE = 1e-5
 FOLDS, HELD_OUT = 5, 1
 END = 0xFF  # never part of UTF-8; closes a text and is the context its first byte sees
-LANE_BYTES = 4096
-COUNTED_BYTES = 3 << 20  # text whose contexts are counted at once, at some 40 bytes of memory each
+LANE_BYTES = 1024
+SCORED_BYTES = 2 << 20  # text scored at once, at some 20 bytes of memory each
+COUNTED_BYTES = 1 << 20  # text whose contexts are counted at once, at some 60 bytes of memory each
+HELD_CONTEXTS = 1 << 20  # different contexts a task adds up before it passes them on
 # Distinct words whose frequencies one task adds up.
 BUCKET_WORDS = 1 << 21
 _END_WORD = b" "  # no word holds a space
@@ -46,10 +48,11 @@ def joined(texts: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"\xff".join([*texts, b""]), np.uint8)
 
 
-def grams(stream: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+def grams(stream: np.ndarray, order: int = ORDER, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct run of ``order`` context bytes and the next byte, packed into one number, with its count.
 
     ``stream`` is a series of texts closed by ``END``; contexts of a text begin with ``END`` and never look further back.
+    The first ``skip`` bytes are context only.
     """
     codes = np.zeros(len(stream), np.int64)
     padded = np.concatenate([np.full(order, END, np.uint8), stream])
@@ -59,7 +62,16 @@ def grams(stream: np.ndarray, order: int = ORDER) -> tuple[np.ndarray, np.ndarra
         codes |= np.where(open_, byte, END) << (8 * back)
         if back:
             open_ &= byte != END
-    return np.unique(codes, return_counts=True)
+    return np.unique(codes[skip:], return_counts=True)
+
+
+def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several results of :func:`grams` as one."""
+    codes, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(codes, kind="stable")  # fast on parts that are sorted already
+    codes = codes[order]
+    firsts = np.flatnonzero(np.diff(codes, prepend=codes[0] - 1))
+    return codes[firsts], np.add.reduceat(counts[order], firsts)
 
 
 def context_counts(rows: DataFrame, order: int = ORDER) -> DataFrame:
@@ -68,21 +80,23 @@ def context_counts(rows: DataFrame, order: int = ORDER) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            codes, place = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-            return codes, np.bincount(place, np.concatenate([n for _, n in held])).astype(np.int64)
-
-        def batch_of(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        def passed_on() -> pa.RecordBatch:
+            (codes, counts), = held
+            held.clear()
             return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
 
-        for batch in slices(batches, size=COUNTED_BYTES):
-            held.append(grams(joined(utf8_texts(batch)), order))
-            if len(held) == 8:
-                held = [merged()]
-                if len(held[0][0]) > 1 << 21:
-                    yield batch_of(*held.pop())
+        for batch in slices(batches):
+            stream = joined(utf8_texts(batch))
+            for begin in range(0, len(stream), COUNTED_BYTES):  # long texts are counted piece by piece as well
+                before = min(order, begin)
+                held.append(grams(stream[begin - before : begin + COUNTED_BYTES], order, before))
+                if sum(len(codes) for codes, _ in held) > 2 * HELD_CONTEXTS:
+                    held[:] = [added_up(held)]
+                    if len(held[0][0]) > HELD_CONTEXTS:
+                        yield passed_on()
         if held:
-            yield batch_of(*merged())
+            held[:] = [added_up(held)]
+            yield passed_on()
 
     longest = rows.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
     lengths = F.explode(F.array(*[F.lit(k) for k in range(order + 1)])).alias("length")
@@ -207,11 +221,13 @@ def _read_slices(rows: DataFrame, model, order: int) -> DataFrame:
             token = np.array(tokens, np.uint32)
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
             order_ = np.argsort(hashes)
-            place = np.empty(len(words), np.uint32)
-            place[order_] = np.arange(len(words), dtype=np.uint32)
+            place = np.empty(len(hashes), np.uint32)
+            place[order_] = np.arange(len(hashes), dtype=np.uint32)
             trained = np.bincount(token[learned], minlength=len(words))[order_].astype(np.uint32)
+            del tokens, words
+            scores = np.concatenate([score(model.value, utf8_texts(part), order) for part in slices([batch], size=SCORED_BYTES)])
             blob = lambda x: pa.array([x.tobytes()], pa.binary())
-            lists = [pa.ListArray.from_arrays([0, batch.num_rows], x) for x in (ids, pa.array(sizes, pa.int64()), pa.array(score(model.value, texts, order)))]
+            lists = [pa.ListArray.from_arrays([0, batch.num_rows], x) for x in (ids, pa.array(sizes, pa.int64()), pa.array(scores))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), *lists, blob(place[token]), blob(hashes[order_]), blob(trained)],
                 ["slice", "doc_id", "n_tokens", "score", "tokens", "hashes", "trained"],

@@ -110,3 +110,11 @@ def test_model_and_word_scores_match_slow_versions(spark, odd):
 
 def test_scores_of_no_documents(spark, odd):
     assert compression.text_scores(spark, odd.limit(0)).count() == 0
+
+
+def test_contexts_counted_in_pieces_add_up_to_those_of_the_whole():
+    stream = compression.joined([b"banana bandana", b"", b"ban", b"an" * 40])
+    codes, counts = compression.grams(stream)
+    pieces = [compression.grams(stream[max(0, at - 6) : at + 7], skip=min(6, at)) for at in range(0, len(stream), 7)]
+    added, sums = compression.added_up(pieces)
+    assert added.tolist() == codes.tolist() and sums.tolist() == counts.tolist()
