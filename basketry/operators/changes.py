@@ -109,6 +109,14 @@ def merge_changes(store: DataFrame, changes: DataFrame, keyed: bool = False) ->
     return Merge(_replace(store, _one_per_key(incoming), F.greatest), rejected)
 
 
+def without_removed(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    """Stored rows, with their order fields, that no removal made at or after their last change applies to."""
+    last = removals.groupBy(*USER_KEY).agg(F.max("removed_at").alias("removed_at")).alias("r")
+    same = [F.col(f"s.{c}") == F.col(f"r.{c}") for c in USER_KEY]
+    final = F.col("s._changed_at").isNull() | (F.col("r.removed_at") >= F.col("s._changed_at"))
+    return rows.alias("s").join(last, [*same, final], "left_anti")
+
+
 def upsert_batch(store: DataFrame, delta: DataFrame, keyed: bool = False) -> Merge:
     """Replace or insert whole rows from one batch; keys the batch gives conflicting rows are rejected.
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.functions import repairs
 from basketry.functions.spend import purchase_total
-from basketry.operators.changes import change_history, latest_changes, merge_changes, split_null_keys, upsert_batch
+from basketry.operators.changes import change_history, latest_changes, merge_changes, split_null_keys, upsert_batch, without_removed
 from basketry.operators.users import user_amounts
 from basketry.plans.sampling import load_store, open_store
-from basketry.schemas import USER_RECORD
+from basketry.schemas import COUNTRIES, USER_COLUMNS, USER_KEY, USER_RECORD
 from basketry.sources.store import UserStore
 from basketry.sources.tables import bind_record, read_table
 
@@ -138,6 +139,62 @@ SELECT country, id, w.username, w.age, w.phonenumber, w.purchases FROM win
 """
 
 
+def apply_user_removals(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The user store after all changes and removal requests; each user's latest event decides.
+
+    A removal beats a change of the same second.  Removals are applied to the merged rows,
+    whose change times say whether a user came back since, so neither the order of arrival
+    nor repeated delivery matters.  The result is written as a new store version.
+    """
+    store = open_store(spark, store_root)
+    if store.current_version() is None:
+        load_store(store, _users(spark, tables_dir))
+    merged = merge_changes(store.read(with_meta=True), _updates(spark, tables_dir), keyed=True)
+    store.quarantine(merged.rejected, "apply-removals")
+    store.commit(without_removed(merged.table, read_table(spark, tables_dir, "user_removals")), "changes and removals")
+    return store.read()
+
+
+APPLY_USER_REMOVALS_SQL = f"""
+SELECT * FROM ({APPLY_PURCHASE_UPDATES_SQL}) u WHERE NOT EXISTS (
+  SELECT 1 FROM user_removals r WHERE r.country = u.country AND r.id = u.id AND r.removed_at >= ALL (
+    SELECT changed_at FROM purchase_updates c WHERE c.country = r.country AND c.id = r.id))
+"""
+
+
+def repair_user_store(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every user with country, username and phone number repaired, and whether anything changed.
+
+    The repaired users replace the old ones in a new store version, under their new keys.
+    Should two users end up with one key, both are set aside in the store's quarantine.
+    """
+    store = open_store(spark, store_root)
+    if store.current_version() is None:
+        load_store(store, _users(spark, tables_dir))
+    fixes = {name: getattr(repairs, name)(F.col(name)) for name in ("country", "username", "phonenumber")}
+    changed = [~F.col(name).eqNullSafe(fixed) for name, fixed in fixes.items()]
+    repaired = store.read(with_meta=True).withColumns({**fixes, "repaired": changed[0] | changed[1] | changed[2]})
+    shared = repaired.groupBy(*USER_KEY).count().where("count > 1").select(*USER_KEY)
+    store.quarantine(repaired.join(shared, USER_KEY, "left_semi").select(*USER_COLUMNS), "repairs")
+    store.commit(repaired.join(shared, USER_KEY, "left_anti"), "repairs")
+    return repaired.select(*USER_COLUMNS, "repaired")
+
+
+_TRIMMED = "regexp_replace({}, '^[\\x09-\\x0D ]+|[\\x09-\\x0D ]+$', '', 'g')"
+_COUNTRY_LIST = ", ".join(f"'{name}'" for name in COUNTRIES)
+REPAIR_USER_STORE_SQL = f"""
+WITH fixed AS (
+  SELECT *, coalesce((SELECT max(n) FROM (SELECT unnest([{_COUNTRY_LIST}]) AS n) WHERE lower(n) = lower({_TRIMMED.format('country')})), country) AS c,
+         CASE WHEN regexp_full_match({_TRIMMED.format('username')}, '[A-Za-z]{{5,14}}')
+              THEN upper({_TRIMMED.format('username')}[1]) || lower({_TRIMMED.format('username')}[2:]) ELSE username END AS u,
+         CASE WHEN regexp_full_match(translate(phonenumber, ' ()-', ''), '[0-8]{{10}}')
+              THEN regexp_replace(translate(phonenumber, ' ()-', ''), '(...)(...)(....)', '\\1-\\2-\\3') ELSE phonenumber END AS p
+  FROM (SELECT DISTINCT * FROM purchaselog))
+SELECT c, id, u, age, p, purchases,
+       c IS DISTINCT FROM country OR u IS DISTINCT FROM username OR p IS DISTINCT FROM phonenumber FROM fixed
+"""
+
+
 def user_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every effective version of every user key with its validity interval."""
     return change_history(_users(spark, tables_dir), _updates(spark, tables_dir))
@@ -194,6 +251,8 @@ FROM win w LEFT JOIN tot o ON w.country = o.country AND w.id = o.id
 
 # Jobs of this module that run from a tables folder alone.
 JOBS = [
+    "apply_user_removals",
+    "repair_user_store",
     "latest_user_changes",
     "sink_bulk_write",
     "sink_upsert",

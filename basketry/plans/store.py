@@ -245,8 +245,27 @@ FROM u LEFT JOIN LATERAL (
   SELECT unnest(generate_series(1, len(u.purchases))) AS pos, unnest(u.purchases) AS item) i ON true
 """
 
+
+def items_bought_together(spark: SparkSession, tables_dir: str, min_percent: float = 1) -> DataFrame:
+    """Pairs of items that at least ``min_percent`` percent of buyers buy both of, with confidence and lift."""
+    return aggregates.items_bought_together(read_table(spark, tables_dir, "purchaselog"), min_percent)
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT country, id, item.item_name AS name
+                FROM (SELECT country, id, unnest(purchases) AS item FROM (SELECT DISTINCT * FROM purchaselog))
+                WHERE item.item_name IS NOT NULL),
+buyers AS (SELECT count(DISTINCT (country, id)) AS n FROM bought),
+sizes AS (SELECT name, count(*) AS n FROM bought GROUP BY name),
+pairs AS (SELECT a.name AS a, b.name AS b, count(*) AS n FROM bought a JOIN bought b
+            ON a.country = b.country AND a.id = b.id AND a.name <> b.name GROUP BY ALL)
+SELECT a, b, p.n, x.n, y.n, p.n / x.n, CAST(p.n AS DOUBLE) * t.n / (CAST(x.n AS DOUBLE) * y.n)
+FROM pairs p JOIN sizes x ON x.name = a JOIN sizes y ON y.name = b, buyers t WHERE 100 * p.n >= t.n
+"""
+
 # Jobs of this module that run from a tables folder alone.
 JOBS = [
+    "items_bought_together",
     "scan_table",
     "scan_typed",
     "scan_narrow",

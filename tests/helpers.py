@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = [
-    "purchaselog", "purchase_updates", "customerlog", "camp_log", "robots", "cities",
+    "purchaselog", "purchase_updates", "user_removals", "customerlog", "camp_log", "robots", "cities",
     "continents", "search_pairs", "digit_inputs",
 ]
 

@@ -43,6 +43,7 @@ CASES = [
     (store.purchase_log_profile, store.PURCHASE_LOG_PROFILE_SQL),
     (store.item_name_counts, store.ITEM_NAME_COUNTS_SQL),
     (store.validate_user_store, store.VALIDATE_USER_STORE_SQL),
+    (store.items_bought_together, store.ITEMS_BOUGHT_TOGETHER_SQL),
     (store.purchase_items, store.PURCHASE_ITEMS_SQL),
     (geography.join_inner_pairs, geography.JOIN_INNER_PAIRS_SQL),
     (geography.join_left_pairs, geography.JOIN_LEFT_PAIRS_SQL),
@@ -75,6 +76,8 @@ CASES = [
     (changes.sink_bulk_write, changes.SINK_BULK_WRITE_SQL),
     (changes.sink_upsert, changes.SINK_UPSERT_SQL),
     (changes.apply_purchase_updates, changes.APPLY_PURCHASE_UPDATES_SQL),
+    (changes.apply_user_removals, changes.APPLY_USER_REMOVALS_SQL),
+    (changes.repair_user_store, changes.REPAIR_USER_STORE_SQL),
     (changes.user_change_history, changes.USER_CHANGE_HISTORY_SQL),
     (changes.user_spend_changes, changes.USER_SPEND_CHANGES_SQL),
     (updates.stream_purchase_updates, updates.STREAM_PURCHASE_UPDATES_SQL),
