@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import camp, changes, geography, robots, sampling, spending, store, text
+from basketry.plans import camp, changes, geography, publishing, robots, sampling, spending, store, text
 from basketry.streaming import updates
 
 from helpers import assert_same, duck
@@ -60,6 +60,7 @@ CASES = [
     (robots.robot_record_conversions, robots.ROBOT_RECORD_CONVERSIONS_SQL),
     (robots.robot_fleet_summary, robots.ROBOT_FLEET_SUMMARY_SQL),
     (robots.sink_text_lines, robots.SINK_TEXT_LINES_SQL),
+    (publishing.publish_reports, publishing.PUBLISH_REPORTS_SQL),
     (text.text_search, text.TEXT_SEARCH_SQL),
     (text.text_search_validated, text.TEXT_SEARCH_VALIDATED_SQL),
     (text.search_hits_per_pattern, text.SEARCH_HITS_PER_PATTERN_SQL),
