@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 
 def publish(rows: DataFrame, name: str, path: str, source: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """Write ``rows`` to the new folder ``path`` and register it as catalog table ``name``; returns the table.
+    """Write ``rows`` to the new folder ``path`` and register it as table ``name`` of the current database; returns the table.
 
     An earlier table of that name is replaced only once the new data is complete.  The files
     it points to stay, so readers that hold it open are not disturbed.  A managed table,
     whose files would go with it, is refused.
     """
     spark = rows.sparkSession
+    # The full name also finds the table where a temporary view has the same short one.
+    name = f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
         raise ValueError(f"{name} is a managed table; publish under another name or drop it first")
     rows.write.format(source).options(**(options or {})).save(path)

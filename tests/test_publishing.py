@@ -34,12 +34,20 @@ def test_reports_are_tables_and_a_new_run_replaces_them(spark, tables):
 
 
 def test_a_managed_table_is_not_replaced(spark, scratch, monkeypatch):
-    rows = spark.range(3)
-    rows.createOrReplaceTempView("numbers")
     managed = type("Table", (), {"tableType": "MANAGED"})()
+    monkeypatch.setattr(type(spark.catalog), "tableExists", lambda self, name: True)
     monkeypatch.setattr(type(spark.catalog), "getTable", lambda self, name: managed)
     with pytest.raises(ValueError, match="managed"):
-        publish(rows, "numbers", f"{scratch}/numbers")
+        publish(spark.range(3), "numbers", f"{scratch}/numbers")
+
+
+def test_a_view_of_the_same_name_is_left_alone(spark, scratch):
+    spark.range(5).createOrReplaceTempView("numbers")
+    for n in (3, 4):
+        assert publish(spark.range(n), "numbers", f"{scratch}/numbers{n}").count() == n
+    assert spark.table("numbers").count() == 5
+    spark.catalog.dropTempView("numbers")
+    assert spark.table("numbers").count() == 4
 
 
 def test_a_fingerprint_tells_nulls_and_microseconds_apart(spark):
