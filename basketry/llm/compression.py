@@ -1,25 +1,26 @@
 """Language-model scores by prediction by partial matching (PPM) over bytes.
 
-A trie of byte contexts up to ``ORDER`` bytes long is counted over all training
-texts.  A byte seen in the longest known context is coded there; otherwise an
-escape (method C: as likely as the context has distinct followers) leads to the next
-shorter context, where the bytes already ruled out are excluded.  The trie is fixed
-before scoring, so all escapes and exclusions are worked out once per context, and
-the trie becomes a state machine: a text's score is a sum of table entries.
-
-Contexts rarer than ``SHARE`` of all training bytes are left out, which bounds the
-model at any corpus size: at most ``1 / SHARE`` contexts of each length.
-
-The same pass gives every document a baseline: its log probability under smoothed
-word frequencies of the training texts.  Slices of documents ask for the frequencies
-of their distinct words only, so no word list is ever held whole.
+Byte contexts up to ``ORDER`` bytes long are counted over all training texts.  A byte
+seen in the longest known context is coded there; otherwise an escape (method C: as
+likely as the context has distinct followers) leads to the next shorter context, where
+the bytes already ruled out are excluded.  A context is known from ``LEAST`` occurrences
+on, however large the corpus is.
+
+A byte's cost depends on the ``ORDER`` bytes before it only, so slices of documents ask
+for the costs of their distinct runs of bytes.  Requests go to buckets by the last
+``NEAR`` bytes of the context: a bucket sees all counts of the longer contexts, and the
+counts of the shorter ones, of which there are few, are known to all.  No task ever holds
+the whole model.
+
+The same way every document gets a baseline: its log probability under smoothed word
+frequencies of the training texts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +32,16 @@ from pyspark.sql import functions as F
 from basketry.llm.common import documents, fold, fold_of, id_and_text, slices, utf8_texts, written
 
 ORDER = 6
-SHARE = 1e-5
+NEAR = 3
+LEAST = 2
 FOLDS, HELD_OUT = 5, 1
 END = 0xFF  # never part of UTF-8; closes a text and is the context its first byte sees
-LANE_BYTES = 1024
-SCORED_BYTES = 2 << 20  # text scored at once, at some 20 bytes of memory each
-COUNTED_BYTES = 1 << 20  # text whose contexts are counted at once, at some 60 bytes of memory each
-HELD_CONTEXTS = 1 << 20  # different contexts a task adds up before it passes them on
-# Distinct words whose frequencies one task adds up.
-BUCKET_WORDS = 1 << 21
+COUNTED_BYTES = 1 << 20  # text whose contexts are looked at together, at some 60 bytes of memory each
+# Words or runs of bytes, as asked for by all slices, that one task adds up.
+BUCKET_KEYS = 1 << 21
+_NEAR_MASK = (1 << 8 * NEAR) - 1
+_MIX = 0x9E3779  # odd, so that it can be undone
+_UNMIX = pow(_MIX, -1, _NEAR_MASK + 1)
 _END_WORD = b" "  # no word holds a space
 
 
@@ -48,8 +50,8 @@ def joined(texts: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"\xff".join([*texts, b""]), np.uint8)
 
 
-def grams(stream: np.ndarray, order: int = ORDER, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct run of ``order`` context bytes and the next byte, packed into one number, with its count.
+def gram_codes(stream: np.ndarray, order: int = ORDER, skip: int = 0) -> np.ndarray:
+    """For each byte, the ``order`` context bytes and the byte itself, packed into one number.
 
     ``stream`` is a series of texts closed by ``END``; contexts of a text begin with ``END`` and never look further back.
     The first ``skip`` bytes are context only.
@@ -62,7 +64,12 @@ def grams(stream: np.ndarray, order: int = ORDER, skip: int = 0) -> tuple[np.nda
         codes |= np.where(open_, byte, END) << (8 * back)
         if back:
             open_ &= byte != END
-    return np.unique(codes[skip:], return_counts=True)
+    return codes[skip:]
+
+
+def grams(stream: np.ndarray, order: int = ORDER, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct :func:`gram_codes` and how often each occurs."""
+    return np.unique(gram_codes(stream, order, skip), return_counts=True)
 
 
 def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,136 +81,97 @@ def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return codes[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def context_counts(rows: DataFrame, order: int = ORDER) -> DataFrame:
-    """``length, context, symbol, n``: how often a byte follows each context of 0 to ``order`` bytes."""
+def pieces(stream: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The stream in parts of bounded size, each with the context before it and that context's length."""
+    for begin in range(0, len(stream), COUNTED_BYTES):
+        before = min(order, begin)
+        yield stream[begin - before : begin + COUNTED_BYTES], before
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def passed_on() -> pa.RecordBatch:
-            (codes, counts), = held
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["code", "n"])
+def keys_of(codes: np.ndarray) -> np.ndarray:
+    """Codes as numbers whose upper bits spread evenly, alike for all codes with the same last ``NEAR`` context bytes."""
+    near = ((codes >> 8) & _NEAR_MASK) * _MIX & _NEAR_MASK
+    return (near.astype(np.uint64) << np.uint64(64 - 8 * NEAR)) | (((codes >> 8 * (NEAR + 1)) << 8) | (codes & 0xFF)).astype(np.uint64)
 
-        for batch in slices(batches):
-            stream = joined(utf8_texts(batch))
-            for begin in range(0, len(stream), COUNTED_BYTES):  # long texts are counted piece by piece as well
-                before = min(order, begin)
-                held.append(grams(stream[begin - before : begin + COUNTED_BYTES], order, before))
-                if sum(len(codes) for codes, _ in held) > 2 * HELD_CONTEXTS:
-                    held[:] = [added_up(held)]
-                    if len(held[0][0]) > HELD_CONTEXTS:
-                        yield passed_on()
-        if held:
-            held[:] = [added_up(held)]
-            yield passed_on()
-
-    longest = rows.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    lengths = F.explode(F.array(*[F.lit(k) for k in range(order + 1)])).alias("length")
-    context = F.shiftright("code", 8).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), 8 * F.col("length")) - 1)
-    levels = longest.select("code", "n", lengths).select(
-        "length", context.alias("context"), F.col("code").bitwiseAND(F.lit(255)).alias("symbol"), "n"
-    )
-    return levels.groupBy("length", "context", "symbol").agg(F.sum("n").alias("n"))
+
+def codes_of(keys: np.ndarray) -> np.ndarray:
+    """Undo :func:`keys_of`."""
+    near = (keys >> np.uint64(64 - 8 * NEAR)).astype(np.int64) * _UNMIX & _NEAR_MASK
+    rest = (keys & np.uint64((1 << 64 - 8 * NEAR) - 1)).astype(np.int64)
+    return ((rest >> 8) << 8 * (NEAR + 1)) | (near << 8) | (rest & 0xFF)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, those of equal weight side by side."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(blob: bytes, kind: type) -> np.ndarray:
+    size, n = np.dtype(kind).itemsize, int.from_bytes(blob[:8], "little")
+    planes = np.frombuffer(pa.decompress(blob[8:], n * size, "zstd", asbytes=True), np.uint8) if n else np.zeros(0, np.uint8)
+    return np.frombuffer(planes.reshape(size, n).T.tobytes(), kind)
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys, packed by their differences."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
 
 
 @dataclass
-class Model:
-    """The context trie as a state machine over byte classes."""
-
-    classes: np.ndarray  # byte -> column; bytes never seen in training share column 0
-    cost: np.ndarray  # log10 probability of each column in each state
-    move: np.ndarray  # next state
-    start: int
-
-
-def build_model(length: np.ndarray, context: np.ndarray, symbol: np.ndarray, n: np.ndarray, order: int = ORDER) -> Model:
-    """Work out every context's escapes and exclusions from its counts; contexts must come with all their shorter ends."""
-    seen = np.unique(symbol[length == 0])
-    classes = np.zeros(256, np.int64)
-    classes[seen] = np.arange(1, len(seen) + 1)
-    width, unseen = len(seen) + 1, max(1, 256 - len(seen))
-    codes = [np.unique(context[length == k]) if k else np.zeros(1, np.int64) for k in range(order + 1)]
-    first = np.concatenate([[0], np.cumsum([len(c) for c in codes])])
-
-    def find(k: int, wanted: np.ndarray) -> np.ndarray:
-        """State of each context of ``k`` bytes, or -1."""
-        if not len(codes[k]):
-            return np.full(wanted.shape, -1)
-        place = np.minimum(np.searchsorted(codes[k], wanted), len(codes[k]) - 1)
-        return np.where(codes[k][place] == wanted, first[k] + place, -1)
-
-    counts = np.zeros((first[-1], width), np.float32)
-    for k in range(order + 1):
-        at = length == k
-        counts[find(k, context[at]), classes[symbol[at]]] = n[at]
-    chance = np.zeros_like(counts)
-    below = np.zeros_like(counts)  # chance of a column once its own context has been escaped from
-    below[0] = 1.0 / unseen
-    move = np.zeros(counts.shape, np.int32)
-    columns = np.concatenate([[0], seen]).astype(np.int64)
-    for k in range(order + 1):
-        states = np.arange(first[k], first[k + 1])
-        own = counts[states]
-        if k:
-            parent = find(k - 1, codes[k] & ((1 << (8 * (k - 1))) - 1))
-            fresh = np.where(own > 0, 0, counts[parent])  # followers of the shorter context not yet excluded
-            kinds = (fresh > 0).sum(axis=1, keepdims=True)
-            total = np.maximum(fresh.sum(axis=1, keepdims=True) + kinds, 1)
-            again = np.where(kinds > 0, kinds / total, 1.0)
-            below[states] = np.where(fresh > 0, fresh / total, again * below[parent])
-        kinds = (own > 0).sum(axis=1, keepdims=True)
-        total = np.maximum(own.sum(axis=1, keepdims=True) + kinds, 1)
-        escape = np.where(kinds > 0, kinds / total, 1.0)
-        chance[states] = np.where(own > 0, own / total, escape * below[states])
-    for k in range(order + 1):  # the next state is the longest known context that ends here
-        states = np.arange(first[k], first[k + 1])
-        shorter = move[find(k - 1, codes[k] & ((1 << (8 * (k - 1))) - 1))] if k else np.zeros((1, width), np.int32)
-        longer = find(k + 1, (codes[k][:, None] << 8) | columns) if k < order else np.full((len(states), width), -1)
-        longer[:, 0] = -1
-        move[states] = np.where(longer >= 0, longer, shorter)
-        move[states, 0] = 0
-    start = int(max(0, find(1, np.array([END]))[0])) if order else 0
-    move[:, classes[END]] = start
-    return Model(classes, np.log10(chance, out=chance), move, start)
-
-
-def score(model: Model, texts: list[bytes], order: int = ORDER) -> np.ndarray:
-    """log10 probability of each text, its end included."""
-    stream = joined(texts)
-    lanes = -(-len(stream) // LANE_BYTES)
-    # Lanes run side by side.  Each first reads the bytes before it, which is all its state depends on.
-    columns = np.full(lanes * LANE_BYTES + order, model.classes[END], np.int16)
-    columns[order : order + len(stream)] = model.classes[stream]
-    reads = np.lib.stride_tricks.as_strided(
-        columns, (lanes, LANE_BYTES + order), (columns.strides[0] * LANE_BYTES, columns.strides[0])
-    ).T.copy()
-    cost, move, width = model.cost.ravel(), model.move.ravel(), model.cost.shape[1]
-    state = np.zeros(lanes, np.int64)
-    state[0] = model.start
-    spent = np.empty((LANE_BYTES, lanes), np.float32)
-    for t in range(LANE_BYTES + order):
-        at = state * width + reads[t]
-        if t >= order:
-            spent[t - order] = cost[at]
-        state = move[at].astype(np.int64)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    return np.add.reduceat(spent.T.ravel()[: len(stream)].astype(np.float64), np.concatenate([[0], ends[:-1]]))
-
-
-def train(spark: SparkSession, training: DataFrame, order: int = ORDER, share: float = SHARE) -> Model:
-    """Count all contexts of the training texts and build the model from those common enough."""
-    counts = written(spark, context_counts(training, order), "contexts")
-    total = counts.where("length = 0").agg(F.sum("n")).first()[0] or 0
-    common = counts.groupBy("length", "context").agg(F.sum("n").alias("seen")).where(
-        (F.col("length") == 0) | (F.col("seen") >= max(2.0, share * total))
-    )
-    kept = counts.join(common, ["length", "context"], "left_semi").toArrow()
-    return build_model(*(kept.column(c).to_numpy() for c in ("length", "context", "symbol", "n")), order)
+class Chances:
+    """What is known of each code once contexts up to some length have been looked at."""
+
+    n: np.ndarray  # how often the byte follows the context
+    total: np.ndarray  # how often the context occurs
+    kinds: np.ndarray  # how many different bytes follow it
+    below: np.ndarray  # chance of the byte once this context has been escaped from
+    chance: np.ndarray  # chance of the byte in the longest known context
+
+
+def with_contexts(codes: np.ndarray, n: np.ndarray, lengths: range, shorter: Chances | None = None) -> Chances:
+    """Go on from ``shorter`` to contexts of the given lengths; ``codes`` must hold all that is counted for each context."""
+    for k in lengths:
+        entries, entry = np.unique(codes & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        seen = np.bincount(entry, n, len(entries))
+        context = np.unique(entries >> 8, return_inverse=True)[1]
+        summed = lambda x: np.bincount(context, x)[context][entry]
+        total, kinds = summed(seen), summed(seen > 0)
+        if shorter is None:
+            below = 1 / np.maximum(1, 256 - kinds)
+        else:
+            example = np.empty(len(entries), np.int64)
+            example[entry] = np.arange(len(codes))
+            left = shorter.total - summed(np.where(seen > 0, shorter.n[example], 0))  # followers not yet excluded
+            new = shorter.kinds - kinds
+            size = np.maximum(left + new, 1)
+            below = np.where(shorter.n > 0, shorter.n / size, np.where(new > 0, new / size, 1) * shorter.below)
+        own, size = seen[entry], np.maximum(total + kinds, 1)
+        chance = np.where(own > 0, own / size, np.where(kinds > 0, kinds / size, 1) * below)
+        if shorter is not None:
+            chance = np.where(total >= LEAST, chance, shorter.chance)
+        shorter = Chances(own, total, kinds, below, chance)
+    return shorter
+
+
+def short_contexts(sliced: DataFrame, order: int) -> tuple[np.ndarray, Chances]:
+    """All codes cut to contexts shorter than ``NEAR``, sorted, and their chances."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(batch.column("grams").to_pylist(), batch.column("gram_counts").to_pylist()):
+                codes, place = np.unique(codes_of(np.cumsum(unpacked(keys, np.uint64))) & _NEAR_MASK, return_inverse=True)
+                n = np.bincount(place, unpacked(counts, np.uint32), len(codes)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
 
+    found = sliced.select("grams", "gram_counts").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    codes, n = (found.column(c).to_numpy() for c in ("code", "n"))
+    by_code = np.argsort(codes)
+    return codes[by_code], with_contexts(codes[by_code], n[by_code], range(min(order + 1, NEAR)))
 
-def _read_slices(rows: DataFrame, model, order: int) -> DataFrame:
-    """One row per slice of documents: model scores, distinct words with training counts, and each token's word."""
+
+def _read_slices(rows: DataFrame, order: int) -> DataFrame:
+    """One row per slice of documents: its text, distinct words and runs of bytes with training counts, and each token's word."""
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +185,8 @@ def _read_slices(rows: DataFrame, model, order: int) -> DataFrame:
                 tokens += [words.setdefault(w, len(words)) for w in text.lower().split()]
                 tokens.append(0)
                 sizes.append(len(tokens) - before)
-            learned = np.repeat([fold_of(i, FOLDS) != HELD_OUT for i in ids.to_pylist()], sizes)
+            trains = [fold_of(i, FOLDS) != HELD_OUT for i in ids.to_pylist()]
+            learned = np.repeat(trains, sizes)
             token = np.array(tokens, np.uint32)
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
             order_ = np.argsort(hashes)
@@ -225,58 +194,80 @@ def _read_slices(rows: DataFrame, model, order: int) -> DataFrame:
             place[order_] = np.arange(len(hashes), dtype=np.uint32)
             trained = np.bincount(token[learned], minlength=len(words))[order_].astype(np.uint32)
             del tokens, words
-            scores = np.concatenate([score(model.value, utf8_texts(part), order) for part in slices([batch], size=SCORED_BYTES)])
-            blob = lambda x: pa.array([x.tobytes()], pa.binary())
-            lists = [pa.ListArray.from_arrays([0, batch.num_rows], x) for x in (ids, pa.array(sizes, pa.int64()), pa.array(scores))]
+            parts = []
+            for wanted in (True, False):  # held-out texts only ask
+                stream = joined([text for text, own in zip(texts, trains) if own == wanted])
+                for piece, before in pieces(stream, order):
+                    codes, counts = grams(piece, order, before)
+                    parts.append((codes, counts * wanted))
+            codes, counts = added_up(parts)
+            keys = keys_of(codes)
+            by_key = np.argsort(keys)
+            blob = lambda x: pa.array([x], pa.binary())
+            lists = [pa.ListArray.from_arrays([0, batch.num_rows], x) for x in (ids, pa.array(sizes, pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), *lists, blob(place[token]), blob(hashes[order_]), blob(trained)],
-                ["slice", "doc_id", "n_tokens", "score", "tokens", "hashes", "trained"],
+                [pa.array([number]), *lists, blob(pa.compress(joined(texts), "zstd", asbytes=True)), pa.array([sum(map(len, texts)) + len(texts)]),
+                 blob(packed(place[token])), pa.array([len(hashes)]), blob(_steps(hashes[order_])), blob(packed(trained)),
+                 pa.array([len(keys)]), blob(_steps(keys[by_key])), blob(packed(counts[by_key].astype(np.uint32)))],
+                ["slice", "doc_id", "n_tokens", "text", "n_bytes", "tokens", "n_words", "words", "word_counts", "n_grams", "grams", "gram_counts"],
             )
             number += 1
 
     return rows.mapInArrow(
-        run, f"slice long, doc_id array<{id_type}>, n_tokens array<long>, score array<double>, tokens binary, hashes binary, trained binary"
+        run, f"slice long, doc_id array<{id_type}>, n_tokens array<long>, text binary, n_bytes long, tokens binary, "
+        "n_words long, words binary, word_counts binary, n_grams long, grams binary, gram_counts binary"
     )
 
 
-def _word_totals(spark: SparkSession, sliced: DataFrame) -> DataFrame:
-    """Training frequency of every slice's distinct words, added up over all slices in ranges of word hashes."""
-    asked = sliced.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0
-    bits = max(0, math.ceil(math.log2(max(1, asked / 8 / BUCKET_WORDS))))
+def _answers(sliced: DataFrame, kind: str, answer: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """What ``answer`` makes of the distinct keys of a bucket and their counts over all slices, for every slice's own keys.
+
+    ``kind`` is ``word`` or ``gram``; buckets are ranges of keys.
+    """
+    asked = sliced.agg(F.sum(f"n_{kind}s")).first()[0] or 0
+    bits = min(8 * NEAR, max(0, math.ceil(math.log2(max(1, asked / BUCKET_KEYS)))))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, hashes, trained in zip(*(batch.column(c).to_pylist() for c in ("slice", "hashes", "trained"))):
-                h, n = np.frombuffer(hashes, np.uint64), np.frombuffer(trained, np.uint32)
-                edges = np.searchsorted(h, np.array([b << (64 - bits) for b in range(1, 1 << bits)], np.uint64)) if bits else []
-                cuts = [0, *map(int, edges), len(h)]
+            for number, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("slice", f"{kind}s", f"{kind}_counts"))):
+                keys, counts = np.cumsum(unpacked(keys, np.uint64)), unpacked(counts, np.uint32)
+                edges = np.searchsorted(keys, np.array([b << (64 - bits) for b in range(1, 1 << bits)], np.uint64)) if bits else []
+                cuts = [0, *map(int, edges), len(keys)]
+                filled = [(b, x, y) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if x < y]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(1 << bits), pa.int32()), pa.array([number] * (1 << bits)),
-                     pa.array([h[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                     pa.array([n[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
-                    ["bucket", "slice", "hashes", "trained"],
+                    [pa.array([b for b, _, _ in filled], pa.int32()), pa.array([number] * len(filled), pa.int64()),
+                     pa.array([_steps(keys[x:y]) for _, x, y in filled], pa.binary()),
+                     pa.array([packed(counts[x:y]) for _, x, y in filled], pa.binary())],
+                    ["bucket", "slice", "keys", "counts"],
                 )
 
     def add(group: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(x, np.uint64) for x in group.column("hashes").to_pylist()]
-        trained = np.concatenate([np.frombuffer(x, np.uint32) for x in group.column("trained").to_pylist()])
-        distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
-        totals = np.bincount(place, trained, len(distinct)).astype(np.uint64)
-        parts = np.split(totals[place], np.cumsum([len(h) for h in hashes])[:-1])
+        keys = [np.cumsum(unpacked(x, np.uint64)) for x in group.column("keys").to_pylist()]
+        counts = np.concatenate([unpacked(x, np.uint32) for x in group.column("counts").to_pylist()])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(place, counts, len(distinct))
+        parts = np.split(answer(distinct, totals)[place], np.cumsum([len(k) for k in keys])[:-1])
         once = np.zeros((2, group.num_rows), np.int64)
         once[:, 0] = int((totals > 0).sum()), int(totals.sum())
         return pa.table({
-            "slice": group.column("slice"), "bucket": group.column("bucket"), "totals": pa.array([p.tobytes() for p in parts], pa.binary()),
-            "distinct": once[0], "tokens": once[1],
+            "slice": group.column("slice"), "bucket": group.column("bucket"), "answers": pa.array([packed(p) for p in parts], pa.binary()),
+            "distinct": once[0], "total": once[1],
         })
 
-    requests = sliced.select("slice", "hashes", "trained").mapInArrow(split, "bucket int, slice long, hashes binary, trained binary")
-    return written(
-        spark, requests.groupBy("bucket").applyInArrow(add, "slice long, bucket int, totals binary, distinct long, tokens long"), "word-totals"
-    )
+    requests = sliced.select("slice", f"{kind}s", f"{kind}_counts").mapInArrow(split, "bucket int, slice long, keys binary, counts binary")
+    return requests.groupBy("bucket").applyInArrow(add, "slice long, bucket int, answers binary, distinct long, total long")
+
+
+def _score(texts: np.ndarray, costs: np.ndarray, order: int) -> np.ndarray:
+    """log10 probability of each text of a stream, given the cost of each of its distinct keys in order."""
+    found = [np.unique(keys_of(gram_codes(piece, order, before)), return_inverse=True) for piece, before in pieces(texts, order)]
+    keys = np.unique(np.concatenate([own for own, _ in found]))
+    spent = np.concatenate([costs[np.searchsorted(keys, own)][place] for own, place in found])
+    ends = np.flatnonzero(texts == END) + 1
+    return np.add.reduceat(spent, np.concatenate([[0], ends[:-1]]), dtype=np.float64)
 
 
-def text_scores(spark: SparkSession, docs: DataFrame, order: int = ORDER, share: float = SHARE) -> DataFrame:
+def text_scores(spark: SparkSession, docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Model and baseline log10 probability of every document row.
 
     Learns from documents outside the held-out fold.  Returns ``doc_id, held_out, n_tokens, n_known,
@@ -285,29 +276,41 @@ def text_scores(spark: SparkSession, docs: DataFrame, order: int = ORDER, share:
     word is unknown and all bytes are equally likely.
     """
     rows = id_and_text(docs)
-    model = spark.sparkContext.broadcast(train(spark, rows.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT), order, share))
-    sliced = written(spark, _read_slices(rows, model, order), "token-slices")
-    totals = _word_totals(spark, sliced)
-    distinct, known = (x or 0 for x in totals.agg(F.sum("distinct"), F.sum("tokens")).first())
+    sliced = written(spark, _read_slices(rows, order), "text-slices")
+    short, chances = short_contexts(sliced, order)
+    shared = spark.sparkContext.broadcast((short, astuple(chances)))
+
+    def costs_of(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        short, chances = shared.value
+        codes = codes_of(keys)
+        place = np.searchsorted(short, codes & _NEAR_MASK)
+        return np.log10(with_contexts(codes, counts, range(NEAR, order + 1), Chances(*(x[place] for x in chances))).chance).astype(np.float32)
+
+    totals = written(spark, _answers(sliced, "word", lambda _, counts: counts.astype(np.uint64)), "word-totals")
+    costs = _answers(sliced, "gram", costs_of)
+    distinct, known = (x or 0 for x in totals.agg(F.sum("distinct"), F.sum("total")).first())
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
-    def base(left: pa.Table, right: pa.Table) -> pa.Table:
+    def finish(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.slice(0, 1)
-        parts = sorted(zip(right.column("bucket").to_pylist(), right.column("totals").to_pylist()))
-        counts = np.concatenate([np.frombuffer(t, np.uint64) for _, t in parts]).astype(np.float64)
-        token = np.frombuffer(row.column("tokens")[0].as_py(), np.uint32)
+        answers = sorted(zip(*(right.column(c).to_pylist() for c in ("kind", "bucket", "answers"))))
+        of = lambda kind, type_: np.concatenate([unpacked(x, type_) for k, _, x in answers if k == kind])
+        counts = of("word", np.uint64).astype(np.float64)
+        token = unpacked(row.column("tokens")[0].as_py(), np.uint32)
         sizes = row.column("n_tokens").combine_chunks().flatten()
         starts = np.concatenate([[0], np.cumsum(sizes.to_numpy())[:-1]])
         logs = np.log10((counts + 0.5) / (known + 0.5 * (distinct + 1)))
+        texts = np.frombuffer(pa.decompress(row.column("text")[0].as_py(), row.column("n_bytes")[0].as_py(), "zstd", asbytes=True), np.uint8)
         return pa.table({
             "doc_id": row.column("doc_id").combine_chunks().flatten(), "n_tokens": sizes,
             "n_known": np.add.reduceat((counts > 0).astype(np.int64)[token], starts),
-            "base_score": np.add.reduceat(logs[token], starts), "score": row.column("score").combine_chunks().flatten(),
+            "base_score": np.add.reduceat(logs[token], starts), "score": _score(texts, of("gram", np.float32), order),
         })
 
-    scored = sliced.select("slice", "doc_id", "n_tokens", "score", "tokens").groupBy("slice").cogroup(
-        totals.select("slice", "bucket", "totals").groupBy("slice")
-    ).applyInArrow(base, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
+    answers = totals.withColumn("kind", F.lit("word")).union(costs.withColumn("kind", F.lit("gram")))
+    scored = sliced.select("slice", "doc_id", "n_tokens", "text", "n_bytes", "tokens").groupBy("slice").cogroup(
+        answers.select("slice", "kind", "bucket", "answers").groupBy("slice")
+    ).applyInArrow(finish, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "n_tokens", "n_known",
         F.lit(known).cast("long").alias("train_tokens"), "base_score", "score",

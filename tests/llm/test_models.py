@@ -108,6 +108,17 @@ def test_model_and_word_scores_match_slow_versions(spark, odd):
         assert r.score == pytest.approx(slow_score(training, (texts[r.doc_id] or "").encode(), 3), rel=1e-4)
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rare = "zyx quv wob"
+    draw = np.random.default_rng(3)
+    filler = ["".join(map(str, draw.integers(0, 10, 50_000))) for _ in range(12)]  # made up to outnumber the rare text
+    rows = [*enumerate([rare] * 6 + filler)]
+    training = [t.encode() for i, t in rows if fold_of(i, 5) != 1]
+    assert 2 <= training.count(rare.encode()) < 1e-5 * sum(map(len, training))
+    got = compression.text_scores(spark, spark.createDataFrame(rows, "doc_id long, text string"), order=4).where("doc_id < 6").collect()
+    assert [r.score for r in got] == pytest.approx([slow_score(training, rare.encode(), 4)] * 6, rel=1e-4)
+
+
 def test_scores_of_no_documents(spark, odd):
     assert compression.text_scores(spark, odd.limit(0)).count() == 0
 
