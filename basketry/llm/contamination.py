@@ -77,7 +77,7 @@ def search(words: list[bytes], tables: dict[int, tuple[dict, dict]]) -> tuple[li
             if found:
                 names.update(found)
                 if hits and hits[-1][1] >= end - size >= hits[-1][0]:
-                    hits[-1][1] = end
+                    hits[-1][1] = max(hits[-1][1], end)
                 else:
                     hits.append([end - size, end])
             end += 1

@@ -102,6 +102,14 @@ def test_contamination_matches_a_search_at_every_position(spark, docs):
     assert len(empty) == len(TEXTS) and not any(r["items"] for r in empty)
 
 
+def test_a_short_item_inside_a_longer_passage_leaves_its_hits_whole(spark):
+    words = [f"w{i}" for i in range(300)]
+    bench = spark.createDataFrame([(1, " ".join(words[100:130])), (2, " ".join(words[105:113]))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    row = contamination.with_verdict(contamination.contamination(spark, docs, bench)).first()
+    assert (row.n_hit, row.contaminated, row["items"]) == (30, True, ["1", "2"])
+
+
 def test_packing_gives_back_every_token_once(spark, docs):
     from tokenizers import Tokenizer
 
