@@ -2,8 +2,8 @@
 
 Hosts that rules allow pages of are trusted seeds, hosts that a rule blocks whole are
 distrusted seeds.  Trust follows links by personalised PageRank: what trusted hosts link
-to gains trust.  Distrust follows links backwards: who links to blocked hosts gains
-distrust.  A host is blocked when its distrust passes a threshold and its trust.
+to gains trust.  Distrust follows links backwards: a host gains distrust by the share of
+its links that lead to blocked hosts, however many others link there.  A host is blocked when its distrust passes a threshold and its trust.
 """
 
 from __future__ import annotations
@@ -59,12 +59,11 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread(spark: SparkSession, links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS) -> DataFrame:
-    """Personalised PageRank ``(host, score)`` over ``links``, restarting at ``seeds`` (hosts, all weighted alike).
+    """Scores ``(host, score)`` that pass from ``a`` to ``b`` by each link's ``share``, restarting at ``seeds`` (hosts, all weighted alike).
 
     Hosts out of reach are absent, and a host without links keeps what reaches it.
     """
-    degree = links.groupBy("a").agg(F.count("*").alias("degree"))
-    weighted = written(spark, links.join(degree, "a").select("a", "b", (damping / F.col("degree")).alias("part")), "host-links")
+    weighted = links.select("a", "b", (damping * F.col("share")).alias("part"))
     start = seeds.select("host", F.lit(1.0 - damping).alias("score"))
     ranks = start
     for done in range(1, iterations + 1):
@@ -90,9 +89,17 @@ def url_verdicts(spark: SparkSession, pages: DataFrame, rules=RULES, distrust: f
     for host in whole:
         blocked = blocked | (F.col("host") == host) | F.col("host").endswith("." + host)
     hosts = written(spark, hosts.withColumn("blocked", blocked & ~F.col("allowed")), "hosts")
-    links = written(spark, host_links(pages), "host-pairs")
+    pairs = written(spark, host_links(pages), "host-pairs")
+    degree = pairs.groupBy("a").agg(F.count("*").alias("degree"))
+    links = written(spark, pairs.join(degree, "a").select("a", "b", (1 / F.col("degree")).alias("share")), "host-links")
     trust = spread(spark, links, hosts.where("allowed").select("host"))
-    back = spread(spark, links.select(F.col("b").alias("a"), F.col("a").alias("b")), hosts.where("blocked").select("host"))
+    # Hosts that are only linked to are blocked whole where no rule allows any of their paths.
+    partly = F.lit(False)
+    for path in {p for v, _, p in rules if v == "allow"}:
+        partly = partly | F.coalesce(rule_for(F.col("host"), F.lit(path), rules)["verdict"] == "allow", F.lit(False))
+    linked = links.select(F.col("b").alias("host")).distinct().where(blocked & ~partly).join(hosts, "host", "left_anti")
+    distrusted = written(spark, hosts.where("blocked").select("host").union(linked), "distrusted-hosts")
+    back = spread(spark, links.select(F.col("b").alias("a"), F.col("a").alias("b"), "share"), distrusted)
     scores = trust.withColumnRenamed("score", "trust").join(back.withColumnRenamed("score", "distrust"), "host", "full")
     scored = judged.join(written(spark, scores, "host-scores"), "host", "left").fillna(0.0, ["trust", "distrust"])
     bad = (F.col("distrust") >= distrust * (1 - DAMPING)) & (F.col("distrust") > F.col("trust"))

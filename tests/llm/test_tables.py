@@ -46,6 +46,16 @@ def test_urls_follow_the_longest_rule_and_else_the_trust_of_their_host(spark):
     assert url_trust.url_verdicts(spark, table.limit(0)).count() == 0
 
 
+def test_links_to_blocked_hosts_count_however_popular_or_uncrawled_those_are(spark):
+    link = '<a href="http://{}/x">1</a>'.format
+    pages = [(i, f"http://fan{i}.com/", link("spam.net")) for i in range(20)] + [(20, "http://spam.net/", "")]
+    pages += [(21, "http://lone.com/", link("unseen.net")), (22, "http://reader.com/", link("example.net"))]
+    for rows in (pages, pages[:20] + pages[21:]):
+        table = spark.createDataFrame(rows, "page_id long, url string, html string")
+        got = {r.page_id: r.verdict for r in url_trust.url_verdicts(spark, table).collect()}
+        assert {i for i, verdict in got.items() if verdict == "allow"} == {22}
+
+
 def test_preference_pairs_share_their_longest_common_prefix(spark):
     # Made-up conversations.
     schema = "conv_id long, turn long, role string, text string"
