@@ -107,7 +107,7 @@ def best_in_shard(
     return query, ids[slots - 1 - found % slots], found // slots
 
 
-_HITS = "query_id long, vec_id long, score long"
+_HITS = "query long, query_id long, vec_id long, score long"
 
 
 def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -115,7 +115,7 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
-            return pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
+            return pa.table({n: pa.array([], pa.int64()) for n in ("query", "query_id", "vec_id", "score")})
 
         def matrix(table: pa.Table) -> np.ndarray:
             flat = table.column("embedding").combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -124,7 +124,7 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         query_ids = right.column("vec_id").to_numpy()
         floors = right.column("floor").fill_null(_NONE).to_numpy()
         query, ids, scores = best_in_shard(left.column("vec_id").to_numpy(), matrix(left), query_ids, matrix(right), floors, k)
-        return pa.table({"query_id": query_ids[query], "vec_id": ids, "score": scores})
+        return pa.table({"query": right.column("query").to_numpy()[query], "query_id": query_ids[query], "vec_id": ids, "score": scores})
 
     keys = ["dims", "shard", "block"]
     vectors, queries = vectors.toDF(*vectors.columns), queries.toDF(*queries.columns)  # both may come from one table
@@ -139,7 +139,8 @@ def top_k(
 
     Both inputs have ``vec_id`` and ``embedding``.  Components count as ``floor(64 * x)``; ties go to the
     smaller id.  Vectors that are null or hold null or non-finite components, and rows without an id, take
-    no part; a query is compared with vectors of its own length, and never with rows of its own id.
+    no part; a query is compared with vectors of its own length, and never with rows of its own id.  Repeated
+    query rows are each answered in full.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -148,22 +149,23 @@ def top_k(
             "dims", F.size("embedding")
         )
 
-    vectors, queries = usable(vectors), usable(queries)
+    vectors = usable(vectors)
+    queries = written(spark, usable(queries).withColumn("query", F.monotonically_increasing_id()), "queries")
     shards = max(1, -(-vectors.count() // shard_vectors))
     blocks = max(1, -(-queries.count() // block_queries))
-    deal = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
+    deal = lambda n, seed, key="vec_id": F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(n)).cast("int")
     grid = vectors.withColumn("shard", deal(shards, 1)).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = queries.withColumn("block", deal(blocks, 2)).withColumn("home", F.col("block") % shards)
+    asked = queries.withColumn("block", deal(blocks, 2, "query")).withColumn("home", F.col("block") % shards)
     home = grid.where(F.col("shard") == F.col("block") % shards)
     first = _search(home, asked.select("*", F.col("home").alias("shard"), F.lit(None).cast("long").alias("floor")), k)
     if shards > 1:
         first = written(spark, first, "home-hits")
-        floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
-        others = asked.join(floors, F.col("vec_id") == F.col("query_id"), "left").withColumn(
+        floors = first.groupBy("query").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
+        others = asked.join(floors, "query", "left").withColumn(
             "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
         ).where("shard <> home")
         first = first.union(_search(grid.where(F.col("shard") != F.col("block") % shards), others, k))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -28,6 +28,14 @@ def test_top_k_matches_all_inner_products(spark):
     assert neighbors.top_k(spark, table.limit(0), queries.limit(0)).count() == 0
 
 
+def test_repeated_queries_are_each_answered_in_full(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(60)], "vec_id long, embedding array<float>")
+    query = table.where("vec_id = 20")
+    for shard in (8192, 20):
+        got = neighbors.top_k(spark, table, query.union(query), k=5, shard_vectors=shard).collect()
+        assert sorted((r.rank, r.vec_id) for r in got) == sorted([(k + 1, 59 - k) for k in range(5)] * 2)
+
+
 def test_urls_follow_the_longest_rule_and_else_the_trust_of_their_host(spark):
     bad = '<a href="http://spam.net/x">1</a>'
     pages = [
