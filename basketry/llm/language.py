@@ -20,14 +20,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.common import documents, fold, id_and_text, slices
 
 FOLDS, HELD_OUT = 3, 1
 UNKNOWN = "und"
-# Training sample: the first documents by hash of their id, in equal parts per language, none longer than this.
+# Training sample: the first documents by hash of their id, in equal parts per language, and as much of a long one.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2000, 20_000
 LEXICON_WORDS = 20_000
 TABLE_BITS = 16
@@ -194,15 +194,23 @@ def learn(texts: list[str], labels: list[str], rounds: int = 4, run: int = 32, s
     return field
 
 
+def _excerpt(doc_id: Column, text: Column) -> Column:
+    """The text, or a run of whole words from a random place in it where it is longer than ``SAMPLE_BYTES``."""
+    size = SAMPLE_BYTES // 4  # characters have up to four bytes
+    start = F.pmod(F.xxhash64(doc_id, F.lit("place")), F.greatest(F.lit(1), F.char_length(text) - size + 1)) + 1
+    run = F.regexp_replace(F.substring(text, start.cast("int"), F.lit(size)), r"\A\S{0,50}\s|\s\S{0,50}\z", "")
+    return F.when(F.octet_length(text) <= SAMPLE_BYTES, text).otherwise(run)
+
+
 def training_sample(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """``text, lang`` of at most ``sample`` labelled documents outside the held-out fold, alike many per language."""
+    """``text, lang`` of at most ``sample`` labelled documents outside the held-out fold, alike many per language; excerpts of long ones."""
     rows = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    rows = rows.where((fold(F.col("doc_id"), FOLDS) != HELD_OUT) & (F.octet_length("text") <= SAMPLE_BYTES))
+    rows = rows.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
     languages = max(1, docs.where("lang is not null").agg(F.countDistinct("lang")).first()[0])
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ranked = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
     chosen = ranked.where(F.col("place") <= max(1, sample // languages)).select("doc_id", "lang").distinct()
-    return rows.join(F.broadcast(chosen), ["doc_id", "lang"]).select("text", "lang")
+    return rows.join(F.broadcast(chosen), ["doc_id", "lang"]).select(_excerpt(F.col("doc_id"), F.col("text")).alias("text"), "lang")
 
 
 def document_shares(field: Field, texts: list[str]) -> np.ndarray:

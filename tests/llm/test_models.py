@@ -31,6 +31,16 @@ def test_language_is_right_for_held_out_documents(spark, tables):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_languages_are_learned_from_long_documents_alone(spark):
+    # Made-up texts, all longer than what is learned of one document.
+    english, german = "the house and the garden are old ", "das haus und der garten sind sehr alt "
+    rows = [(i, (german if i % 2 else english) * 900, "de" if i % 2 else "en") for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sample = language.training_sample(docs).collect()
+    assert sample and all(0 < len(r.text.encode()) <= language.SAMPLE_BYTES for r in sample)
+    assert {r.doc_id: r.lang_pred for r in language.identify(spark, docs).collect()} == {i: lang for i, _, lang in rows}
+
+
 def test_forward_backward_matches_all_label_paths():
     draw = np.random.default_rng(3)
     sizes = np.array([3, 1, 4])
