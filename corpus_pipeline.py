@@ -19,25 +19,37 @@ from basketry.llm.simhash import near_duplicates
 from basketry.sources.tables import read_table
 
 
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own each, as ids may be missing or shared by different texts."""
+    return written(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words of any language."""
-    rejected = identify(spark, docs).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(written(spark, rejected, "no-language"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(spark, docs)
+    rejected = identify(spark, _by_key(keyed), keyed).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("row_key"))
+    return keyed.join(written(spark, rejected, "no-language"), "row_key", "left_anti").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; rows without an id stay."""
-    groups = near_duplicates(spark, docs)
-    kept = written(spark, groups.where("component_id = doc_id").select("doc_id").distinct(), "distinct-documents")
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.union(docs.where("doc_id is null")).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, one without an id only where none has any."""
+    keyed = _keyed(spark, docs)
+    groups = near_duplicates(spark, _by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key")
+    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first).select("row_key")
+    return keyed.join(written(spark, kept, "distinct-documents"), "row_key", "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that benchmark passages contaminate."""
-    found = with_verdict(contamination(spark, docs, read_table(spark, sf_dir, "benchmark")))
-    dropped = written(spark, found.where("contaminated").select("doc_id"), "contaminated")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(spark, docs)
+    found = with_verdict(contamination(spark, _by_key(keyed), read_table(spark, sf_dir, "benchmark")))
+    dropped = written(spark, found.where("contaminated").select(F.col("doc_id").alias("row_key")), "contaminated")
+    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -80,6 +80,18 @@ def test_preference_pairs_share_their_longest_common_prefix(spark):
     assert got[3].prompt == "" and got[3].chosen_text == turn("user", "") + turn("", "late") and got[3].rejected_text == ""
 
 
+def test_pipeline_stages_judge_rows_without_or_with_shared_ids_by_themselves(spark, tables):
+    import corpus_pipeline
+
+    item = next(r.text for r in corpus_pipeline.read_table(spark, tables["sf0.001"], "benchmark").collect() if len((r.text or "").split()) >= 13)
+    clean, other = " ".join(f"plain{i} words" for i in range(40)), " ".join(f"quite{i} different" for i in range(40))
+    table = lambda rows: spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    texts = lambda stage, rows: sorted(r.text for r in stage(spark, table(rows), tables["sf0.001"]).collect())
+    assert texts(corpus_pipeline.known_language, [(None, "123"), (None, clean), (1, "456"), (1, other)]) == [clean, other]
+    assert texts(corpus_pipeline.one_of_each, [(None, clean), (None, clean), (1, clean), (1, other)]) == [clean, other]
+    assert texts(corpus_pipeline.without_benchmarks, [(None, item), (1, item), (1, clean)]) == [clean]
+
+
 def test_every_pipeline_stage_handles_odd_and_empty_tables(spark, tables):
     import corpus_pipeline
 
