@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import repeat
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,8 +26,9 @@ from basketry.llm.common import documents, id_and_text, slices, written
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 RELIABLE = 0.5
-# A pattern needs this many different identifiers, and this share of all of them, which bounds the number of patterns.
-SUPPORT, SUPPORT_SHARE = 3, 1e-4
+SUPPORT = 3  # different identifiers a pattern needs
+# Patterns that every task may hold; more are joined to the texts.
+HELD_PATTERNS = 200_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -108,8 +110,21 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _count_patterns(rows: DataFrame, patterns) -> DataFrame:
-    """How often each pattern occurs at all, whatever follows."""
+def _count_patterns(rows: DataFrame, common: DataFrame, patterns) -> DataFrame:
+    """How often each pattern in ``common`` occurs at all, whatever follows; ``patterns`` holds them where they are few."""
+
+    def run_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            total: Counter = Counter()
+            for text in pc.fill_null(batch.column("text"), "").to_pylist():
+                words = text.lower().split()
+                total.update(words)
+                total.update(map(" ".join, zip(words, words[1:])))
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())], ["pattern", "n"])
+
+    if patterns is None:
+        counted = rows.select("text").mapInArrow(run_all, "pattern string, n long").join(common.select("pattern"), "pattern", "left_semi")
+        return counted.groupBy("pattern").agg(F.sum("n").alias("total"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
@@ -125,31 +140,59 @@ def _count_patterns(rows: DataFrame, patterns) -> DataFrame:
     return rows.select("text").mapInArrow(run, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("total"))
 
 
-def reliable_patterns(spark: SparkSession, rows: DataFrame) -> dict[str, int]:
-    """Patterns after which an identifier is to be expected, with its kind."""
+def reliable_patterns(spark: SparkSession, rows: DataFrame, held: int = HELD_PATTERNS) -> DataFrame:
+    """``pattern, kind``: patterns after which an identifier is to be expected, with its kind."""
     graph = written(
         spark, rows.select("text").mapInArrow(_occurrences, "pattern string, name long, kind int, n long").groupBy("pattern", "name", "kind").agg(F.sum("n").alias("n")),
         "identifier-patterns",
     )
-    names = graph.agg(F.count("*")).first()[0]
-    common = graph.groupBy("pattern").agg(F.count("*").alias("names")).where(F.col("names") >= max(SUPPORT, SUPPORT_SHARE * names))
-    patterns = [r[0] for r in common.select("pattern").collect()]  # at most 1 / SUPPORT_SHARE
+    common = written(spark, graph.groupBy("pattern").agg(F.count("*").alias("names")).where(F.col("names") >= SUPPORT), "common-patterns")
+    patterns = [r[0] for r in common.select("pattern").limit(held + 1).collect()]
     if not patterns or not graph.where("kind >= 0").take(1):
-        return {}
-    totals = _count_patterns(rows, spark.sparkContext.broadcast(frozenset(patterns)))
-    graph = written(spark, graph.join(F.broadcast(totals), "pattern"), "scored-patterns")
+        return spark.createDataFrame([], "pattern string, kind int")
+    few = len(patterns) <= held
+    beside = F.broadcast if few else lambda table: table
+    totals = _count_patterns(rows, common, spark.sparkContext.broadcast(frozenset(patterns)) if few else None)
+    graph = written(spark, graph.join(beside(totals), "pattern"), "scored-patterns")
     known = graph.where("kind >= 0").select("name", "kind", F.lit(1.0).alias("trust")).distinct()
     unknown = graph.where("kind < 0").select("pattern", "name", "n")
     trusted = known
     for _ in range(ROUNDS):
         links = graph.drop("kind").join(trusted, "name").groupBy("pattern", "total", "kind")
         scored = written(spark, links.agg((F.sum(F.col("n") * F.col("trust")) / (F.col("total") + 1)).alias("trust")).drop("total"), "pattern-trust")
-        learned = unknown.join(F.broadcast(scored), "pattern").groupBy("name", "kind").agg(
+        learned = unknown.join(beside(scored), "pattern").groupBy("name", "kind").agg(
             (F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("trust")
         )
         trusted = known.union(learned)
     best = scored.groupBy("pattern").agg(F.max(F.struct("trust", "kind")).alias("best")).where(F.col("best.trust") >= RELIABLE)
-    return {r[0]: r[1] for r in best.select("pattern", "best.kind").collect()}
+    return best.select("pattern", "best.kind")
+
+
+def _with_patterns(
+    spark: SparkSession, rows: DataFrame, held: int
+) -> tuple[DataFrame, Callable[[pa.RecordBatch], Iterable[dict[str, int]]]]:
+    """The rows, and what gives the reliable patterns to look for in each row of a batch."""
+    learned = reliable_patterns(spark, rows.select("text"), held)
+    found = learned.limit(held + 1).collect()
+    if len(found) <= held:
+        patterns = spark.sparkContext.broadcast({r[0]: r[1] for r in found})
+        return rows, lambda batch: repeat(patterns.value, batch.num_rows)
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            pairs = []
+            for key, text in zip(batch.column("row_key").to_pylist(), pc.fill_null(batch.column("text"), "").to_pylist()):
+                before = {p for start, _ in likely_identifiers(text, fixed_formats(text)) for p in patterns_before(text, start)}
+                pairs += [(key, p) for p in before]
+            keys, names = zip(*pairs) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(names, pa.string())], ["row_key", "pattern"])
+
+    keyed = written(spark, rows.withColumn("row_key", F.monotonically_increasing_id()), "keyed-texts")
+    own = keyed.select("row_key", "text").mapInArrow(asked, "row_key long, pattern string").join(written(spark, learned, "reliable-patterns"), "pattern")
+    own = own.groupBy("row_key").agg(F.collect_list(F.struct("pattern", "kind")).alias("row_patterns"))
+    return keyed.join(own, "row_key", "left"), lambda batch: (
+        {p["pattern"]: p["kind"] for p in of or []} for of in batch.column("row_patterns").to_pylist()
+    )
 
 
 def all_spans(text: str, patterns: dict[str, int]) -> tuple[list[Span], list[Span]]:
@@ -164,27 +207,27 @@ def all_spans(text: str, patterns: dict[str, int]) -> tuple[list[Span], list[Spa
     return fixed, learned
 
 
-def personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def personal_data(spark: SparkSession, docs: DataFrame, held: int = HELD_PATTERNS) -> DataFrame:
     """``doc_id`` and ``found``, an array of ``kind, start, end, learned`` by start and kind, of every row.
 
     Positions count characters, the end excluded.  Null and empty texts hold nothing; repeated rows are
     each returned.
     """
     rows = id_and_text(docs)
-    patterns = spark.sparkContext.broadcast(reliable_patterns(spark, rows))
+    texts, patterns_of = _with_patterns(spark, rows, held)
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("learned", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = []
-            for text in pc.fill_null(batch.column("text"), "").to_pylist():
-                fixed, learned = all_spans(text, patterns.value)
+            for text, patterns in zip(pc.fill_null(batch.column("text"), "").to_pylist(), patterns_of(batch)):
+                fixed, learned = all_spans(text, patterns)
                 both = sorted([(*s, False) for s in fixed] + [(*s, True) for s in learned])
                 found.append([{"kind": KINDS[k], "start": a, "end": b, "learned": new} for a, k, b, new in both])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(span))], ["doc_id", "found"])
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {id_type}, found array<struct<kind:string,start:long,end:long,learned:boolean>>")
+    return texts.mapInArrow(run, f"doc_id {id_type}, found array<struct<kind:string,start:long,end:long,learned:boolean>>")
 
 
 def redact(text: str, spans: list[Span]) -> str:
@@ -197,20 +240,22 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def redacted(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def redacted(spark: SparkSession, docs: DataFrame, held: int = HELD_PATTERNS) -> DataFrame:
     """The same rows and columns with personal data in ``text`` replaced; null texts stay null."""
-    patterns = spark.sparkContext.broadcast(reliable_patterns(spark, docs.select("text")))
+    rows, patterns_of = _with_patterns(spark, docs, held)
+    columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = []
-            for text in batch.column("text").to_pylist():
-                fixed, learned = all_spans(text or "", patterns.value)
+            for text, patterns in zip(batch.column("text").to_pylist(), patterns_of(batch)):
+                fixed, learned = all_spans(text or "", patterns)
                 texts.append(redact(text, fixed + learned) if fixed or learned else text)
+            batch = batch.select(columns)
             place = batch.schema.get_field_index("text")
             yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.column(place).type))
 
-    return docs.mapInArrow(run, docs.schema)
+    return rows.mapInArrow(run, docs.schema)
 
 
 def documents_with_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

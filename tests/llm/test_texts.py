@@ -156,6 +156,18 @@ def test_personal_data_is_found_by_format_and_by_context(spark):
     assert clean[10] == "ask member no. [CARD], or [EMAIL]" and clean[12] is None
 
 
+def test_patterns_are_learned_however_many_other_identifiers_there_are(spark):
+    # Made-up identifiers: five valid cards and a wrong one, then many codes that have nothing to do with them.
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "340000000000009", "30000000000004", "6011000000000004"]
+    rows = [(i, f"{prose(i, 5)} member no. {card} {prose(i, 3)}") for i, card in enumerate(cards)] + [(10, "ask member no. 4111111111111112")]
+    rows += [(100 + i, " ".join(f"part x{i}y{j}" for j in range(1000))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for held in (personal_data.HELD_PATTERNS, 0):
+        found = {r.doc_id: r.found for r in personal_data.personal_data(spark, docs, held).where("doc_id <= 10").collect()}
+        assert [(s.kind, s.start, s.end, s.learned) for s in found[10]] == [("card", 15, 31, True)]
+        assert personal_data.redacted(spark, docs, held).where("doc_id = 10").first().text == "ask member no. [CARD]"
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(spark, none).count() == 0
