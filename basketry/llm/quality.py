@@ -3,8 +3,8 @@
 A document's strength is a weighted sum of simple text statistics.  The weights make
 a good document beat a bad one with logistic probability in the difference of their
 strengths, and are fitted to pairs of one good and one bad labelled document.  The
-cut between accepted and rejected is a quantile of the strengths: the share of bad
-documents among the labelled ones.
+cut between accepted and rejected is a quantile of the strengths of all labelled
+documents: the share of bad ones among them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.common import documents, fold, id_and_text, slices, utf8_texts
+from basketry.llm.common import documents, fold, id_and_text, slices, utf8_texts, written
 from basketry.sources.tables import read_table
 
 FOLDS, HELD_OUT = 5, 0
@@ -27,6 +27,7 @@ FOLDS, HELD_OUT = 5, 0
 SAMPLE_DOCUMENTS = 20_000
 PAIRS = 200_000
 THRESHOLD = 0.3  # the score of a document at the cut
+CUT_ACCURACY = 1_000_000  # the cut is off by one in so many labelled documents at most
 
 
 def statistics(text: bytes) -> list[float]:
@@ -60,17 +61,11 @@ def statistics(text: bytes) -> list[float]:
 
 @dataclass
 class Ranking:
-    """Fitted weights over standardised statistics, and the strength at the cut."""
+    """Fitted weights over standardised statistics."""
 
     mean: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
-    cut: float
-
-    def scores(self, statistics_: np.ndarray) -> np.ndarray:
-        """0 to 1; ``THRESHOLD`` at the cut."""
-        strength = self.strength(statistics_) - self.cut + math.log(THRESHOLD / (1 - THRESHOLD))
-        return 1 / (1 + np.exp(-np.clip(strength, -500, 500)))
 
     def strength(self, statistics_: np.ndarray) -> np.ndarray:
         return np.clip((statistics_ - self.mean) / self.spread, -8, 8) @ self.weights
@@ -80,7 +75,7 @@ def fit(values: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float
     """Fit weights by Newton steps on the logistic loss of pairwise differences; without both labels all documents tie."""
     width = values.shape[1] if values.ndim == 2 else 0
     if not good.any() or good.all():
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+        return Ranking(np.zeros(width), np.ones(width), np.zeros(width))
     mean, spread = values.mean(axis=0), np.maximum(values.std(axis=0), 1e-6)
     scaled = np.clip((values - mean) / spread, -8, 8)
     draw = np.random.default_rng(0)
@@ -95,25 +90,36 @@ def fit(values: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float
         weights += step
         if np.abs(step).max() < 1e-6:
             break
-    return Ranking(mean, spread, weights, float(np.quantile(scaled @ weights, 1 - good.mean())))
+    return Ranking(mean, spread, weights)
 
 
 def _measured(rows: DataFrame, keep: str, kind: str, ranking=None) -> DataFrame:
-    """Statistics of each row, or its score where a ranking is given, beside one column kept as it is."""
+    """Statistics of each row, or its strength where a ranking is given, beside one column kept as it is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values = np.array([statistics(t) for t in utf8_texts(batch)])
-            out = pa.array(list(values)) if ranking is None else pa.array(ranking.value.scores(values))
+            out = pa.array(list(values)) if ranking is None else pa.array(ranking.value.strength(values))
             yield pa.RecordBatch.from_arrays([batch.column(keep), out], [keep, "measured"])
 
     return rows.select(keep, "text").mapInArrow(run, f"{keep} {kind}, measured {'array<double>' if ranking is None else 'double'}")
 
 
+def _usable(labels: DataFrame) -> DataFrame:
+    """Labels of documents outside the held-out fold."""
+    return labels.where("quality is not null and doc_id is not null").where(fold(F.col("doc_id"), FOLDS) != HELD_OUT).select("doc_id", "quality")
+
+
+def cut_between(strengths: DataFrame, labels: DataFrame) -> float:
+    """The strength that as large a share of all labelled documents stays below as is bad."""
+    known = strengths.join(_usable(labels), "doc_id")
+    bad = known.agg(F.avg((F.col("quality") != 1).cast("double"))).first()[0]
+    return 0.0 if bad is None else known.agg(F.percentile_approx("measured", bad, CUT_ACCURACY)).first()[0]
+
+
 def learn_ranking(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Ranking:
     """Fit the ranking on at most ``sample`` labelled documents outside the held-out fold."""
-    usable = labels.where("quality is not null and doc_id is not null").where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    chosen = usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
+    chosen = _usable(labels).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
     rows = id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("quality", "text")
     known = _measured(rows, "quality", chosen.schema["quality"].dataType.simpleString()).toArrow()
     values = np.array(known.column("measured").to_pylist())
@@ -128,10 +134,12 @@ def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, samp
     """
     ranking = spark.sparkContext.broadcast(learn_ranking(docs, labels, sample))
     rows = id_and_text(docs)
-    scored = _measured(rows, "doc_id", rows.schema["doc_id"].dataType.simpleString(), ranking)
-    return scored.select(
-        "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), F.col("measured").alias("score"),
-        (F.col("measured") >= THRESHOLD).cast("int").alias("predicted"),
+    strengths = written(spark, _measured(rows, "doc_id", rows.schema["doc_id"].dataType.simpleString(), ranking), "strengths")
+    cut = cut_between(strengths, labels)
+    above = F.greatest(F.lit(-500.0), F.least(F.lit(500.0), F.col("measured") - cut + math.log(THRESHOLD / (1 - THRESHOLD))))
+    return strengths.select(
+        "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), (1 / (1 + F.exp(-above))).alias("score"),
+        (F.col("measured") >= cut).cast("int").alias("predicted"),
     )
 
 

@@ -70,6 +70,15 @@ def test_quality_ranks_held_out_documents(spark, tables):
     assert np.mean([r.predicted == labels[r.doc_id] for r in held]) > 0.95
 
 
+def test_the_cut_covers_all_labelled_documents(spark, tables):
+    docs = read_table(spark, tables["sf0.01"], "documents")
+    # Made-up labels that the texts do not explain, so good and bad documents overlap around the cut.
+    labels = docs.select("doc_id", (F.pmod(F.xxhash64("doc_id", F.lit("label")), F.lit(10)) < 3).cast("int").alias("quality")).distinct()
+    known = {r.doc_id: r.quality for r in labels.collect() if fold_of(r.doc_id, quality.FOLDS) != quality.HELD_OUT}
+    rows = [r for r in quality.quality_scores(spark, docs, labels, sample=40).collect() if r.doc_id in known]
+    assert np.mean([r.predicted for r in rows]) == pytest.approx(np.mean([known[r.doc_id] for r in rows]), abs=0.005)
+
+
 def test_quality_of_odd_texts_and_without_labels(spark, odd):
     labels = spark.createDataFrame([(5, 1), (4, None)], "doc_id long, quality int")
     assert {round(r.score, 9) for r in quality.quality_scores(spark, odd, labels).collect()} == {0.3}
