@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from basketry.schemas import IMMOBILE_TYPES, MOBILE_TYPES
 
-ON_UNKNOWN = ("fail", "null")
+ON_UNKNOWN = ("null", "fail")
 
 
-def mobility(robot_type: Column, on_unknown: str = "fail") -> Column:
+def mobility(robot_type: Column, on_unknown: str = "null") -> Column:
     """'Mobile' or 'Immobile' by exact type name (case and spaces matter).
 
-    Any other type, NULL included, raises a job error under ``on_unknown='fail'``
-    and gives NULL under ``on_unknown='null'``.  The error is raised inside the
+    Any other type, NULL included, gives NULL under ``on_unknown='null'`` and
+    raises a job error under ``on_unknown='fail'``.  The error is raised inside the
     executors by ``raise_error`` so no row has to leave the JVM.
     """
     if on_unknown not in ON_UNKNOWN:

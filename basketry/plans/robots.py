@@ -31,8 +31,8 @@ def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
 PROJECT_RENAME_SQL = "SELECT robot_id, robot_type AS type, universal_id AS robot_uuid FROM robots"
 
 
-def classify_mobility(spark: SparkSession, tables_dir: str, on_unknown: str = "fail") -> DataFrame:
-    """Each robot with 'Mobile' or 'Immobile'; an unknown type fails the job (or gives NULL)."""
+def classify_mobility(spark: SparkSession, tables_dir: str, on_unknown: str = "null") -> DataFrame:
+    """Each robot with 'Mobile' or 'Immobile'; an unknown type gives NULL, or fails the job under ``on_unknown='fail'``."""
     df = robots(spark, tables_dir)
     if on_unknown == "fail":
         df = df.where(require_known_type(F.col("robot_type")))
@@ -41,6 +41,15 @@ def classify_mobility(spark: SparkSession, tables_dir: str, on_unknown: str = "f
     )
 
 
+CLASSIFY_MOBILITY_SQL = """
+SELECT robot_id, robot_type,
+       CASE WHEN robot_type IN ('AMR', 'AGV', 'Humanoid', 'Hybrid') THEN 'Mobile'
+            WHEN robot_type IN ('Articulated Robot', 'Cobot') THEN 'Immobile' END AS mobility,
+       universal_id
+FROM robots
+"""
+
+
 def format_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each robot as a ' , '-joined line and in record form ``RobotRecord(a,b,c)``."""
     cols = [F.col("robot_id"), F.col("robot_type"), F.col("universal_id")]

@@ -55,6 +55,7 @@ CASES = [
     (geography.continent_spend, geography.CONTINENT_SPEND_SQL),
     (geography.segment_continent_spend, geography.SEGMENT_CONTINENT_SPEND_SQL),
     (robots.project_rename, robots.PROJECT_RENAME_SQL),
+    (robots.classify_mobility, robots.CLASSIFY_MOBILITY_SQL),
     (robots.format_records, robots.FORMAT_RECORDS_SQL),
     (robots.robot_mobility_report, robots.ROBOT_MOBILITY_REPORT_SQL),
     (robots.robot_record_conversions, robots.ROBOT_RECORD_CONVERSIONS_SQL),
@@ -101,18 +102,3 @@ def _con(path: str):
 def test_matches_reference_sql(spark, tables, scale, job, sql):
     path = tables[scale]
     assert_same(job(spark, path), _con(path), sql)
-
-
-MOBILITY_OR_NULL_SQL = """
-SELECT robot_id, robot_type,
-       CASE WHEN robot_type IN ('AMR', 'AGV', 'Humanoid', 'Hybrid') THEN 'Mobile'
-            WHEN robot_type IN ('Articulated Robot', 'Cobot') THEN 'Immobile' END AS mobility,
-       universal_id
-FROM robots
-"""
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_mobility_with_null_for_unknown_types(spark, tables, scale):
-    path = tables[scale]
-    assert_same(robots.classify_mobility(spark, path, on_unknown="null"), _con(path), MOBILITY_OR_NULL_SQL)

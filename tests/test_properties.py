@@ -247,9 +247,9 @@ def test_applying_updates_through_the_change_log_equals_a_new_version(spark, tab
 def test_command_line_runs_a_job_into_a_new_folder(spark, tables, scratch, capsys):
     from basketry.cli import jobs, main
 
-    assert len(jobs()) == 79
     assert main(["--list"]) == 0
-    assert "top_purchasers:" in capsys.readouterr().out
+    listed = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == sorted(jobs()) and "top_purchasers" in listed
     out = f"{scratch}/top"
     assert main(["top_purchasers", tables["sf0.001"], out]) == 0
     from basketry.plans.spending import top_purchasers
