@@ -3,11 +3,17 @@
 Every stage reads what the one before kept.  All but the last return the columns of
 ``documents``; each result is written as Parquet under the shared checkpoint folder, so a
 lost executor never costs more than the stage at hand.
+
+A row is known by the file that holds it and its place there, since ids may be missing or
+shared by different texts.  So no stage copies its texts to number them, and decisions come
+back as the short list of rows to drop, which leaves the texts where they are as long as Spark
+can send that list to every task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.common import documents, written
@@ -19,37 +25,52 @@ from basketry.llm.simhash import near_duplicates
 from basketry.sources.tables import read_table
 
 
-def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows with a key of their own each, as ids may be missing or shared by different texts."""
-    return written(spark, docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+def _place(docs: DataFrame) -> tuple[Column, Column]:
+    """The file that holds a row, and the row's number there."""
+    told = docs.metadataColumn("_metadata")
+    return told["file_path"], told["row_index"]
+
+
+def _stored(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows as they lie in files; a table that comes from none is written first."""
+    try:
+        docs.select(*_place(docs))
+        return docs
+    except AnalysisException:
+        return written(spark, docs, "stored-documents")
+
+
+def _by_place(docs: DataFrame) -> DataFrame:
+    """Each text under a key of its row; keys go by the document's id, rows without one last."""
+    file, row = _place(docs)
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", file.alias("file"), row.alias("row"))
+    return docs.select(key.alias("doc_id"), "text")
 
 
-def _by_key(keyed: DataFrame) -> DataFrame:
-    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+def _without(spark: SparkSession, docs: DataFrame, judged: DataFrame, label: str) -> DataFrame:
+    """The rows of ``docs`` that ``judged``, by the keys of :func:`_by_place`, does not name."""
+    dropped = written(spark, judged.select("doc_id.file", "doc_id.row"), label)
+    file, row = _place(docs)
+    return docs.join(dropped, (file == dropped["file"]) & (row == dropped["row"]), "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words of any language."""
-    keyed = _keyed(spark, docs)
-    rejected = identify(spark, _by_key(keyed), keyed).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("row_key"))
-    return keyed.join(written(spark, rejected, "no-language"), "row_key", "left_anti").select(*docs.columns)
+    docs = _stored(spark, docs)
+    return _without(spark, docs, identify(spark, _by_place(docs), docs).where(F.col("lang_pred") == UNKNOWN), "no-language")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, one without an id only where none has any."""
-    keyed = _keyed(spark, docs)
-    groups = near_duplicates(spark, _by_key(keyed)).select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("row_key")
-    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first).select("row_key")
-    return keyed.join(written(spark, kept, "distinct-documents"), "row_key", "left_semi").select(*docs.columns)
+    docs = _stored(spark, docs)
+    return _without(spark, docs, near_duplicates(spark, _by_place(docs)).where("doc_id <> component_id"), "repeated-documents")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that benchmark passages contaminate."""
-    keyed = _keyed(spark, docs)
-    found = with_verdict(contamination(spark, _by_key(keyed), read_table(spark, sf_dir, "benchmark")))
-    dropped = written(spark, found.where("contaminated").select(F.col("doc_id").alias("row_key")), "contaminated")
-    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    docs = _stored(spark, docs)
+    found = with_verdict(contamination(spark, _by_place(docs), read_table(spark, sf_dir, "benchmark")))
+    return _without(spark, docs, found.where("contaminated"), "contaminated")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
