@@ -13,9 +13,8 @@ languages are spliced together, which is what teaches the transitions.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,6 @@ LEXICON_WORDS = 20_000
 TABLE_BITS = 16
 PIECE_BYTES = 1 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
 _MIX = np.random.default_rng(7).integers(1, 1 << 62, (16, 256)).astype(np.uint64)  # hash of a byte at a place in its word
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _IS_LETTER = np.array([97 <= b < 123 or b >= 128 for b in range(256)])
@@ -206,10 +204,15 @@ def training_sample(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFram
     """``text, lang`` of at most ``sample`` labelled documents outside the held-out fold, alike many per language; excerpts of long ones."""
     rows = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     rows = rows.where(fold(F.col("doc_id"), FOLDS) != HELD_OUT)
-    languages = max(1, docs.where("lang is not null").agg(F.countDistinct("lang")).first()[0])
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-    chosen = ranked.where(F.col("place") <= max(1, sample // languages)).select("doc_id", "lang").distinct()
+    counts = rows.groupBy("lang").count().collect()  # one row per language, as in the model
+    wanted = max(1, sample // max(1, len(counts)))
+    # The first hashes by rank lie far below these limits, so only about twice the sample is ranked.
+    limits = [(r["lang"], int(min(1.0, (2 * wanted + 100) / r["count"]) * (2**63 - 2**10))) for r in counts]
+    place = F.xxhash64("doc_id").bitwiseAND(F.lit(2**63 - 1))
+    near = rows.join(F.broadcast(rows.sparkSession.createDataFrame(limits, "lang string, near long")), "lang").where(place <= F.col("near"))
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
+    ranked = near.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    chosen = ranked.where(F.col("place") <= wanted).select("doc_id", "lang").distinct()
     return rows.join(F.broadcast(chosen), ["doc_id", "lang"]).select(_excerpt(F.col("doc_id"), F.col("text")).alias("text"), "lang")
 
 
@@ -240,20 +243,21 @@ def languages_of(spark: SparkSession, docs: DataFrame, field: Field) -> DataFram
 
     Texts that are null or have no letters are ``und`` with score 0.  Repeated rows are each returned.
     """
-    model = spark.sparkContext.broadcast(field)
+    model = spark.sparkContext.broadcast([getattr(field, f.name) for f in fields(field)])  # plain arrays: workers may lack the class
     rows = id_and_text(docs)
     names = field.languages
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        field = Field(*model.value)
         for batch in slices(batches):
             texts = pc.fill_null(batch.column("text"), "").to_pylist()
-            shares = document_shares(model.value, texts) if names else np.zeros((len(texts), 1))
+            shares = document_shares(field, texts) if names else np.zeros((len(texts), 1))
             best = shares.argmax(axis=1)
-            fine = [bool(names) and s > 0 and bool(_LETTER.search(t)) for t, s in zip(texts, shares.max(axis=1))]
+            fine = [bool(names) and s > 0 and any(map(str.isalpha, t)) for t, s in zip(texts, shares.max(axis=1))]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"), pa.array([names[b] if f else UNKNOWN for b, f in zip(best, fine)]),
-                    pa.array([min(1.0, float(s[b])) if f else 0.0 for s, b, f in zip(shares, best, fine)]),
+                    pa.array([min(1.0, round(float(s[b]), 6)) if f else 0.0 for s, b, f in zip(shares, best, fine)]),
                     pa.array([list(zip(names, map(float, s))) if f else [] for s, f in zip(shares, fine)], pa.map_(pa.string(), pa.float64())),
                 ],
                 ["doc_id", "lang_pred", "score", "shares"],
@@ -266,7 +270,8 @@ def languages_of(spark: SparkSession, docs: DataFrame, field: Field) -> DataFram
 def identify(spark: SparkSession, docs: DataFrame, labelled: DataFrame | None = None, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Train on ``labelled`` (``docs`` by default; needs ``lang``) and label every row of ``docs``."""
     known = training_sample(docs if labelled is None else labelled, sample).toArrow()
-    return languages_of(spark, docs, learn(known.column("text").to_pylist(), known.column("lang").to_pylist()))
+    texts, languages = zip(*sorted(zip(*(known.column(c).to_pylist() for c in ("text", "lang"))))) if known.num_rows else ((), ())
+    return languages_of(spark, docs, learn(list(texts), list(languages)))
 
 
 def identified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ QUERY_EVERY = 20
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 8192
 LEAF_VECTORS = 256
+PLAIN = 2.0**17  # components below this have exact scores in floating point, with room for 2^13 ranks and 2^12 dimensions
 _NONE = np.iinfo(np.int64).min
 
 
@@ -107,6 +108,19 @@ def best_in_shard(
     return query, ids[slots - 1 - found % slots], found // slots
 
 
+def best_by_exact_scores(
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`best_in_shard` for components of any size, pair by pair; scores beyond 64 bits count as the largest or smallest."""
+    found = []
+    whole = [[int(x) for x in v] for v in vectors]
+    for place, (own, query) in enumerate(zip(query_ids, queries)):
+        query = [int(x) for x in query]
+        scores = ((-max(_NONE + 1, min(2**63 - 1, sum(map(int.__mul__, query, v)))), int(i)) for i, v in zip(ids, whole) if i != own)
+        found += [(place, i, -score) for score, i in heapq.nsmallest(k, scores)]
+    return tuple(np.array(column, np.int64) for column in (zip(*found) if found else ([], [], [])))
+
+
 _HITS = "query long, query_id long, vec_id long, score long"
 
 
@@ -123,8 +137,17 @@ def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
         query_ids = right.column("vec_id").to_numpy()
         floors = right.column("floor").fill_null(_NONE).to_numpy()
-        query, ids, scores = best_in_shard(left.column("vec_id").to_numpy(), matrix(left), query_ids, matrix(right), floors, k)
-        return pa.table({"query": right.column("query").to_numpy()[query], "query_id": query_ids[query], "vec_id": ids, "score": scores})
+        ids, vectors, asked = left.column("vec_id").to_numpy(), matrix(left), matrix(right)
+        plain, usual = (np.abs(x).max(axis=1, initial=0) < PLAIN for x in (vectors, asked))
+        parts = [(np.flatnonzero(usual), *best_in_shard(ids[plain], vectors[plain], query_ids[usual], asked[usual], floors[usual], k))] if plain.any() else []
+        for some, others in ((usual, ~plain), (~usual, plain | ~plain)):  # the few vectors with huge components
+            if some.any() and others.any():
+                parts.append((np.flatnonzero(some), *best_by_exact_scores(ids[others], vectors[others], query_ids[some], asked[some], k)))
+        query = np.concatenate([rows[at] for rows, at, _, _ in parts])
+        return pa.table({
+            "query": right.column("query").to_numpy()[query], "query_id": query_ids[query],
+            "vec_id": np.concatenate([found for _, _, found, _ in parts]), "score": np.concatenate([scores for *_, scores in parts]),
+        })
 
     keys = ["dims", "shard", "block"]
     vectors, queries = vectors.toDF(*vectors.columns), queries.toDF(*queries.columns)  # both may come from one table
@@ -140,7 +163,7 @@ def top_k(
     Both inputs have ``vec_id`` and ``embedding``.  Components count as ``floor(64 * x)``; ties go to the
     smaller id.  Vectors that are null or hold null or non-finite components, and rows without an id, take
     no part; a query is compared with vectors of its own length, and never with rows of its own id.  Repeated
-    query rows are each answered in full.
+    query rows are each answered in full.  Scores that 64 bits cannot hold count as the largest or smallest number.
     """
 
     def usable(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.common import documents, id_and_text, slices, written
+from basketry.llm.common import documents, free_name, id_and_text, slices, written
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -65,7 +65,7 @@ def fixed_formats(text: str) -> list[Span]:
     """Spans of all identifiers with a known format, by start, then kind."""
     found = [(a, 0, b) for a, b in _emails(text)]
     if _DIGIT.search(text):
-        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 14 and 14 <= len(digits := _NOT_DIGIT.sub("", m[0])) <= 19 and passes_luhn(digits):
                 found.append((m.start(), 2, m.end()))
@@ -77,7 +77,10 @@ def patterns_before(text: str, start: int) -> list[str]:
     """The last word and the last two words before a position that begins a word."""
     if start and not text[start - 1].isspace():
         return []
-    words = text[max(0, start - 80) : start].lower().split()[-2:]
+    size = 80
+    while len(words := text[max(0, start - size) : start].lower().split()) < 3 and size < start:
+        size *= 8  # the first word found may be cut
+    words = words[-2:]
     return [" ".join(words[-n:]) for n in range(1, len(words) + 1)]
 
 
@@ -178,20 +181,22 @@ def _with_patterns(
         patterns = spark.sparkContext.broadcast({r[0]: r[1] for r in found})
         return rows, lambda batch: repeat(patterns.value, batch.num_rows)
 
+    row_key, row_patterns = free_name(rows, "row_key"), free_name(rows, "row_patterns")
+
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             pairs = []
-            for key, text in zip(batch.column("row_key").to_pylist(), pc.fill_null(batch.column("text"), "").to_pylist()):
+            for key, text in zip(batch.column(row_key).to_pylist(), pc.fill_null(batch.column("text"), "").to_pylist()):
                 before = {p for start, _ in likely_identifiers(text, fixed_formats(text)) for p in patterns_before(text, start)}
                 pairs += [(key, p) for p in before]
             keys, names = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(names, pa.string())], ["row_key", "pattern"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(names, pa.string())], [row_key, "pattern"])
 
-    keyed = written(spark, rows.withColumn("row_key", F.monotonically_increasing_id()), "keyed-texts")
-    own = keyed.select("row_key", "text").mapInArrow(asked, "row_key long, pattern string").join(written(spark, learned, "reliable-patterns"), "pattern")
-    own = own.groupBy("row_key").agg(F.collect_list(F.struct("pattern", "kind")).alias("row_patterns"))
-    return keyed.join(own, "row_key", "left"), lambda batch: (
-        {p["pattern"]: p["kind"] for p in of or []} for of in batch.column("row_patterns").to_pylist()
+    keyed = written(spark, rows.withColumn(row_key, F.monotonically_increasing_id()), "keyed-texts")
+    own = keyed.select(row_key, "text").mapInArrow(asked, f"{row_key} long, pattern string").join(written(spark, learned, "reliable-patterns"), "pattern")
+    own = own.groupBy(row_key).agg(F.collect_list(F.struct("pattern", "kind")).alias(row_patterns))
+    return keyed.join(own, row_key, "left"), lambda batch: (
+        {p["pattern"]: p["kind"] for p in of or []} for of in batch.column(row_patterns).to_pylist()
     )
 
 

@@ -68,7 +68,7 @@ class Ranking:
     weights: np.ndarray
 
     def strength(self, statistics_: np.ndarray) -> np.ndarray:
-        return np.clip((statistics_ - self.mean) / self.spread, -8, 8) @ self.weights
+        return (np.clip((statistics_ - self.mean) / self.spread, -8, 8) * self.weights).sum(axis=-1)
 
 
 def fit(values: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3) -> Ranking:
@@ -99,7 +99,7 @@ def _measured(rows: DataFrame, keep: str, kind: str, ranking=None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values = np.array([statistics(t) for t in utf8_texts(batch)])
-            out = pa.array(list(values)) if ranking is None else pa.array(ranking.value.strength(values))
+            out = pa.array(list(values)) if ranking is None else pa.array(Ranking(*ranking.value).strength(values))
             yield pa.RecordBatch.from_arrays([batch.column(keep), out], [keep, "measured"])
 
     return rows.select(keep, "text").mapInArrow(run, f"{keep} {kind}, measured {'array<double>' if ranking is None else 'double'}")
@@ -122,8 +122,9 @@ def learn_ranking(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUM
     chosen = _usable(labels).orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample)
     rows = id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("quality", "text")
     known = _measured(rows, "quality", chosen.schema["quality"].dataType.simpleString()).toArrow()
-    values = np.array(known.column("measured").to_pylist())
-    return fit(values, known.column("quality").to_numpy() == 1)
+    # In an order of their own, so that the fit does not depend on how the rows were spread.
+    ranked = sorted(zip(known.column("measured").to_pylist(), known.column("quality").to_pylist()))
+    return fit(np.array([m for m, _ in ranked]), np.array([q == 1 for _, q in ranked], bool))
 
 
 def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -132,14 +133,16 @@ def quality_scores(spark: SparkSession, docs: DataFrame, labels: DataFrame, samp
     Null and empty texts are scored by the statistics of a text without words.  Repeated rows are each
     returned.  Without labels of both kinds every document scores ``THRESHOLD``.
     """
-    ranking = spark.sparkContext.broadcast(learn_ranking(docs, labels, sample))
+    fitted = learn_ranking(docs, labels, sample)
+    ranking = spark.sparkContext.broadcast((fitted.mean, fitted.spread, fitted.weights))  # plain arrays: workers may lack the class
     rows = id_and_text(docs)
     strengths = written(spark, _measured(rows, "doc_id", rows.schema["doc_id"].dataType.simpleString(), ranking), "strengths")
     cut = cut_between(strengths, labels)
     above = F.greatest(F.lit(-500.0), F.least(F.lit(500.0), F.col("measured") - cut + math.log(THRESHOLD / (1 - THRESHOLD))))
+    score = F.round(1 / (1 + F.exp(-above)), 12)  # exactly the threshold at the cut
     return strengths.select(
-        "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), (1 / (1 + F.exp(-above))).alias("score"),
-        (F.col("measured") >= cut).cast("int").alias("predicted"),
+        "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), score.alias("score"),
+        (score >= THRESHOLD).cast("int").alias("predicted"),
     )
 
 

@@ -3,7 +3,8 @@
 Hosts that rules allow pages of are trusted seeds, hosts that a rule blocks whole are
 distrusted seeds.  Trust follows links by personalised PageRank: what trusted hosts link
 to gains trust.  Distrust follows links backwards: a host gains distrust by the share of
-its links that lead to blocked hosts, however many others link there.  A host is blocked when its distrust passes a threshold and its trust.
+its links that lead to blocked hosts, however many others link there.  A host is blocked
+when its distrust passes a threshold and its trust.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from basketry.sources.tables import read_table
 # (verdict, host, path): a rule covers the host, its subdomains, and paths that start with the path.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 DAMPING = 0.85
-ITERATIONS = 8
+SETTLED = 1e-6  # change of a score, as a share of a seed's own, from which it counts as settled
 # Share of an average host's distrust from which a host is blocked.
 DISTRUST = 0.1
 
@@ -58,20 +59,25 @@ def host_links(pages: DataFrame) -> DataFrame:
     ).where("a <> '' and b <> '' and a <> b").distinct()
 
 
-def spread(spark: SparkSession, links: DataFrame, seeds: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS) -> DataFrame:
+def spread(spark: SparkSession, links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Scores ``(host, score)`` that pass from ``a`` to ``b`` by each link's ``share``, restarting at ``seeds`` (hosts, all weighted alike).
 
-    Hosts out of reach are absent, and a host without links keeps what reaches it.
+    Goes on until no score changes any more.  Hosts out of reach are absent, and a host without links
+    keeps what reaches it.
     """
     weighted = links.select("a", "b", (damping * F.col("share")).alias("part"))
     start = seeds.select("host", F.lit(1.0 - damping).alias("score"))
-    ranks = start
-    for done in range(1, iterations + 1):
-        moved = ranks.join(weighted, F.col("host") == F.col("a")).select(F.col("b").alias("host"), (F.col("score") * F.col("part")).alias("score"))
-        ranks = start.union(moved).groupBy("host").agg(F.sum("score").alias("score"))
-        if done % 4 == 0:
-            ranks = written(spark, ranks, "host-ranks")
-    return ranks
+    before = start
+    while True:
+        ranks = before
+        for _ in range(4):
+            moved = ranks.join(weighted, F.col("host") == F.col("a")).select(F.col("b").alias("host"), (F.col("score") * F.col("part")).alias("score"))
+            ranks = start.union(moved).groupBy("host").agg(F.sum("score").alias("score"))
+        ranks = written(spark, ranks, "host-ranks")
+        change = ranks.union(before.select("host", -F.col("score"))).groupBy("host").agg(F.abs(F.sum("score")).alias("change"))
+        if (change.agg(F.max("change")).first()[0] or 0) <= SETTLED * (1 - damping):
+            return ranks
+        before = ranks
 
 
 def url_verdicts(spark: SparkSession, pages: DataFrame, rules=RULES, distrust: float = DISTRUST) -> DataFrame:
