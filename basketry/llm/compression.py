@@ -6,11 +6,13 @@ likely as the context has distinct followers) leads to the next shorter context,
 the bytes already ruled out are excluded.  A context is known from ``LEAST`` occurrences
 on, however large the corpus is.
 
-A byte's cost depends on the ``ORDER`` bytes before it only, so slices of documents ask
-for the costs of their distinct runs of bytes.  Requests go to buckets by the last
-``NEAR`` bytes of the context: a bucket sees all counts of the longer contexts, and the
-counts of the shorter ones, of which there are few, are known to all.  No task ever holds
-the whole model.
+A byte's cost depends on the ``ORDER`` bytes before it only.  So the documents are cut into
+slices, and each slice asks for the costs of its distinct runs of bytes.  Runs are dealt into
+buckets by the last ``NEAR`` bytes of the context, so that a bucket holds all that is counted
+for its longer contexts; the counts of the shorter ones, of which there are few, are known to
+all.  Counts are added up within groups of slices first, and then over all groups.  What comes
+out, the costs of a bucket's distinct runs, goes back to each group of slices.  No task ever
+holds the whole model, nor all requests for a context.
 
 The same way every document gets a baseline: its log probability under smoothed word
 frequencies of the training texts.
@@ -19,7 +21,8 @@ frequencies of the training texts.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -37,8 +40,9 @@ LEAST = 2
 FOLDS, HELD_OUT = 5, 1
 END = 0xFF  # never part of UTF-8; closes a text and is the context its first byte sees
 COUNTED_BYTES = 1 << 20  # text whose contexts are looked at together, at some 60 bytes of memory each
-# Words or runs of bytes, as asked for by all slices, that one task adds up.
-BUCKET_KEYS = 1 << 21
+SLICE_BYTES = 32 << 20
+GROUP_SLICES = 256  # slices whose requests may meet in one task
+BUCKET_KEYS = 1 << 21  # words or runs of bytes, as asked for by a group of slices, that one task adds up
 _NEAR_MASK = (1 << 8 * NEAR) - 1
 _MIX = 0x9E3779  # odd, so that it can be undone
 _UNMIX = pow(_MIX, -1, _NEAR_MASK + 1)
@@ -56,20 +60,22 @@ def gram_codes(stream: np.ndarray, order: int = ORDER, skip: int = 0) -> np.ndar
     ``stream`` is a series of texts closed by ``END``; contexts of a text begin with ``END`` and never look further back.
     The first ``skip`` bytes are context only.
     """
+    padded = np.concatenate([np.full(order, END, np.uint8), stream]).astype(np.int64)
     codes = np.zeros(len(stream), np.int64)
-    padded = np.concatenate([np.full(order, END, np.uint8), stream])
-    open_ = np.ones(len(stream), bool)
     for back in range(order + 1):
-        byte = padded[order - back : order - back + len(stream)].astype(np.int64)
-        codes |= np.where(open_, byte, END) << (8 * back)
-        if back:
-            open_ &= byte != END
+        codes |= padded[order - back : order - back + len(stream)] << (8 * back)
+    ends = np.flatnonzero(stream == END)
+    for back in range(1, order):  # all that lies beyond the last text's end is END as well
+        after = ends[ends + back < len(stream)] + back
+        codes[after] |= (1 << 8 * (order + 1)) - (1 << 8 * (back + 1))
     return codes[skip:]
 
 
 def grams(stream: np.ndarray, order: int = ORDER, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The distinct :func:`gram_codes` and how often each occurs."""
-    return np.unique(gram_codes(stream, order, skip), return_counts=True)
+    codes = np.sort(gram_codes(stream, order, skip))
+    firsts = np.flatnonzero(np.diff(codes, prepend=codes[:1] - 1))
+    return codes[firsts], np.diff(firsts, append=len(codes))
 
 
 def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -170,99 +176,123 @@ def short_contexts(sliced: DataFrame, order: int) -> tuple[np.ndarray, Chances]:
     return codes[by_code], with_contexts(codes[by_code], n[by_code], range(min(order + 1, NEAR)))
 
 
+def _word_hashes(words: Iterable[bytes], n: int) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
+
+
 def _read_slices(rows: DataFrame, order: int) -> DataFrame:
-    """One row per slice of documents: its text, distinct words and runs of bytes with training counts, and each token's word."""
+    """One row per slice of documents: its text, and its distinct words and runs of bytes with their training counts."""
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             texts, ids = utf8_texts(batch), batch.column("doc_id")
-            words: dict[bytes, int] = {_END_WORD: 0}
-            tokens, sizes = [], []
-            for text in texts:
-                before = len(tokens)
-                tokens += [words.setdefault(w, len(words)) for w in text.lower().split()]
-                tokens.append(0)
-                sizes.append(len(tokens) - before)
             trains = [fold_of(i, FOLDS) != HELD_OUT for i in ids.to_pylist()]
-            learned = np.repeat(trains, sizes)
-            token = np.array(tokens, np.uint32)
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-            order_ = np.argsort(hashes)
-            place = np.empty(len(hashes), np.uint32)
-            place[order_] = np.arange(len(hashes), dtype=np.uint32)
-            trained = np.bincount(token[learned], minlength=len(words))[order_].astype(np.uint32)
-            del tokens, words
-            parts = []
-            for wanted in (True, False):  # held-out texts only ask
+            words: Counter = Counter()
+            for text, own in zip(texts, trains):
+                if own:
+                    words.update(text.lower().split())
+                else:  # held-out texts only ask
+                    words.update(dict.fromkeys(text.lower().split(), 0))
+            words[_END_WORD] = sum(trains)
+            hashes = _word_hashes(words, len(words))
+            by_hash = np.argsort(hashes)
+            trained = np.fromiter(words.values(), np.uint32, len(words))[by_hash]
+            del words
+            parts: list = []
+            for wanted in (True, False):
                 stream = joined([text for text, own in zip(texts, trains) if own == wanted])
                 for piece, before in pieces(stream, order):
                     codes, counts = grams(piece, order, before)
                     parts.append((codes, counts * wanted))
+                    if len(parts) == 9:
+                        parts = [added_up(parts)]
             codes, counts = added_up(parts)
             keys = keys_of(codes)
             by_key = np.argsort(keys)
             blob = lambda x: pa.array([x], pa.binary())
-            lists = [pa.ListArray.from_arrays([0, batch.num_rows], x) for x in (ids, pa.array(sizes, pa.int64()))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), *lists, blob(pa.compress(joined(texts), "zstd", asbytes=True)), pa.array([sum(map(len, texts)) + len(texts)]),
-                 blob(packed(place[token])), pa.array([len(hashes)]), blob(_steps(hashes[order_])), blob(packed(trained)),
+                [pa.array([number]), pa.ListArray.from_arrays([0, batch.num_rows], ids),
+                 blob(pa.compress(joined(texts), "zstd", asbytes=True)), pa.array([sum(map(len, texts)) + len(texts)]),
+                 pa.array([len(hashes)]), blob(_steps(hashes[by_hash])), blob(packed(trained)),
                  pa.array([len(keys)]), blob(_steps(keys[by_key])), blob(packed(counts[by_key].astype(np.uint32)))],
-                ["slice", "doc_id", "n_tokens", "text", "n_bytes", "tokens", "n_words", "words", "word_counts", "n_grams", "grams", "gram_counts"],
+                ["slice", "doc_id", "text", "n_bytes", "n_words", "words", "word_counts", "n_grams", "grams", "gram_counts"],
             )
             number += 1
 
     return rows.mapInArrow(
-        run, f"slice long, doc_id array<{id_type}>, n_tokens array<long>, text binary, n_bytes long, tokens binary, "
+        run, f"slice long, doc_id array<{id_type}>, text binary, n_bytes long, "
         "n_words long, words binary, word_counts binary, n_grams long, grams binary, gram_counts binary"
     )
 
 
-def _answers(sliced: DataFrame, kind: str, answer: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """What ``answer`` makes of the distinct keys of a bucket and their counts over all slices, for every slice's own keys.
+def _keys_in(group: pa.Table) -> list[np.ndarray]:
+    return [np.cumsum(unpacked(x, np.uint64)) for x in group.column("keys").to_pylist()]
+
+
+def _summed(requests: DataFrame, by: list[str], answer: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """The distinct keys of each group with their summed counts, or with what ``answer`` makes of keys and counts."""
+
+    def add(group: pa.Table) -> pa.Table:
+        parts = zip(_keys_in(group), (unpacked(x, np.uint64) for x in group.column("counts").to_pylist()))
+        keys, counts = added_up(list(parts))
+        values = counts if answer is None else answer(keys, counts)
+        return pa.table({
+            **{c: group.column(c).slice(0, 1) for c in by}, "keys": pa.array([_steps(keys)], pa.binary()), "counts": pa.array([packed(values)], pa.binary()),
+            "distinct": [int((counts > 0).sum())], "total": [int(counts.sum())],
+        })
+
+    return requests.groupBy(*by).applyInArrow(add, ", ".join(f"{c} int" for c in by) + ", keys binary, counts binary, distinct long, total long")
+
+
+def _answers(
+    spark: SparkSession, sliced: DataFrame, kind: str, answer: Callable[[np.ndarray, np.ndarray], np.ndarray] | None, value: type
+) -> tuple[DataFrame, DataFrame]:
+    """The model's rows ``bucket, keys, counts, distinct, total``, and for every slice and bucket the values of the slice's own keys.
 
     ``kind`` is ``word`` or ``gram``; buckets are ranges of keys.
     """
-    asked = sliced.agg(F.sum(f"n_{kind}s")).first()[0] or 0
-    bits = min(8 * NEAR, max(0, math.ceil(math.log2(max(1, asked / BUCKET_KEYS)))))
+    asked, n_slices = sliced.agg(F.sum(f"n_{kind}s"), F.count("*")).first()
+    groups = max(1, -(-n_slices // GROUP_SLICES))
+    bits = min(8 * NEAR, max(0, math.ceil(math.log2(max(1, (asked or 0) / groups / BUCKET_KEYS)))))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("slice", f"{kind}s", f"{kind}_counts"))):
-                keys, counts = np.cumsum(unpacked(keys, np.uint64)), unpacked(counts, np.uint32)
+                keys, counts = np.cumsum(unpacked(keys, np.uint64)), unpacked(counts, np.uint32).astype(np.uint64)
                 edges = np.searchsorted(keys, np.array([b << (64 - bits) for b in range(1, 1 << bits)], np.uint64)) if bits else []
                 cuts = [0, *map(int, edges), len(keys)]
                 filled = [(b, x, y) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if x < y]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([b for b, _, _ in filled], pa.int32()), pa.array([number] * len(filled), pa.int64()),
-                     pa.array([_steps(keys[x:y]) for _, x, y in filled], pa.binary()),
+                    [pa.array([b for b, _, _ in filled], pa.int32()), pa.array([hash(number) % groups] * len(filled), pa.int32()),
+                     pa.array([number] * len(filled), pa.int64()), pa.array([_steps(keys[x:y]) for _, x, y in filled], pa.binary()),
                      pa.array([packed(counts[x:y]) for _, x, y in filled], pa.binary())],
-                    ["bucket", "slice", "keys", "counts"],
+                    ["bucket", "part", "slice", "keys", "counts"],
                 )
 
-    def add(group: pa.Table) -> pa.Table:
-        keys = [np.cumsum(unpacked(x, np.uint64)) for x in group.column("keys").to_pylist()]
-        counts = np.concatenate([unpacked(x, np.uint32) for x in group.column("counts").to_pylist()])
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(place, counts, len(distinct))
-        parts = np.split(answer(distinct, totals)[place], np.cumsum([len(k) for k in keys])[:-1])
-        once = np.zeros((2, group.num_rows), np.int64)
-        once[:, 0] = int((totals > 0).sum()), int(totals.sum())
-        return pa.table({
-            "slice": group.column("slice"), "bucket": group.column("bucket"), "answers": pa.array([packed(p) for p in parts], pa.binary()),
-            "distinct": once[0], "total": once[1],
-        })
-
-    requests = sliced.select("slice", f"{kind}s", f"{kind}_counts").mapInArrow(split, "bucket int, slice long, keys binary, counts binary")
-    return requests.groupBy("bucket").applyInArrow(add, "slice long, bucket int, answers binary, distinct long, total long")
-
-
-def _score(texts: np.ndarray, costs: np.ndarray, order: int) -> np.ndarray:
-    """log10 probability of each text of a stream, given the cost of each of its distinct keys in order."""
-    found = [np.unique(keys_of(gram_codes(piece, order, before)), return_inverse=True) for piece, before in pieces(texts, order)]
-    keys = np.unique(np.concatenate([own for own, _ in found]))
-    spent = np.concatenate([costs[np.searchsorted(keys, own)][place] for own, place in found])
+    def look_up(left: pa.Table, right: pa.Table) -> pa.Table:
+        known, values = _keys_in(right)[0], unpacked(right.column("counts")[0].as_py(), value)
+        found = [packed(values[np.searchsorted(known, keys)]) for keys in _keys_in(left)]
+        return pa.table({"slice": left.column("slice"), "bucket": left.column("bucket"), "answers": pa.array(found, pa.binary())}) if left.num_rows else (
+            pa.table({"slice": pa.array([], pa.int64()), "bucket": pa.array([], pa.int32()), "answers": pa.array([], pa.binary())}))
+
+    requests = sliced.select("slice", f"{kind}s", f"{kind}_counts").mapInArrow(split, "bucket int, part int, slice long, keys binary, counts binary")
+    partial = _summed(requests, ["bucket", "part"]) if groups > 1 else requests
+    model = written(spark, _summed(partial, ["bucket"], answer), f"{kind}-model")
+    sent = model.select("bucket", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"), "keys", "counts")
+    asking = requests.select("bucket", "part", "slice", "keys")
+    return model, asking.groupBy("bucket", "part").cogroup(sent.groupBy("bucket", "part")).applyInArrow(look_up, "slice long, bucket int, answers binary")
+
+
+def _score(texts: np.ndarray, keys: np.ndarray, costs: np.ndarray, order: int) -> np.ndarray:
+    """log10 probability of each text of a stream, given its distinct keys in order and their costs."""
+    spent = np.empty(len(texts), np.float32)
+    done = 0
+    for piece, before in pieces(texts, order):
+        own, place = np.unique(keys_of(gram_codes(piece, order, before)), return_inverse=True)
+        spent[done : done + len(place)] = costs[np.searchsorted(keys, own)][place]
+        done += len(place)
     ends = np.flatnonzero(texts == END) + 1
     return np.add.reduceat(spent, np.concatenate([[0], ends[:-1]]), dtype=np.float64)
 
@@ -286,31 +316,38 @@ def text_scores(spark: SparkSession, docs: DataFrame, order: int = ORDER) -> Dat
         place = np.searchsorted(short, codes & _NEAR_MASK)
         return np.log10(with_contexts(codes, counts, range(NEAR, order + 1), Chances(*(x[place] for x in chances))).chance).astype(np.float32)
 
-    totals = written(spark, _answers(sliced, "word", lambda _, counts: counts.astype(np.uint64)), "word-totals")
-    costs = _answers(sliced, "gram", costs_of)
-    distinct, known = (x or 0 for x in totals.agg(F.sum("distinct"), F.sum("total")).first())
+    words, word_counts = _answers(spark, sliced, "word", None, np.uint64)
+    _, costs = _answers(spark, sliced, "gram", costs_of, np.float32)
+    distinct, known = (x or 0 for x in words.agg(F.sum("distinct"), F.sum("total")).first())
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def finish(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.slice(0, 1)
         answers = sorted(zip(*(right.column(c).to_pylist() for c in ("kind", "bucket", "answers"))))
         of = lambda kind, type_: np.concatenate([unpacked(x, type_) for k, _, x in answers if k == kind])
-        counts = of("word", np.uint64).astype(np.float64)
-        token = unpacked(row.column("tokens")[0].as_py(), np.uint32)
-        sizes = row.column("n_tokens").combine_chunks().flatten()
-        starts = np.concatenate([[0], np.cumsum(sizes.to_numpy())[:-1]])
-        logs = np.log10((counts + 0.5) / (known + 0.5 * (distinct + 1)))
         texts = np.frombuffer(pa.decompress(row.column("text")[0].as_py(), row.column("n_bytes")[0].as_py(), "zstd", asbytes=True), np.uint8)
+        places: dict[bytes, int] = {_END_WORD: 0}
+        tokens = [
+            np.fromiter((places.setdefault(w, len(places)) for w in [*text.lower().split(), _END_WORD]), np.uint32)
+            for text in texts.tobytes().split(b"\xff")[:-1]
+        ]
+        sizes = np.array([len(t) for t in tokens])
+        starts = np.cumsum(sizes) - sizes
+        counts = np.empty(len(places))
+        counts[np.argsort(_word_hashes(places, len(places)))] = of("word", np.uint64)
+        token = np.concatenate(tokens)
+        logs = np.log10((counts + 0.5) / (known + 0.5 * (distinct + 1)))
+        keys = np.cumsum(unpacked(row.column("grams")[0].as_py(), np.uint64))
         return pa.table({
             "doc_id": row.column("doc_id").combine_chunks().flatten(), "n_tokens": sizes,
             "n_known": np.add.reduceat((counts > 0).astype(np.int64)[token], starts),
-            "base_score": np.add.reduceat(logs[token], starts), "score": _score(texts, of("gram", np.float32), order),
+            "base_score": np.add.reduceat(logs[token], starts), "score": _score(texts, keys, of("gram", np.float32), order),
         })
 
-    answers = totals.withColumn("kind", F.lit("word")).union(costs.withColumn("kind", F.lit("gram")))
-    scored = sliced.select("slice", "doc_id", "n_tokens", "text", "n_bytes", "tokens").groupBy("slice").cogroup(
-        answers.select("slice", "kind", "bucket", "answers").groupBy("slice")
-    ).applyInArrow(finish, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
+    answers = word_counts.withColumn("kind", F.lit("word")).union(costs.withColumn("kind", F.lit("gram")))
+    scored = sliced.select("slice", "doc_id", "text", "n_bytes", "grams").groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        finish, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
+    )
     return scored.select(
         "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "n_tokens", "n_known",
         F.lit(known).cast("long").alias("train_tokens"), "base_score", "score",
