@@ -287,14 +287,15 @@ def _answers(
 
 def _score(texts: np.ndarray, keys: np.ndarray, costs: np.ndarray, order: int) -> np.ndarray:
     """log10 probability of each text of a stream, given its distinct keys in order and their costs."""
-    spent = np.empty(len(texts), np.float32)
-    done = 0
+    total = np.zeros(np.count_nonzero(texts == END))
+    first = 0
     for piece, before in pieces(texts, order):
         own, place = np.unique(keys_of(gram_codes(piece, order, before)), return_inverse=True)
-        spent[done : done + len(place)] = costs[np.searchsorted(keys, own)][place]
-        done += len(place)
-    ends = np.flatnonzero(texts == END) + 1
-    return np.add.reduceat(spent, np.concatenate([[0], ends[:-1]]), dtype=np.float64)
+        closed = np.cumsum(piece[before:] == END)
+        spent = np.bincount(np.concatenate([[0], closed[:-1]]), costs[np.searchsorted(keys, own)][place])
+        total[first : first + len(spent)] += spent
+        first += int(closed[-1])
+    return total
 
 
 def text_scores(spark: SparkSession, docs: DataFrame, order: int = ORDER) -> DataFrame:
@@ -326,6 +327,9 @@ def text_scores(spark: SparkSession, docs: DataFrame, order: int = ORDER) -> Dat
         answers = sorted(zip(*(right.column(c).to_pylist() for c in ("kind", "bucket", "answers"))))
         of = lambda kind, type_: np.concatenate([unpacked(x, type_) for k, _, x in answers if k == kind])
         texts = np.frombuffer(pa.decompress(row.column("text")[0].as_py(), row.column("n_bytes")[0].as_py(), "zstd", asbytes=True), np.uint8)
+        keys = np.cumsum(unpacked(row.column("grams")[0].as_py(), np.uint64))
+        score = _score(texts, keys, of("gram", np.float32), order)
+        del keys
         places: dict[bytes, int] = {_END_WORD: 0}
         tokens = [
             np.fromiter((places.setdefault(w, len(places)) for w in [*text.lower().split(), _END_WORD]), np.uint32)
@@ -337,11 +341,10 @@ def text_scores(spark: SparkSession, docs: DataFrame, order: int = ORDER) -> Dat
         counts[np.argsort(_word_hashes(places, len(places)))] = of("word", np.uint64)
         token = np.concatenate(tokens)
         logs = np.log10((counts + 0.5) / (known + 0.5 * (distinct + 1)))
-        keys = np.cumsum(unpacked(row.column("grams")[0].as_py(), np.uint64))
         return pa.table({
             "doc_id": row.column("doc_id").combine_chunks().flatten(), "n_tokens": sizes,
             "n_known": np.add.reduceat((counts > 0).astype(np.int64)[token], starts),
-            "base_score": np.add.reduceat(logs[token], starts), "score": _score(texts, keys, of("gram", np.float32), order),
+            "base_score": np.add.reduceat(logs[token], starts), "score": score,
         })
 
     answers = word_counts.withColumn("kind", F.lit("word")).union(costs.withColumn("kind", F.lit("gram")))
