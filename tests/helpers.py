@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "purchaselog", "purchase_updates", "user_removals", "customerlog", "camp_log", "robots", "cities",
-    "continents", "search_pairs", "digit_inputs",
+    "continents", "search_pairs", "digit_inputs", "rated_conversations",
 ]
 
 
