@@ -41,6 +41,16 @@ def write_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: st
     return target
 
 
+def stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to a fresh folder under the shared work root and read it back.
+
+    What follows starts from the written files: it is computed once, and a lost executor costs a re-read.
+    """
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # Target size of one shuffle or scan partition: large enough to amortise task
 # overhead, small enough to sort and aggregate in executor memory without spilling much.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
