@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.plans import camp, changes, generated, geography, publishing, robots, sampling, spending, store, text
+from basketry.plans import camp, changes, generated, geography, publishing, robots, sampling, similarity, spending, store, text, timeline
 from basketry.streaming import updates
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -25,7 +25,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every job of the package by name."""
-    modules = [camp, changes, generated, geography, publishing, robots, sampling, spending, store, text, updates]
+    modules = [camp, changes, generated, geography, publishing, robots, sampling, similarity, spending, store, text, timeline, updates]
     found: dict[str, Job] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):

@@ -185,13 +185,11 @@ def spend_by_continent(amounts: DataFrame, continents: DataFrame) -> DataFrame:
 def lookup(users: DataFrame, lookup_table: DataFrame, columns: list[str]) -> DataFrame:
     """Each distinct user joined to the lookup row with the same (country, id).
 
-    Repeated users are collapsed by grouping on the key, which leaves them
-    hash-partitioned and sorted by (country, id); the sort-merge join reuses that
-    order, so only the lookup table is shuffled a second time.
+    Copies of a user are removed after the join, which leaves the rows partitioned and
+    sorted by (country, id), so the store is shuffled and sorted once.
     """
-    distinct = users.dropDuplicates(["country", "id"])
     right = lookup_table.select("country", "id", *columns)
-    return distinct.join(right, ["country", "id"], "inner")
+    return users.join(right, ["country", "id"], "inner").dropDuplicates(["country", "id"])
 
 
 def lookup_misses(users: DataFrame, lookup_table: DataFrame) -> DataFrame:

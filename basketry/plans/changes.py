@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from basketry.functions import repairs
 from basketry.functions.spend import purchase_total
-from basketry.operators.changes import change_history, latest_changes, merge_changes, split_null_keys, upsert_batch, without_removed
+from basketry.operators.changes import change_history, latest_changes, merge_changes, split_null_keys, upsert_batch
 from basketry.operators.users import user_amounts
 from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import COUNTRIES, USER_COLUMNS, USER_KEY, USER_RECORD
+from basketry.session import stored
 from basketry.sources.store import UserStore
 from basketry.sources.tables import bind_record, read_table
 
@@ -144,14 +145,16 @@ def apply_user_removals(spark: SparkSession, tables_dir: str, store_root: str |
 
     A removal beats a change of the same second.  Removals are applied to the merged rows,
     whose change times say whether a user came back since, so neither the order of arrival
-    nor repeated delivery matters.  The result is written as a new store version.
+    nor repeated delivery matters.  The result is written as a new store version, and the store
+    remembers the removals, so that no later job brings those users back with older changes.
     """
     store = open_store(spark, store_root)
     if store.current_version() is None:
         load_store(store, _users(spark, tables_dir))
     merged = merge_changes(store.read(with_meta=True), _updates(spark, tables_dir), keyed=True)
     store.quarantine(merged.rejected, "apply-removals")
-    store.commit(without_removed(merged.table, read_table(spark, tables_dir, "user_removals")), "changes and removals")
+    store.record_removals(read_table(spark, tables_dir, "user_removals"))
+    store.commit(merged.table, "changes and removals")
     return store.read()
 
 
@@ -162,6 +165,47 @@ SELECT * FROM ({APPLY_PURCHASE_UPDATES_SQL}) u WHERE NOT EXISTS (
 """
 
 
+def batch_outcomes(store: UserStore) -> DataFrame:
+    """Per delivery batch in the change log: its changes, and how many of them replace, insert or are superseded."""
+    order = F.struct("changed_at", "change_id")
+    once = store.pending_changes().select(*USER_KEY, "batch_id", "changed_at", "change_id").distinct()
+    winners = once.groupBy(*USER_KEY).agg(F.max(order).alias("last"))
+    known = store.read(store.current_version()).select(*USER_KEY, F.lit(True).alias("known"))
+    judged = once.join(winners.join(known, USER_KEY, "left"), USER_KEY).withColumn("wins", order == F.col("last"))
+    count = lambda condition: F.count_if(condition)
+    return judged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("changes"), count(F.col("wins") & F.col("known").isNotNull()).alias("replaced"),
+        count(F.col("wins") & F.col("known").isNull()).alias("inserted"), count(~F.col("wins")).alias("superseded"),
+    )
+
+
+def store_compaction(spark: SparkSession, tables_dir: str, keep: int = 1, store_root: str | None = None) -> DataFrame:
+    """Fold the change log into a new store version and drop versions past retention; reports what each batch came to.
+
+    ``keep`` earlier versions stay readable.  Nothing is dropped before the new version is complete, and only what
+    this run wrote itself; other folders past retention are listed in the store's quarantine as ``past-retention``.
+    """
+    store = open_store(spark, store_root)
+    if store.current_version() is None:
+        load_store(store, _users(spark, tables_dir))
+    apply_updates(store, _updates(spark, tables_dir), into="log")
+    report = stored(spark, batch_outcomes(store), "compaction-report")
+    store.compact()
+    left = store.retire(keep).where("not dropped")
+    if left.take(1):
+        store.quarantine(left, "past-retention")
+    return report
+
+
+STORE_COMPACTION_SQL = """
+WITH ch AS (SELECT DISTINCT country, id, batch_id, change_id, changed_at FROM purchase_updates),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY country, id ORDER BY changed_at DESC, change_id DESC) = 1 AS wins,
+                  (country, id) IN (SELECT (country, id) FROM purchaselog) AS known FROM ch)
+SELECT batch_id, count(*), count(*) FILTER (wins AND known), count(*) FILTER (wins AND NOT known), count(*) FILTER (NOT wins)
+FROM ranked GROUP BY batch_id
+"""
+
+
 def repair_user_store(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Every user with country, username and phone number repaired, and whether anything changed.
 
@@ -252,6 +296,7 @@ FROM win w LEFT JOIN tot o ON w.country = o.country AND w.id = o.id
 # Jobs of this module that run from a tables folder alone.
 JOBS = [
     "apply_user_removals",
+    "store_compaction",
     "repair_user_store",
     "latest_user_changes",
     "sink_bulk_write",

@@ -196,8 +196,46 @@ LEFT JOIN continents k ON u.country = k.country
 GROUP BY 1, 2
 """
 
+
+def spend_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend by continent, country and customer segment with a subtotal at every level.
+
+    ``level`` names what a row totals: ``segment`` (one segment of a country), ``country``, ``continent`` or
+    ``all``; columns below that level are NULL.  Users without a customer row have segment ``none``, those
+    without a known segment ``unknown``.  Users are summed per country and segment first, so the subtotals
+    are made from a small table.
+    """
+    amounts = user_amounts(read_table(spark, tables_dir, "purchaselog"))
+    segment = F.coalesce("segment", F.lit("unknown")).alias("segment")
+    customers = read_table(spark, tables_dir, "customerlog").select("country", "id", segment)
+    pairs = amounts.join(customers, ["country", "id"], "left").groupBy("country", F.coalesce("segment", F.lit("none")).alias("segment")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("total_amount").alias("total_spend")
+    )
+    places = read_table(spark, tables_dir, "continents").select(F.col("country").alias("_cont_key"), "continent")
+    joined = joins.outer_join_dimension(pairs, places, "country", "_cont_key", "left")
+    continent = F.when(F.col("_has_dim").isNull(), F.lit(UNKNOWN_CONTINENT)).otherwise(F.col("continent"))
+    rolled = joined.select(continent.alias("continent"), "country", "segment", "users", "total_spend").rollup("continent", "country", "segment").agg(
+        F.grouping_id().alias("folded"), F.sum("users").alias("users"), F.sum("total_spend").alias("total_spend")
+    )
+    level = F.when(F.col("folded") == 0, "segment").when(F.col("folded") == 1, "country").when(F.col("folded") == 3, "continent").otherwise("all")
+    return rolled.select(level.alias("level"), "continent", "country", "segment", "users", "total_spend")
+
+
+SPEND_SUBTOTALS_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN k.country IS NULL THEN 'Unknown Continent' ELSE k.continent END AS continent, u.country,
+         CASE WHEN c.id IS NULL THEN 'none' ELSE coalesce(c.segment, 'unknown') END AS segment, u.total_amount AS t
+  FROM ({DISTINCT_USER_TOTALS_SQL}) u LEFT JOIN customerlog c ON u.country = c.country AND u.id = c.id
+  LEFT JOIN continents k ON u.country = k.country)
+SELECT 'segment', continent, country, segment, count(*), CAST(sum(t) AS BIGINT) FROM s GROUP BY ALL
+UNION ALL SELECT 'country', continent, country, NULL, count(*), CAST(sum(t) AS BIGINT) FROM s GROUP BY ALL
+UNION ALL SELECT 'continent', continent, NULL, NULL, count(*), CAST(sum(t) AS BIGINT) FROM s GROUP BY ALL
+UNION ALL SELECT 'all', NULL, NULL, NULL, count(*), CAST(sum(t) AS BIGINT) FROM s HAVING count(*) > 0
+"""
+
 # Jobs of this module that run from a tables folder alone.
 JOBS = [
+    "spend_subtotals",
     "join_inner_pairs",
     "join_left_pairs",
     "join_inner_flat",

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.patterns import NAME_FORMAT, PHONE_FORMAT
+from basketry.functions.spend import purchase_total
 from basketry.operators import aggregates, joins
 from basketry.operators.filters import keep_equal, keep_in
+from basketry.operators.layout import write_by_two_columns
 from basketry.operators.users import distinct_users, user_amounts
+from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import COUNTRIES, REPORT_COUNTRIES, USER_RECORD
+from basketry.session import fresh_dir
 from basketry.sources.records import roundtrip
-from basketry.sources.tables import bind_record, read_table, scan_narrow as narrow, table_path
+from basketry.sources.tables import bind_record, read_source, read_table, scan_narrow as narrow, table_path
 
 NARROW_RECORD = T.StructType([USER_RECORD["username"], USER_RECORD["purchases"]])
 
@@ -263,8 +267,31 @@ SELECT a, b, p.n, x.n, y.n, p.n / x.n, CAST(p.n AS DOUBLE) * t.n / (CAST(x.n AS
 FROM pairs p JOIN sizes x ON x.name = a JOIN sizes y ON y.name = b, buyers t WHERE 100 * p.n >= t.n
 """
 
+
+def store_by_two_columns(spark: SparkSession, tables_dir: str, files: int | None = None, path: str | None = None) -> DataFrame:
+    """The user store in an order in which filters on id and on total spend both read few files; lists the files.
+
+    There is a file for every million users, and 64 at least.
+    """
+    stored_users = distinct_users(users(spark, tables_dir)).withColumn("total_spend", purchase_total("purchases"))
+    files = files or max(64, users(spark, tables_dir).count() // 1_000_000)
+    return write_by_two_columns(spark, stored_users, "id", "total_spend", path or fresh_dir(spark, "store-by-two-columns"), files)
+
+
+def import_user_store(
+    spark: SparkSession, fmt: str, name: str, options: dict[str, str] | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Load the user store from a source in any storage format; exact repeated rows are stored once.
+
+    Loading the same source into the same store again writes an equal version.
+    """
+    store = open_store(spark, store_root)
+    load_store(store, read_source(spark, fmt, name, options), f"import from {fmt}")
+    return store.read()
+
 # Jobs of this module that run from a tables folder alone.
 JOBS = [
+    "store_by_two_columns",
     "items_bought_together",
     "scan_table",
     "scan_typed",

@@ -9,7 +9,7 @@ from basketry.operators import timeline
 from basketry.operators.changes import merge_changes, without_removed
 from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import USER_COLUMNS, USER_KEY
-from basketry.session import fresh_dir
+from basketry.session import fresh_dir, stored
 from basketry.sources.tables import read_table
 
 
@@ -109,11 +109,9 @@ def restore_missing_values(spark: SparkSession, tables_dir: str, store_root: str
     if store.current_version() is None:
         load_store(store, users)
     current = merge_changes(store.read(with_meta=True), changes, keyed=True).table
-    restored = timeline.restored_users(users, changes, removals).hint("rebalance")
-    target = fresh_dir(spark, "restored-users")
-    restored.write.parquet(target)
-    restored = spark.read.schema(restored.schema).parquet(target)
+    restored = stored(spark, timeline.restored_users(users, changes, removals), "restored-users")
     order = current.select(*USER_KEY, "_changed_at", "_change_id", "_edit")
+    store.record_removals(removals)
     store.commit(restored.select(*USER_COLUMNS).join(order, USER_KEY, "left"), "missing values restored")
     return restored
 

@@ -41,6 +41,11 @@ USER_CHANGE = T.StructType(
     + list(USER_RECORD.fields)
 )
 
+# A request to remove a user.
+USER_REMOVAL = T.StructType(
+    [T.StructField("removal_id", T.LongType()), T.StructField("removed_at", T.TimestampType())] + list(USER_RECORD.fields[:2])
+)
+
 # A user joined to its purchase total (purchases replaced by the sum of prices).
 PURCHASE_COST = T.StructType(
     list(USER_RECORD.fields[:5]) + [T.StructField("total_amount", T.LongType())]

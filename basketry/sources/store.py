@@ -20,6 +20,13 @@ the change-log entries logged after it (merge on read).  ``compact`` folds
 those entries into a new version.  Stored rows carry the time and id of the
 change that produced them and count later edits, so merges are idempotent and
 order-independent (see ``operators.changes``).
+
+Removed users stay removed: the store remembers removals with their times
+(``_removals/``) and applies them to every version it writes and every merge it
+reads, so only a change made after the removal brings a user back.
+
+Folders are only ever added, except that :meth:`UserStore.retire` deletes old
+ones that the same object wrote.
 """
 
 from __future__ import annotations
@@ -31,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.operators.changes import META, as_store_rows, merge_changes, split_null_keys
+from basketry.operators.changes import META, as_store_rows, merge_changes, split_null_keys, without_removed
 from basketry.schemas import USER_CHANGE, USER_COLUMNS, USER_KEY, USER_RECORD
 
 STORED = T.StructType(
@@ -65,6 +72,9 @@ LOG = T.StructType(
     ]
 )
 
+# Removals applied so far: the time of the latest one of each key and run.
+REMOVED = T.StructType(USER_RECORD.fields[:2] + [T.StructField("removed_at", T.TimestampType())])
+
 NO_SEQ = -1
 
 
@@ -90,6 +100,7 @@ class UserStore:
         self._version: int | None = None
         self._through = NO_SEQ
         self._last_seq = NO_SEQ
+        self._made: dict[str, int] = {}  # change-log entries and versions written by this object, by number
 
     @property
     def log_path(self) -> str:
@@ -148,6 +159,24 @@ class UserStore:
         """Remember merged batches; after a stop before this, they are merged again, which changes nothing."""
         batches.select(*BATCHES.fieldNames()).write.mode("append").parquet(f"{self.root}/_batches")
 
+    def removals(self) -> DataFrame | None:
+        """Removals applied to the store so far, or None."""
+        try:
+            return self.spark.read.schema(REMOVED).parquet(f"{self.root}/_removals")
+        except Exception as exc:
+            if _missing(exc):
+                return None
+            raise
+
+    def record_removals(self, removals: DataFrame) -> None:
+        """Remember removal requests; every later version and merge leaves those users out unless they changed since."""
+        latest = removals.groupBy(*USER_KEY).agg(F.max("removed_at").alias("removed_at"))
+        latest.write.mode("append").parquet(f"{self.root}/_removals")
+
+    def _without_removed(self, rows: DataFrame) -> DataFrame:
+        removals = self.removals()
+        return rows if removals is None else without_removed(rows, removals)
+
     def committed_epochs(self) -> set[int]:
         """Streaming epochs whose changes are committed (one per micro-batch)."""
         rows = (
@@ -199,7 +228,7 @@ class UserStore:
             base = base.join(small, on, "left_semi")
             if pending is not None:
                 pending = pending.join(small, on, "left_semi")
-        rows = merge_changes(base, pending, keyed=True).table if merge else base
+        rows = self._without_removed(merge_changes(base, pending, keyed=True).table) if merge else base
         return rows.select(*(USER_COLUMNS + (META if with_meta else [])))
 
     def _stored(self, path: str) -> DataFrame:
@@ -239,6 +268,7 @@ class UserStore:
         """
         if "_changed_at" not in rows.columns:
             rows = as_store_rows(rows)
+        rows = self._without_removed(rows)
         current = self.current_version()
         version = 1 if current is None else current + 1
         path = self.version_path(version)
@@ -262,6 +292,7 @@ class UserStore:
             kind="version", through_seq=self._last_seq,
         )
         self._version, self._through = version, self._last_seq
+        self._made[path] = version
         return version
 
     def append_changes(
@@ -292,6 +323,7 @@ class UserStore:
             kind="changes", seq=seq,
         )
         self._last_seq = seq
+        self._made[path] = seq
         return rejected
 
     def upsert_rows(self, rows: DataFrame, note: str) -> DataFrame:
@@ -315,3 +347,26 @@ class UserStore:
     def compact(self, note: str = "compaction") -> int:
         """Fold the pending change-log entries into a new version."""
         return self.commit(self.read(with_meta=True), note)
+
+    def retire(self, keep: int = 1) -> DataFrame:
+        """Drop the versions before the newest one, ``keep`` of them aside, and the change-log entries already folded in.
+
+        Only folders that this object wrote are deleted.  Returns ``path, dropped`` of all that are past
+        retention, so the others can be removed by whoever looks after them.
+        """
+        self._load()
+        log = self.log().where(F.col("path").isNotNull()).select("path", "kind", "version", "seq").distinct()
+        old = log.where(
+            ((F.col("kind") == "version") & (F.col("version") < (self._version or 0) - keep))
+            | ((F.col("kind") == "changes") & (F.col("seq") <= self._through))
+        )
+        past = [r["path"] for r in old.select("path").collect()]
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        rows = []
+        for path in past:
+            own = self._made.pop(path, None) is not None
+            if own:
+                folder = jvm.org.apache.hadoop.fs.Path(path)
+                folder.getFileSystem(conf).delete(folder, True)
+            rows.append((path, own))
+        return self.spark.createDataFrame(rows, "path string, dropped boolean")

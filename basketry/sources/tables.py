@@ -1,6 +1,6 @@
 """Reading tables and binding them to declared records.
 
-Tables are Parquet files or folders addressed by a base folder and a table name.
+Tables are files or folders, Parquet unless set otherwise, addressed by a base folder and a table name.
 Reads go through ``spark.read`` so that Catalyst prunes columns (nested fields
 included) and pushes filters into the scan.
 """
@@ -13,14 +13,37 @@ from pyspark.sql import types as T
 from basketry.schemas import USER_RECORD
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``tables_dir`` (one Parquet file per table)."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+# Session setting that names the storage format of the tables, for tables that are not Parquet.
+FORMAT_SETTING = "basketry.tables.format"
+# Formats that hold no types of their own: the declared record gives them.
+TEXT_FORMATS = ("json", "xml", "csv")
+
+
+def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` under ``tables_dir`` (one file or folder per table, named after its format)."""
+    return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Every row and column of a stored table, in the table's own column order."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Every row and column of a stored table, in the table's own column order.
+
+    Tables are Parquet unless the session sets ``basketry.tables.format`` to another format with types, such as ``orc``.
+    """
+    fmt = spark.conf.get(FORMAT_SETTING, "parquet")
+    return spark.read.format(fmt).load(table_path(tables_dir, name, fmt))
+
+
+def read_source(
+    spark: SparkSession, fmt: str, name: str, options: dict[str, str] | None = None, record: T.StructType = USER_RECORD
+) -> DataFrame:
+    """Rows of a source in any storage format, bound by column name to ``record``; further columns are ignored.
+
+    ``name`` is a location, or the name of a catalog table under the format ``table``.
+    """
+    if fmt == "table":
+        return bind_record(spark.table(name), record)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return bind_record((reader.schema(record) if fmt in TEXT_FORMATS else reader).load(name), record)
 
 
 def scan_narrow(df: DataFrame, record: T.StructType) -> DataFrame:

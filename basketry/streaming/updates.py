@@ -25,12 +25,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.functions.spend import purchase_total
 from basketry.operators.changes import merge_changes
 from basketry.operators.ranking import top_purchasers
 from basketry.plans.sampling import load_store, open_store
-from basketry.schemas import USER_CHANGE, USER_COLUMNS
+from basketry.schemas import USER_CHANGE, USER_COLUMNS, USER_KEY, USER_REMOVAL
 from basketry.session import fresh_dir
 from basketry.sources.store import UserStore
 from basketry.sources.tables import read_table, table_path
@@ -76,12 +77,12 @@ def change_stream(
     return reader.load(folder)
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored table of a tables folder (``<name>.parquet``, one file or a folder of them) read as a change stream.
+def table_stream(spark: SparkSession, tables_dir: str, name: str, record: T.StructType = USER_CHANGE) -> DataFrame:
+    """A stored table of a tables folder (``<name>.parquet``, one file or a folder of them) read as a stream of ``record``.
 
     The path is written as a pattern: a stream can start from a single file only that way.
     """
-    return spark.readStream.schema(USER_CHANGE).format("parquet").load(table_path(tables_dir, name)[:-1] + "[t]")
+    return spark.readStream.schema(record).format("parquet").load(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 def epoch_results(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
@@ -355,8 +356,58 @@ SELECT * FROM ({_MERGED_TOTALS_SQL})
 QUALIFY total_amount = max(total_amount) OVER (PARTITION BY country)
 """
 
+
+def removals_without_return(removals: DataFrame, changes: DataFrame, days: int = 7) -> DataFrame:
+    """Removals after which the user does not change again within ``days`` days of 24 hours.
+
+    Time is cut into stretches of that length.  A user is back in time if the last change in the removal's own
+    stretch is later than the removal, or the first one in the next stretch comes early enough; so a busy key
+    costs one row per stretch, however many changes it has.
+    """
+    span = days * 86_400_000_000
+    stretch = lambda at: F.floor(F.unix_micros(at) / span)
+    seen = changes.groupBy(*USER_KEY, stretch(F.col("changed_at")).alias("stretch")).agg(
+        F.min("changed_at").alias("first_change"), F.max("changed_at").alias("last_change")
+    )
+    own = seen.select(*USER_KEY, "stretch", "last_change")
+    following = seen.select(*USER_KEY, (F.col("stretch") - 1).alias("stretch"), "first_change")
+    asked = removals.distinct().withColumn("stretch", stretch(F.col("removed_at")))
+    near = asked.join(own, [*USER_KEY, "stretch"], "left").join(following, [*USER_KEY, "stretch"], "left")
+    back = (F.col("last_change") > F.col("removed_at")) | (F.unix_micros("first_change") - F.unix_micros("removed_at") <= span)
+    return near.where(~F.coalesce(back, F.lit(False))).select(*removals.columns)
+
+
+def stream_removals_without_return(spark: SparkSession, tables_dir: str, days: int = 7, work_dir: str | None = None) -> DataFrame:
+    """Removed users who do not come back within ``days`` days, after removals and changes have streamed in.
+
+    Every micro-batch leaves the times of its removals and changes in a folder of its own, which a replay writes
+    again, so a restart with the same ``work_dir`` neither loses nor repeats any.  Nothing is dropped as late.
+    """
+    work = work_dir or fresh_dir(spark, "stream-removals")
+    none = lambda name, kind: F.lit(None).cast(kind).alias(name)
+    removed = table_stream(spark, tables_dir, "user_removals", USER_REMOVAL).select("removal_id", "removed_at", *USER_KEY, none("changed_at", "timestamp"))
+    changed = table_stream(spark, tables_dir, "purchase_updates").select(
+        none("removal_id", "long"), none("removed_at", "timestamp"), *USER_KEY, "changed_at"
+    )
+    query = (
+        removed.union(changed).writeStream.foreachBatch(lambda batch, epoch: write_epoch(batch.distinct(), f"{work}/events", epoch))
+        .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    events = spark.read.schema(removed.schema).parquet(f"{work}/events")
+    removals = events.where("removal_id is not null").select(*USER_REMOVAL.fieldNames())
+    return removals_without_return(removals, events.where("removal_id is null"), days)
+
+
+STREAM_REMOVALS_WITHOUT_RETURN_SQL = """
+SELECT DISTINCT removal_id, removed_at, country, id FROM user_removals r WHERE NOT EXISTS (
+  SELECT 1 FROM purchase_updates c WHERE c.country = r.country AND c.id = r.id
+  AND c.changed_at > r.removed_at AND c.changed_at <= r.removed_at + INTERVAL 168 HOUR)
+"""
+
 # Jobs of this module that run from a tables folder alone.
 JOBS = [
+    "stream_removals_without_return",
     "stream_purchase_updates",
     "stream_changes_per_window",
     "stream_country_spend",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import camp, changes, geography, publishing, robots, sampling, spending, store, text
+from basketry.plans import camp, changes, geography, publishing, robots, sampling, spending, store, text, timeline
 from basketry.streaming import updates
 
 from helpers import assert_same, duck
@@ -82,6 +82,10 @@ CASES = [
     (changes.repair_user_store, changes.REPAIR_USER_STORE_SQL),
     (changes.user_change_history, changes.USER_CHANGE_HISTORY_SQL),
     (changes.user_spend_changes, changes.USER_SPEND_CHANGES_SQL),
+    (changes.store_compaction, changes.STORE_COMPACTION_SQL),
+    (geography.spend_subtotals, geography.SPEND_SUBTOTALS_SQL),
+    *((getattr(timeline, name), getattr(timeline, f"{name.upper()}_SQL")) for name in timeline.JOBS),
+    (updates.stream_removals_without_return, updates.STREAM_REMOVALS_WITHOUT_RETURN_SQL),
     (updates.stream_purchase_updates, updates.STREAM_PURCHASE_UPDATES_SQL),
     (updates.stream_changes_per_window, updates.STREAM_CHANGES_PER_WINDOW_SQL),
     (updates.stream_country_spend, updates.STREAM_COUNTRY_SPEND_SQL),
