@@ -30,7 +30,7 @@ UNKNOWN = "und"
 SAMPLE_DOCUMENTS, SAMPLE_BYTES = 2000, 20_000
 LEXICON_WORDS = 20_000
 TABLE_BITS = 16
-PIECE_BYTES = 1 << 20
+SLICE_BYTES, PIECE_BYTES = 4 << 20, 1 << 19  # text labelled at once, and text whose features are held at once
 
 _MIX = np.random.default_rng(7).integers(1, 1 << 62, (16, 256)).astype(np.uint64)  # hash of a byte at a place in its word
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -249,7 +249,7 @@ def languages_of(spark: SparkSession, docs: DataFrame, field: Field) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = Field(*model.value)
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             texts = pc.fill_null(batch.column("text"), "").to_pylist()
             shares = document_shares(field, texts) if names else np.zeros((len(texts), 1))
             best = shares.argmax(axis=1)
