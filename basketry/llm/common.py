@@ -57,6 +57,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # the worker waits for its next task, and others need the room
 
 
 def utf8_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
