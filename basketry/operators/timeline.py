@@ -89,15 +89,18 @@ def users_per_day(users: DataFrame, changes: DataFrame, removals: DataFrame) ->
         F.lit(0).alias("present"), nothing.alias("spend"),
     )
     state = F.struct(*EVENT_ORDER, "present", "spend")
-    last = changed.unionByName(removed).groupBy(*USER_KEY, day_of(F.col("at")).alias("day")).agg(F.max(state).alias("state"))
-    days = last.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    line = changed.unionByName(removed)
+    span = line.select("at").agg(F.struct(day_of(F.min("at")).alias("first"), day_of(F.max("at")).alias("last"))).scalar()
+    last = line.groupBy(*USER_KEY, day_of(F.col("at")).alias("day")).agg(F.max(state).alias("state"))
     stored = user_amounts(users).select(*USER_KEY, F.lit(None).cast("date").alias("day"), F.lit(1).alias("present"), F.col("total_amount").alias("spend"))
     states = last.select(*USER_KEY, "day", "state.present", "state.spend").unionByName(stored)
     by_day = Window.partitionBy(*USER_KEY).orderBy("day")
     more = lambda c: F.col(c) - F.coalesce(F.lag(c).over(by_day), nothing)
     moved = states.select("country", "day", more("present").alias("present"), more("spend").alias("spend"))
     # The stored rows stand from the first day on.
-    per_day = moved.crossJoin(F.broadcast(days)).where("first_day is not null").groupBy("country", F.coalesce("day", "first_day").alias("day"), "last_day").agg(
+    per_day = moved.withColumn("span", span).where("span.first is not null").groupBy(
+        "country", F.coalesce("day", "span.first").alias("day"), F.col("span.last").alias("last_day")
+    ).agg(
         F.sum("present").alias("present"), F.sum("spend").alias("spend")
     )
     so_far = Window.partitionBy("country").orderBy("day")
