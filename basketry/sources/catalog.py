@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,22 +34,30 @@ def fingerprint(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count(F.lit(1)), *sums).first())
 
 
-def column_counts(table: DataFrame, name: str) -> list[DataFrame]:
+def column_counts(table: DataFrame, name: str, at_once: int = 32) -> DataFrame:
     """Per column: rows, NULLs and distinct other values.
 
-    Each column is read alone and its values are counted map-side before they are
-    shuffled, so wide rows never move and a frequent value costs no more than a rare one.
+    The values of up to ``at_once`` columns are counted in one scan, each column being a grouping
+    set of its own.  Equal values are added up map-side before they are shuffled, so wide rows
+    never move and a frequent value costs no more than a rare one.
     """
-    counts = []
-    for column in table.columns:
-        values = table.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-        counts.append(values.agg(
-            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
-            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-            F.count("value").alias("distinct_values"),
-        ))
-    return counts
+    parts = []
+    for start in range(0, len(table.columns), at_once):
+        columns = table.columns[start : start + at_once]
+        keys = [f"c{i}" for i in range(len(columns))]
+        rows = table.toDF(*[f"c{i - start}" if 0 <= i - start < at_once else f"other{i}" for i in range(len(table.columns))])
+        values = rows.groupingSets([[k] for k in keys], *keys).agg(F.count(F.lit(1)).alias("n"), *[F.grouping(k).alias(f"not_{k}") for k in keys])
+        counts = []
+        for column, key in zip(columns, keys):
+            own, value = F.col(f"not_{key}") == 0, F.col(key)
+            counts.append(F.struct(
+                F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
+                F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(own & value.isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                F.count(F.when(own & value.isNotNull(), F.lit(1))).alias("distinct_values"),
+            ))
+        parts.append(values.agg(F.array(*counts).alias("columns")).select(F.inline("columns")))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def copy_tables(
@@ -59,8 +69,5 @@ def copy_tables(
         copy = publish(rows, name, f"{folder}/{name}", source, options)
         if copy.dtypes != rows.dtypes or fingerprint(copy) != fingerprint(rows):
             raise RuntimeError(f"the copy of {name} differs from its source")
-        counts += column_counts(copy, name)
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionAll(more)
-    return result
+        counts.append(column_counts(copy, name))
+    return reduce(DataFrame.unionAll, counts)
