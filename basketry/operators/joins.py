@@ -29,16 +29,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` marked for broadcast if it is proven to hold at most ``max_rows`` rows.
 
-    Meant for small derived tables such as per-country aggregates: the table is
-    cached, counted, and broadcast from the cache (so it is computed once);
-    beyond the bound the cache is dropped, the table is returned unmarked and
-    the join shuffles instead.
+    Meant for small derived tables such as per-country aggregates: the rows are
+    fetched up to the bound, so the table is computed once and nothing stays
+    cached; beyond the bound the table is returned as it is and the join
+    shuffles instead.
     """
-    cached = df.persist()
-    if fits_broadcast(cached, max_rows):
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def outer_join_dimension(

@@ -66,6 +66,13 @@ def bottom_purchasers(costs: DataFrame) -> DataFrame:
     return _matching(costs, min_positive_spend(costs), "min_amount")
 
 
+def largest_totals(costs: DataFrame, k: int) -> DataFrame:
+    """The k largest different totals of each country."""
+    by_total = Window.partitionBy("country").orderBy(F.desc("total_amount"))
+    pairs = costs.select("country", "total_amount").distinct()
+    return pairs.withColumn("_d", F.dense_rank().over(by_total)).where(F.col("_d") <= k).drop("_d")
+
+
 def top_k(costs: DataFrame, k: int) -> DataFrame:
     """Users whose rank (1 + users of the country with a strictly larger total) is <= k.
 
@@ -87,10 +94,7 @@ def top_k(costs: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    pairs = costs.select("country", "total_amount").distinct()
-    by_total = Window.partitionBy("country").orderBy(F.desc("total_amount"))
-    top_totals = pairs.withColumn("_d", F.dense_rank().over(by_total)).where(F.col("_d") <= k).drop("_d")
-    candidates = costs.join(small_side(top_totals), ["country", "total_amount"], "left_semi").distinct()
+    candidates = costs.join(small_side(largest_totals(costs, k)), ["country", "total_amount"], "left_semi").distinct()
     counts = candidates.groupBy("country", "total_amount").agg(F.count(F.lit(1)).alias("_n"))
     above = Window.partitionBy("country").orderBy(F.desc("total_amount")).rowsBetween(
         Window.unboundedPreceding, -1

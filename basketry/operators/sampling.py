@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.hashing import HASH_RANGE, keyed_hash
+from basketry.operators.joins import small_side
 from basketry.schemas import PURCHASES, USER_COLUMNS
 
 LOCAL_LIMIT = 200_000
@@ -43,7 +44,7 @@ def _nth_smallest(cand: DataFrame, n: int) -> Cutoff:
             row = top.agg(F.max(F.struct("h", "id")).alias("m")).first()["m"]
             return int(row["h"]), int(row["id"])
         width = -(-(hi - lo) // HISTOGRAM_BUCKETS)
-        bucket = F.floor((F.col("h") - F.lit(lo)) / F.lit(width)).cast("long")
+        bucket = F.expr(f"(h - {lo}L) div {width}L")
         counts = sorted(
             (int(r["b"]), int(r["c"]))
             for r in window.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c")).collect()
@@ -192,10 +193,12 @@ def sample_per_group(
     ``dense_rank() <= n`` over (hash, id) becomes a partial ``WindowGroupLimit``
     before the shuffle, so a group holding a third of all users sends at most n
     users per task.  Copies of a user share its (hash, id), hence its dense
-    rank, which is then exactly the user's 1-based position; only the picked
-    rows are deduplicated.
+    rank, which is then exactly the user's 1-based position.  Only keys are
+    sorted; the picked users' rows are fetched afterwards and deduplicated.
     """
-    window = Window.partitionBy(group).orderBy(F.col("_h").asc(), F.col("id").asc())
-    keyed = users.select(*USER_COLUMNS).withColumn("_h", keyed_hash(seed, F.col(group), "id"))
-    ranked = keyed.withColumn("rank", F.dense_rank().over(window).cast("int"))
-    return ranked.where(F.col("rank") <= n).drop("_h").distinct()
+    window = Window.partitionBy("_g").orderBy(F.col("_h").asc(), F.col("_id").asc())
+    keys = users.select(F.col(group).alias("_g"), F.col("id").alias("_id"), keyed_hash(seed, F.col(group), "id").alias("_h"))
+    ranked = keys.withColumn("rank", F.dense_rank().over(window).cast("int"))
+    picked = small_side(ranked.where(F.col("rank") <= n).drop("_h").distinct())
+    same = F.col(group).eqNullSafe(F.col("_g")) & F.col("id").eqNullSafe(F.col("_id"))
+    return users.select(*USER_COLUMNS).join(picked, same).drop("_g", "_id").distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from basketry.operators.ranking import largest_totals
 from basketry.plans import camp, spending, store, text
 
 
@@ -20,7 +21,7 @@ def test_totals_read_only_the_price_field(spark, tables):
 
 
 def test_top_k_limits_rows_before_the_shuffle(spark, tables):
-    p = plan(spending.top_k_spenders(spark, tables["sf0.01"]))
+    p = plan(largest_totals(spending.purchase_totals(spark, tables["sf0.01"]), 3))
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
