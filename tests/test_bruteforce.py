@@ -250,3 +250,25 @@ def test_one_batch_upsert_matches_brute_force(spark, base_ids, delta):
     assert got == sorted(expected.items(), key=lambda x: x[0])
     conflicted = sorted(i for i, values in names.items() if len(values) > 1)
     assert sorted({r["id"] for r in merged.rejected.collect()}) == conflicted
+
+
+def test_items_of_repeated_users_count_once_and_nameless_items_are_one_group(spark):
+    from basketry.operators.aggregates import flatten_purchases, item_name_counts, top_item_names
+
+    tea, nameless, free = (1, "tea", 5), (2, None, 7), (3, "tea", None)
+    people = [("France", 1, [tea, nameless, free])] * 3 + [("China", 2, [tea]), ("China", 3, []), ("China", 4, None), ("Italy", 5, [nameless])]
+    item = "array<struct<item_id:int,item_name:string,item_price:int>>"
+    users = spark.createDataFrame(people, f"country string, id long, purchases {item}").repartition(3)
+    assert {tuple(r) for r in item_name_counts(users).collect()} == {("tea", 3, 2, 10), (None, 2, 2, 14)}
+    assert [tuple(r) for r in top_item_names(users).collect()] == [("tea", 3)]
+    flat = sorted(((r.id, r.item_pos, r.item_name) for r in flatten_purchases(users).collect()), key=repr)
+    assert flat == [(1, 1, "tea"), (1, 2, None), (1, 3, "tea"), (2, 1, "tea"), (3, None, None), (4, None, None), (5, 1, None)]
+
+
+def test_small_join_sides_leave_nothing_cached(spark, tables):
+    from basketry.plans.spending import top_k_spenders
+
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before = cached()
+    assert top_k_spenders(spark, tables["sf0.001"]).count() > 0
+    assert cached() == before
