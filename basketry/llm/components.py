@@ -8,18 +8,34 @@ from pyspark.sql import functions as F
 from basketry.llm.common import written
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+# A key with more than one in FREQUENT of all rows is frequent, so there are never more than FREQUENT such keys.
+FREQUENT = 10_000
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: str, total: int) -> DataFrame:
+    """Join ``facts``, one row per ``key`` with the number ``n`` of its rows, to the ``total`` rows of ``rows``.
+
+    The facts of frequent keys go to every task, so the rows of such a key stay spread; only the others are shuffled.
+    """
+    often = F.col("n") * FREQUENT > total
+    frequent = F.broadcast(facts.where(often).drop("n"))
+    others = rows.join(frequent.select(key), key, "left_anti").join(facts.where(~often).drop("n"), key)
+    return rows.join(frequent, key).unionByName(others)
+
+
+def _large_star(links: DataFrame, total: int) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).select("a", F.least("a", "m").alias("m"), "n")
+    return join_facts(both.where("b > a"), least, "a", total).select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, total: int) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
-    return down.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.toDF("a", "b"))
+    least = down.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    found = join_facts(down, least, "a", total).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return found.union(least.select("a", "m"))
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -29,7 +45,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     repeats, self-links and null ends do not matter.  Roots are rows of their own.  Alternates the
     large-star and small-star steps until nothing changes, which takes a number
     of rounds in the logarithm of the component size; no step gathers a
-    component in one place.
+    component, or the links of a node that has many, in one place.
     """
     edges = written(spark, links.toDF("a", "b").where("a <> b").distinct(), "links")
     state = None
@@ -38,5 +54,6 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         if seen[0] == 0 or seen == state:
             break
         state = seen
-        edges = written(spark, _small_star(_large_star(edges)).where("a <> b").distinct(), "links")
+        moved = written(spark, _large_star(edges, seen[0]), "moved-links")  # as many as before
+        edges = written(spark, _small_star(moved, seen[0]).where("a <> b").distinct(), "links")
     return edges.toDF("node", "root").union(edges.select("b", "b").distinct())

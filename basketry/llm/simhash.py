@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.common import documents, id_and_text, slices, utf8_texts, written
-from basketry.llm.components import connected_components
+from basketry.llm.components import connected_components, join_facts
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -183,8 +183,8 @@ def near_duplicates(
     firsts = written(spark, hashed.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "firsts")
     roots = connected_components(spark, links(firsts.select("bits"), max_distance))
     member = written(spark, roots.join(firsts, F.col("node") == F.col("bits")).select("bits", "root", "first_id"), "members")
-    least = member.groupBy("root").agg(F.min("first_id").alias("least_id"))
-    linked = member.join(least, "root").select("bits", "least_id")
+    least = member.groupBy("root").agg(F.min("first_id").alias("least_id"), F.count("*").alias("n"))
+    linked = join_facts(member, least, "root", member.count()).select("bits", "least_id")
     components = written(
         spark, firsts.join(linked, "bits", "left").select("bits", F.coalesce("least_id", "first_id").alias("component_id")), "components"
     )
