@@ -155,34 +155,25 @@ def change_history(store: DataFrame, changes: DataFrame) -> DataFrame:
 
     Version 1 is the stored row when there is one (no change id, open start);
     then the key's distinct changes follow in (changed_at, change_id) order.
-    ``valid_to`` is the next version's ``changed_at``.
-
-    A key's versions are numbered within hourly buckets of ``changed_at`` (the
-    stored row sits in a bucket before all others), so even a key holding a
-    third of all changes is spread over one task per hour.  A per-(key, hour)
-    summary, one row per hour a key changed, gives each bucket its offset (the
-    versions in earlier buckets) and the first change time of the next bucket,
-    which closes the bucket's last version.
+    ``valid_to`` is the next version's ``changed_at``.  Rows without a country or id
+    belong to no user and are left out.
+
+    Versions are numbered by key, time and change id alone; their values, with the
+    purchase lists, are attached afterwards.  A key's versions are numbered within
+    hourly buckets of ``changed_at`` (the stored row sits in a bucket before all
+    others), so even a key holding a third of all changes is spread over one task
+    per hour.  A per-(key, hour) summary, one row per hour a key changed, gives each
+    bucket its offset (the versions in earlier buckets) and the first change time of
+    the next bucket, which closes the bucket's last version.
     """
-    # Stored rows and changes are deduplicated together, in one aggregation.
-    base = store.select(
-        *USER_COLUMNS,
-        F.lit(None).cast("long").alias("change_id"),
-        F.lit(None).cast("timestamp").alias("valid_from"),
-        F.lit(0).alias("_src"),
-    )
-    ch = changes.select(
-        *USER_COLUMNS,
-        "change_id",
-        F.col("changed_at").alias("valid_from"),
-        F.lit(1).alias("_src"),
-    )
     bucket = F.coalesce(
         F.floor(F.unix_micros("valid_from") / F.lit(HISTORY_BUCKET_MICROS)).cast("long"),
         F.lit(_BEFORE_ALL_BUCKETS),
     )
-    versions = base.unionByName(ch).distinct().withColumn("_b", bucket)
-    in_bucket = Window.partitionBy(*USER_KEY, "_b").orderBy("_src", "valid_from", "change_id")
+    stored = store.select(*USER_KEY, F.lit(None).cast("long").alias("change_id"), F.lit(None).cast("timestamp").alias("valid_from"))
+    changed = changes.select(*USER_KEY, "change_id", F.col("changed_at").alias("valid_from"))
+    versions = stored.unionByName(changed).distinct().withColumn("_b", bucket)
+    in_bucket = Window.partitionBy(*USER_KEY, "_b").orderBy("valid_from", "change_id")
     local = versions.select(
         "*",
         F.row_number().over(in_bucket).alias("_lrn"),
@@ -201,15 +192,21 @@ def change_history(store: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"),
         F.lead("_first").over(by_bucket).alias("_next_first"),
     )
-    joined = local.join(offsets, [*USER_KEY, "_b"], "inner")
-    return joined.select(
-        *USER_COLUMNS,
+    numbered = local.join(offsets, [*USER_KEY, "_b"], "inner").select(
+        *USER_KEY,
         (F.col("_lrn") + F.col("_off")).cast("int").alias("version"),
         "change_id",
         "valid_from",
         F.coalesce("_lnext", "_next_first").alias("valid_to"),
         (F.col("_lnext").isNull() & F.col("_next_first").isNull()).alias("is_current"),
     )
+    # Copies of a row are equal, so any of them gives the values.
+    first = numbered.where("change_id is null").join(store.select(*USER_COLUMNS).dropDuplicates(USER_KEY), USER_KEY)
+    later = numbered.where("change_id is not null").join(
+        changes.select("change_id", *USER_VALUES).dropDuplicates(["change_id"]), "change_id"
+    )
+    columns = [*USER_COLUMNS, "version", "change_id", "valid_from", "valid_to", "is_current"]
+    return first.select(*columns).unionByName(later.select(*columns))
 
 
 def check_bulk_keys(users: DataFrame) -> Merge:

@@ -32,7 +32,7 @@ from basketry.operators.changes import merge_changes
 from basketry.operators.ranking import top_purchasers
 from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import USER_CHANGE, USER_COLUMNS, USER_KEY, USER_REMOVAL
-from basketry.session import fresh_dir
+from basketry.session import fresh_dir, stored
 from basketry.sources.store import UserStore
 from basketry.sources.tables import read_table, table_path
 
@@ -283,29 +283,34 @@ def maintain_spender_report(
 ) -> DataFrame:
     """Merge the change stream into ``store`` and keep each country's top purchasers current.
 
-    After a micro-batch only the countries it touched are re-ranked; the store
-    is partitioned by country, so their rows are found through the partition
-    column, and the report rows of untouched countries are carried over.
+    A micro-batch's users are compared with the top purchasers reported so far: nobody else can
+    have risen.  Only where all top purchasers of a country fell are all its users ranked again;
+    the store is partitioned by country, so their rows are found through the partition column.
+    The reports build on each other, so start a new ``report_root`` after other jobs changed the store.
     """
 
-    def report_of(users: DataFrame) -> DataFrame:
-        costs = users.select("country", "id", "username", purchase_total("purchases").alias("total_amount"))
-        return top_purchasers(costs)
+    def costs_of(users: DataFrame) -> DataFrame:
+        return users.select("country", "id", "username", purchase_total("purchases").alias("total_amount"))
 
     def after_commit(batch: DataFrame, epoch: int, s: UserStore) -> None:
         previous = epoch_results(spark, report_root, before=epoch)
         if previous is None:
             # No earlier report: rank the whole current store once.
-            write_epoch(report_of(s.read()), report_root, epoch)
+            write_epoch(top_purchasers(costs_of(s.read())), report_root, epoch)
             return
-        touched = batch.select("country").where(F.col("country").isNotNull()).distinct()
-        kept = previous.join(touched, "country", "left_anti")
-        fresh = report_of(s.read(keys=touched))
-        write_epoch(kept.unionByName(fresh), report_root, epoch)
+        changed = stored(spark, batch.select(*USER_KEY).dropna().distinct(), "changed-users")
+        known = previous.join(changed, USER_KEY, "left_anti").unionByName(costs_of(s.read(keys=changed)))
+        best = stored(spark, top_purchasers(stored(spark, known, "known-users")), "best-known-users")
+        before, now = (t.groupBy("country").agg(F.max("total_amount").alias(name)) for t, name in ((previous, "was"), (best, "now")))
+        fallen = stored(spark, before.join(now, "country", "left").where("now is null or now < was").select("country"), "fallen-countries")
+        if fallen.take(1):
+            again = top_purchasers(costs_of(s.read(keys=fallen)))
+            best = best.join(fallen, "country", "left_anti").unionByName(again)
+        write_epoch(best, report_root, epoch)
 
     apply_change_stream(spark, source, store, checkpoint, after_commit=after_commit)
     result = epoch_results(spark, report_root)
-    return report_of(store.read()) if result is None else result
+    return top_purchasers(costs_of(store.read())) if result is None else result
 
 
 def stream_spender_report(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

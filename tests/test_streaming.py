@@ -123,3 +123,37 @@ def test_spender_report_stream_resumes_and_matches_the_batch_report(spark, table
         merged.table.select("country", "id", "username", purchase_total(F.col("purchases")).alias("total_amount"))
     )
     assert rows(got) == rows(expected)
+
+
+def test_report_follows_top_purchasers_that_fall_rise_and_tie(spark, scratch):
+    import datetime as dt
+
+    from basketry.schemas import USER_CHANGE, USER_RECORD
+    from basketry.streaming.updates import maintain_spender_report
+
+    def user(country, number, spend):
+        return (country, number, f"user{number}", 30, None, [(1, "lamp", spend)])
+
+    # Made up for the test: (minute of the change, country, id, new total), one batch per list.
+    batches = [
+        [(1, "Chad", 1, 40)],  # the first report
+        [(2, "Chad", 2, 90), (2, "Peru", 5, 70)],  # a new leader, and a tie with the leader
+        [(3, "Chad", 2, 10), (3, "Peru", 5, 60)],  # the only leader falls below users not in the batch; one of two falls
+        [(4, "Fiji", 8, 0), (1, "Peru", 4, 500)],  # a new country, and a change older than the next one of its user
+        [(5, "Peru", 4, 20)],  # the last leader falls
+    ]
+    spends = {("Chad", 1): 50, ("Chad", 2): 30, ("Chad", 3): 35, ("Peru", 4): 70, ("Peru", 5): 5, ("Peru", 6): 60}
+    store = UserStore(spark, os.path.join(scratch, "store"))
+    load_store(store, spark.createDataFrame([user(*key, spend) for key, spend in spends.items()], USER_RECORD))
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for n, batch in enumerate(batches):
+        changes = [(10 * n + i, n, dt.datetime(2024, 1, 1, 0, at), *user(c, k, spend)) for i, (at, c, k, spend) in enumerate(batch)]
+        pq.write_table(spark.createDataFrame(changes, USER_CHANGE).toArrow(), os.path.join(feed, f"{n}.parquet"))
+        report = maintain_spender_report(
+            spark, change_stream(spark, feed, "*.parquet", max_files_per_trigger=1), store, f"{scratch}/report", f"{scratch}/checkpoint"
+        )
+        spends |= {(c, k): spend for _, c, k, spend in batch}
+        best = {c: max(s for (other, _), s in spends.items() if other == c) for c, _ in spends}
+        expected = {(c, k, s) for (c, k), s in spends.items() if s == best[c]}
+        assert sorted((r.country, r.id, r.total_amount) for r in report.collect()) == sorted(expected)
