@@ -50,6 +50,18 @@ def test_near_duplicates_are_the_components_of_close_fingerprints(spark, docs):
     assert {r.fingerprint for r in got if r.doc_id in (4, 5, 6)} == {"0" * 16}
 
 
+def test_fingerprints_hold_the_majority_of_each_bit_of_the_shingle_hashes(spark):
+    from pyspark.sql import functions as F
+
+    texts = ["One", "one\vTWO", "a b c", prose(6, 9) + " \u00c9T\u00c9 \u00c4 a\u00a0b", "x " * 50, prose(7, 300)]
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))]
+        hashes = [r[0] % 2**64 for r in spark.createDataFrame([(s,) for s in shingles], "s string").select(F.xxhash64("s")).collect()]
+        expected = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text.encode()) == expected
+
+
 @pytest.mark.parametrize("distance", [0, 1, 2, 3, 4])
 def test_links_join_exactly_what_chains_of_close_fingerprints_join(spark, monkeypatch, distance):
     monkeypatch.setattr(simhash, "REGION_FINGERPRINTS", 40)  # several regions from a few fingerprints
