@@ -48,3 +48,16 @@ def test_item_pairs_count_each_buyer_once(spark):
     users = spark.createDataFrame([user("Italy", i, items=x) for i, x in enumerate(lists)] * 2, USER_RECORD)
     found = {(r.item_name, r.other_name): (r.users, r.item_users, r.other_users, r.lift) for r in items_bought_together(users, 50).collect()}
     assert found == {("Lamp", "Cup"): (2, 2, 4, 1.0), ("Cup", "Lamp"): (2, 4, 2, 1.0)}
+
+
+def test_item_lists_are_not_moved_to_their_names(spark):
+    # made-up users: everyone buys "a", so one task would get all lists
+    users = spark.createDataFrame([("France", i, None, None, None, [(1, "a", 5), (2, f"n{i % 2}", 5)]) for i in range(8)], USER_RECORD)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = items_bought_together(users, 50)
+        assert {(r.item_name, r.other_name, r.users) for r in pairs.collect()} == {("a", "n0", 4), ("n0", "a", 4), ("a", "n1", 4), ("n1", "a", 4)}
+        assert "SortMergeJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
