@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import small_side
 from basketry.schemas import USER_COLUMNS, USER_KEY, USER_VALUES
 
 META = ["_changed_at", "_change_id", "_edit"]
@@ -77,6 +78,31 @@ def _one_per_key(rows: DataFrame) -> DataFrame:
     return last.select(*USER_KEY, *[F.col(f"w.{c}").alias(c) for c in USER_VALUES + META])
 
 
+def placed_by_key(rows: DataFrame, *aggregates) -> DataFrame:
+    """``rows`` grouped by user key after they moved, whole, to ranges of the key.
+
+    The groups come out in key order, so a write by country needs neither a shuffle nor a sort of its own.
+    """
+    return rows.repartitionByRange(*USER_KEY).groupBy(*USER_KEY).agg(*aggregates)
+
+
+def rows_to_store(rows: DataFrame, removals: DataFrame | None = None) -> DataFrame:
+    """Of each key the last row by its order fields, unless the user was removed since; placed for the write.
+
+    Rows with the higher ``_first``, if there is such a column, come before all others of their key.
+    """
+    order = [c for c in ("_first",) if c in rows.columns]
+    events = rows.select(*USER_KEY, F.struct(*order, *META, *USER_VALUES).alias("w"))
+    last = [F.max("w").alias("w")]
+    if removals is not None:
+        events = events.unionByName(removals.select(*USER_KEY, "removed_at"), allowMissingColumns=True)
+        last.append(F.max("removed_at").alias("removed_at"))
+    found = placed_by_key(events, *last).where("w is not null")
+    if removals is not None:
+        found = found.where("removed_at is null or removed_at < w._changed_at")
+    return found.select(*USER_KEY, *[F.col(f"w.{c}").alias(c) for c in USER_VALUES + META])
+
+
 def _replace(store: DataFrame, fresh: DataFrame, pick) -> DataFrame:
     """``store`` with ``pick(stored, fresh)`` for keys in both, and the keys only in ``fresh``; one row per key on either side."""
     whole = F.struct(*META, *USER_VALUES)
@@ -88,6 +114,16 @@ def _replace(store: DataFrame, fresh: DataFrame, pick) -> DataFrame:
     return kept.unionByName(added).select(*USER_KEY, *[F.col(f"w.{c}").alias(c) for c in USER_VALUES + META])
 
 
+def change_rows(changes: DataFrame) -> Merge:
+    """The winning change of each key as a row to store; changes with a NULL key are rejected."""
+    good, rejected = split_null_keys(changes)
+    edit = F.col("edit") if "edit" in changes.columns else F.lit(None).cast("int")
+    incoming = good.select(
+        *USER_COLUMNS, F.col("changed_at").alias("_changed_at"), F.col("change_id").alias("_change_id"), edit.alias("_edit")
+    )
+    return Merge(_one_per_key(incoming), rejected)
+
+
 def merge_changes(store: DataFrame, changes: DataFrame, keyed: bool = False) -> Merge:
     """Last-writer-wins merge of whole-row ``changes`` into ``store``.
 
@@ -101,12 +137,8 @@ def merge_changes(store: DataFrame, changes: DataFrame, keyed: bool = False) ->
         store = as_store_rows(store)
     if not keyed:
         store = _one_per_key(store)
-    good, rejected = split_null_keys(changes)
-    edit = F.col("edit") if "edit" in changes.columns else F.lit(None).cast("int")
-    incoming = good.select(
-        *USER_COLUMNS, F.col("changed_at").alias("_changed_at"), F.col("change_id").alias("_change_id"), edit.alias("_edit")
-    )
-    return Merge(_replace(store, _one_per_key(incoming), F.greatest), rejected)
+    fresh = change_rows(changes)
+    return Merge(_replace(store, fresh.table, F.greatest), fresh.rejected)
 
 
 def without_removed(rows: DataFrame, removals: DataFrame) -> DataFrame:
@@ -117,6 +149,22 @@ def without_removed(rows: DataFrame, removals: DataFrame) -> DataFrame:
     return rows.alias("s").join(last, [*same, final], "left_anti")
 
 
+def batch_rows(delta: DataFrame) -> Merge:
+    """The rows that one batch gives to store; keys with conflicting rows and NULL keys are rejected."""
+    good, null_keys = split_null_keys(delta)
+    if "changed_at" in delta.columns:
+        order = F.struct(F.col("changed_at").alias("_changed_at"), F.col("change_id").alias("_change_id"))
+    else:
+        order = F.struct(F.lit(None).cast("timestamp").alias("_changed_at"), F.lit(None).cast("long").alias("_change_id"))
+    values = F.struct(*USER_VALUES)
+    per_key = good.groupBy(*USER_KEY).agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"), F.max(order).alias("_at"))
+    accepted = per_key.where(F.col("_lo") == F.col("_hi")).select(
+        *USER_KEY, *[F.col(f"_lo.{c}").alias(c) for c in USER_VALUES], "_at.*", F.lit(None).cast("int").alias("_edit")
+    )
+    conflicts = per_key.where(F.col("_lo") != F.col("_hi")).select(*USER_KEY)
+    return Merge(accepted, good.join(conflicts, USER_KEY, "left_semi").unionByName(null_keys).select(*USER_COLUMNS))
+
+
 def upsert_batch(store: DataFrame, delta: DataFrame, keyed: bool = False) -> Merge:
     """Replace or insert whole rows from one batch; keys the batch gives conflicting rows are rejected.
 
@@ -129,20 +177,8 @@ def upsert_batch(store: DataFrame, delta: DataFrame, keyed: bool = False) -> Mer
         store = as_store_rows(store)
     if not keyed:
         store = _one_per_key(store)
-    good, null_keys = split_null_keys(delta)
-    if "changed_at" in delta.columns:
-        order = F.struct(F.col("changed_at").alias("_changed_at"), F.col("change_id").alias("_change_id"))
-    else:
-        order = F.struct(F.lit(None).cast("timestamp").alias("_changed_at"), F.lit(None).cast("long").alias("_change_id"))
-    values = F.struct(*USER_VALUES)
-    per_key = good.groupBy(*USER_KEY).agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"), F.max(order).alias("_at"))
-    accepted = per_key.where(F.col("_lo") == F.col("_hi")).select(
-        *USER_KEY, *[F.col(f"_lo.{c}").alias(c) for c in USER_VALUES], "_at.*", F.lit(None).cast("int").alias("_edit")
-    )
-    table = _replace(store, accepted, lambda old, new: F.coalesce(new, old))
-    conflicts = per_key.where(F.col("_lo") != F.col("_hi")).select(*USER_KEY)
-    rejected = good.join(conflicts, USER_KEY, "left_semi").unionByName(null_keys).select(*USER_COLUMNS)
-    return Merge(table, rejected)
+    fresh = batch_rows(delta)
+    return Merge(_replace(store, fresh.table, lambda old, new: F.coalesce(new, old)), fresh.rejected)
 
 
 # Width of the time buckets that split one key's history across tasks (one hour).
@@ -212,14 +248,14 @@ def change_history(store: DataFrame, changes: DataFrame) -> DataFrame:
 def check_bulk_keys(users: DataFrame) -> Merge:
     """Rows ready for a first load: one per key; NULL or conflicting keys are set aside.
 
-    Exact repeated rows collapse.  A key that appears with differing rows is
+    Exact repeated rows collapse; the rows are placed for the write.  A key that appears with differing rows is
     rejected as a whole: none of its rows is stored.  The returned ``rejected``
     re-runs the key check; after the table is written, :func:`rows_not_stored`
     finds the same rows from the written keys more cheaply.
     """
     good, null_keys = split_null_keys(users.select(*USER_COLUMNS))
     values = F.struct(*USER_VALUES)
-    per_key = good.groupBy(*USER_KEY).agg(F.min(values).alias("_lo"), F.max(values).alias("_hi"))
+    per_key = placed_by_key(good.select(*USER_KEY, values.alias("_row")), F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
     ok = F.col("_lo") == F.col("_hi")
     table = per_key.where(ok).select(*USER_KEY, *[F.col(f"_lo.{c}").alias(c) for c in USER_VALUES])
     conflicting = per_key.where(~ok).select(*USER_KEY)
@@ -231,9 +267,8 @@ def rows_not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Input rows whose key did not make it into ``stored`` (NULL keys included).
 
     Only the two key columns of both sides are shuffled to find the missing
-    keys; the input rows for those (normally few) keys are then picked with a
-    semi join that adaptive execution can broadcast.
+    keys; those are normally few and sent to the input rows, which stay where they are.
     """
     good, null_keys = split_null_keys(rows.select(*USER_COLUMNS))
-    missing = good.select(*USER_KEY).distinct().join(stored.select(*USER_KEY), USER_KEY, "left_anti")
+    missing = small_side(good.select(*USER_KEY).distinct().join(stored.select(*USER_KEY), USER_KEY, "left_anti"))
     return good.join(missing, USER_KEY, "left_semi").unionByName(null_keys)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from basketry.functions import repairs
 from basketry.functions.spend import purchase_total
-from basketry.operators.changes import change_history, latest_changes, merge_changes, split_null_keys, upsert_batch
+from basketry.operators.changes import batch_rows, change_history, change_rows, latest_changes, merge_changes, split_null_keys
+from basketry.operators.joins import small_side
 from basketry.operators.users import user_amounts
 from basketry.plans.sampling import load_store, open_store
 from basketry.schemas import COUNTRIES, USER_COLUMNS, USER_KEY, USER_RECORD
@@ -72,9 +73,9 @@ def sink_upsert(
     if store.current_version() is None:
         load_store(store, _users(spark, tables_dir))
     delta = _updates(spark, tables_dir).where(F.col("batch_id") == batch)
-    merged = upsert_batch(store.read(with_meta=True), delta, keyed=True)
-    store.quarantine(merged.rejected, f"upsert-batch-{batch}")
-    store.commit(merged.table, f"upsert batch {batch}")
+    fresh = batch_rows(delta)
+    store.quarantine(fresh.rejected, f"upsert-batch-{batch}")
+    store.merge(fresh.table.withColumn("_first", F.lit(1)), f"upsert batch {batch}")
     return store.read()
 
 
@@ -115,7 +116,7 @@ def apply_updates(store: UserStore, updates: DataFrame, into: str = "version") -
     if into == "log":
         store.append_changes(pending, note="apply updates")
     else:
-        store.commit(merge_changes(store.read(with_meta=True), pending, keyed=True).table, "apply updates")
+        store.merge(change_rows(pending).table, "apply updates")
     store.record_batches(batches.join(applied, ["batch_id", "changes", "mark"], "left_anti"))
     return rejected
 
@@ -151,10 +152,10 @@ def apply_user_removals(spark: SparkSession, tables_dir: str, store_root: str |
     store = open_store(spark, store_root)
     if store.current_version() is None:
         load_store(store, _users(spark, tables_dir))
-    merged = merge_changes(store.read(with_meta=True), _updates(spark, tables_dir), keyed=True)
-    store.quarantine(merged.rejected, "apply-removals")
+    fresh = change_rows(_updates(spark, tables_dir))
+    store.quarantine(fresh.rejected, "apply-removals")
     store.record_removals(read_table(spark, tables_dir, "user_removals"))
-    store.commit(merged.table, "changes and removals")
+    store.merge(fresh.table, "changes and removals")
     return store.read()
 
 
@@ -218,9 +219,9 @@ def repair_user_store(spark: SparkSession, tables_dir: str, store_root: str | No
     fixes = {name: getattr(repairs, name)(F.col(name)) for name in ("country", "username", "phonenumber")}
     changed = [~F.col(name).eqNullSafe(fixed) for name, fixed in fixes.items()]
     repaired = store.read(with_meta=True).withColumns({**fixes, "repaired": changed[0] | changed[1] | changed[2]})
-    shared = repaired.groupBy(*USER_KEY).count().where("count > 1").select(*USER_KEY)
+    shared = small_side(repaired.groupBy(*USER_KEY).count().where("count > 1").select(*USER_KEY))
     store.quarantine(repaired.join(shared, USER_KEY, "left_semi").select(*USER_COLUMNS), "repairs")
-    store.commit(repaired.join(shared, USER_KEY, "left_anti"), "repairs")
+    store.replace(repaired.join(shared, USER_KEY, "left_anti"), "repairs")
     return repaired.select(*USER_COLUMNS, "repaired")
 
 

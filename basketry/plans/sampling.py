@@ -100,7 +100,7 @@ def load_store(store: UserStore, users_df: DataFrame, note: str = "bulk load") -
     """
     store.commit(
         check_bulk_keys(users_df).table, note,
-        set_aside=lambda stored: store.quarantine(rows_not_stored(users_df, stored), "bulk-load"),
+        set_aside=lambda stored: store.quarantine(rows_not_stored(users_df, stored), "bulk-load"), placed=True,
     )
     return store.spark.read.schema(users_df.select(*USER_COLUMNS).schema).parquet(f"{store.root}/_quarantine/bulk-load")
 

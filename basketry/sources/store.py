@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.operators.changes import META, as_store_rows, merge_changes, split_null_keys, without_removed
+from basketry.operators.changes import META, as_store_rows, change_rows, merge_changes, rows_to_store, split_null_keys, without_removed
 from basketry.schemas import USER_CHANGE, USER_COLUMNS, USER_KEY, USER_RECORD
 
 STORED = T.StructType(
@@ -257,6 +257,7 @@ class UserStore:
         note: str,
         epoch: int | None = None,
         set_aside: Callable[[DataFrame], None] | None = None,
+        placed: bool = False,
     ) -> int:
         """Write ``rows`` as the next version, then record it in the commit log.
 
@@ -264,11 +265,31 @@ class UserStore:
         which already includes every logged change), so the new version
         is recorded as containing all change-log entries logged so far.
         ``set_aside`` gets the written rows before they are recorded, to keep
-        what was not stored.
+        what was not stored.  ``placed`` says that ``rows`` already lie in ranges
+        of the key (``operators.changes.placed_by_key``) and need not move again.
         """
         if "_changed_at" not in rows.columns:
             rows = as_store_rows(rows)
-        rows = self._without_removed(rows)
+        return self._write(self._without_removed(rows), note, epoch, set_aside, placed)
+
+    def replace(self, rows: DataFrame, note: str) -> int:
+        """Write the last of each key's ``rows`` as the next version, removed users left out; every row moves once."""
+        return self._write(rows_to_store(rows, self.removals()), note, placed=True)
+
+    def merge(self, fresh: DataFrame, note: str) -> int:
+        """Write the current state with ``fresh`` rows merged in as the next version, like :meth:`replace`."""
+        return self.replace(self._current_rows().unionByName(fresh, allowMissingColumns=True), note)
+
+    def _current_rows(self) -> DataFrame:
+        """The newest version's rows and those of the pending changes, of which each key's last is the current one."""
+        version = self.current_version()
+        rows = self.spark.createDataFrame([], STORED) if version is None else self._stored(self.version_path(version))
+        return rows.unionByName(change_rows(self.pending_changes()).table) if self._has_pending() else rows
+
+    def _write(
+        self, rows: DataFrame, note: str, epoch: int | None = None,
+        set_aside: Callable[[DataFrame], None] | None = None, placed: bool = False,
+    ) -> int:
         current = self.current_version()
         version = 1 if current is None else current + 1
         path = self.version_path(version)
@@ -277,9 +298,10 @@ class UserStore:
         # Sorting by (country, id) inside each task replaces the sort by country a
         # partitioned write needs anyway, and gives every Parquet row group a
         # narrow id range, so keyed reads skip row groups by their statistics.
+        # Rows placed in ranges of the key have as few files.
+        rows = rows.select(*USER_COLUMNS, *META)
         (
-            rows.select(*USER_COLUMNS, *META)
-            .hint("rebalance", "country")
+            (rows if placed else rows.hint("rebalance", "country"))
             .sortWithinPartitions("country", "id")
             .write.mode("errorifexists")
             .partitionBy("country")
@@ -346,7 +368,7 @@ class UserStore:
 
     def compact(self, note: str = "compaction") -> int:
         """Fold the pending change-log entries into a new version."""
-        return self.commit(self.read(with_meta=True), note)
+        return self.replace(self._current_rows(), note)
 
     def retire(self, keep: int = 1) -> DataFrame:
         """Drop the versions before the newest one, ``keep`` of them aside, and the change-log entries already folded in.
