@@ -39,6 +39,7 @@ def _written(monkeypatch, job, spark, folder) -> list:
 JOBS = [
     (changes.apply_purchase_updates, 2),
     (changes.apply_user_removals, 2),
+    (changes.sink_upsert, 2),
 ]
 
 
