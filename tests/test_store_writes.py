@@ -40,6 +40,7 @@ JOBS = [
     (changes.apply_purchase_updates, 2),
     (changes.apply_user_removals, 2),
     (changes.sink_upsert, 2),
+    (changes.repair_user_store, 2),
 ]
 
 
