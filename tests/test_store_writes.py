@@ -41,6 +41,7 @@ JOBS = [
     (changes.apply_user_removals, 2),
     (changes.sink_upsert, 2),
     (changes.repair_user_store, 2),
+    (changes.store_compaction, 2),
 ]
 
 
