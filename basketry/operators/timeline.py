@@ -133,7 +133,8 @@ def restored_users(users: DataFrame, changes: DataFrame, removals: DataFrame) ->
     gone = removals.groupBy(*USER_KEY).agg(F.max("removed_at").alias("gone_at"))
     stored = users.select(*USER_COLUMNS, F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("long").alias("number"))
     changed = changes.select(*USER_COLUMNS, F.col("changed_at").alias("at"), F.col("change_id").alias("number"))
-    rows = stored.unionByName(changed).join(gone, USER_KEY, "left").where("gone_at is null or at > gone_at")
+    # Rows move to their key once, before the last known values are set beside the last row.
+    rows = stored.unionByName(changed).repartition(*USER_KEY).join(gone, USER_KEY, "left").where("gone_at is null or at > gone_at")
     place = [F.col("at"), F.col("number")]
 
     def last_known(name: str, known: Column) -> Column:

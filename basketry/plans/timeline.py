@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import timeline
-from basketry.operators.changes import merge_changes, without_removed
+from basketry.operators.changes import META, merge_changes, placed_by_key, without_removed
 from basketry.plans.sampling import load_store, open_store
-from basketry.schemas import USER_COLUMNS, USER_KEY
+from basketry.schemas import USER_KEY, USER_VALUES
 from basketry.session import fresh_dir, stored
 from basketry.sources.tables import read_table
 
@@ -108,11 +108,14 @@ def restore_missing_values(spark: SparkSession, tables_dir: str, store_root: str
     store = open_store(spark, store_root)
     if store.current_version() is None:
         load_store(store, users)
-    current = merge_changes(store.read(with_meta=True), changes, keyed=True).table
     restored = stored(spark, timeline.restored_users(users, changes, removals), "restored-users")
-    order = current.select(*USER_KEY, "_changed_at", "_change_id", "_edit")
+    # Each user keeps the order fields of the last row, which are found without its values.
+    changed = changes.select(*USER_KEY, F.col("changed_at").alias("_changed_at"), F.col("change_id").alias("_change_id"), F.lit(None).cast("int").alias("_edit"))
+    order = store.read(with_meta=True).select(*USER_KEY, *META).unionByName(changed).select(*USER_KEY, F.struct(*META).alias("order"))
+    rows = restored.select(*USER_KEY, F.struct(*USER_VALUES).alias("row")).unionByName(order, allowMissingColumns=True)
+    placed = placed_by_key(rows, F.max("row").alias("row"), F.max("order").alias("order")).where("row is not null")
+    store.commit(placed.select(*USER_KEY, "row.*", "order.*"), "missing values restored", placed=True)
     store.record_removals(removals)
-    store.commit(restored.select(*USER_COLUMNS).join(order, USER_KEY, "left"), "missing values restored")
     return restored
 
 

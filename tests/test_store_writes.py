@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import changes
+from basketry.plans import changes, timeline
 from basketry.sources.store import UserStore
 
 
@@ -42,6 +42,7 @@ JOBS = [
     (changes.sink_upsert, 2),
     (changes.repair_user_store, 2),
     (changes.store_compaction, 2),
+    (timeline.restore_missing_values, 2),
 ]
 
 
