@@ -181,13 +181,17 @@ def spend_by_continent(amounts: DataFrame, continents: DataFrame) -> DataFrame:
     )
 
 
-def lookup(users: DataFrame, lookup_table: DataFrame, columns: list[str]) -> DataFrame:
+def lookup(users: DataFrame, lookup_table: DataFrame, columns: list[str], keep_all: bool = False) -> DataFrame:
     """Each distinct user joined to the lookup row with the same (country, id).
 
     Copies of a user are removed after the join, which leaves the rows partitioned and
-    sorted by (country, id), so the store is shuffled and sorted once.
+    sorted by (country, id), so the store is shuffled and sorted once.  With ``keep_all``
+    users without a lookup row stay too, with NULL in ``columns``.
     """
     right = lookup_table.select("country", "id", *columns)
+    if keep_all:
+        right = right.dropDuplicates(["country", "id"])
+        return users.repartition("country", "id").join(right, ["country", "id"], "left").distinct()
     return users.join(right, ["country", "id"], "inner").dropDuplicates(["country", "id"])
 
 

@@ -18,7 +18,7 @@ from basketry.operators.filters import keep_in
 from basketry.operators.users import purchase_costs, user_amounts, with_totals
 from basketry.functions.spend import purchase_total
 from basketry.schemas import REPORT_COUNTRIES
-from basketry.session import fresh_dir, write_reports
+from basketry.session import fresh_dir, stored, write_reports
 from basketry.sources.tables import bind_record, read_table
 
 # DuckDB: one row per distinct user with its purchase total.
@@ -220,7 +220,9 @@ def spender_report_by_amount(
 
 def write_store_listings(spark: SparkSession, tables_dir: str, users_df: DataFrame, out_dir: str) -> None:
     """Write the store listings: text lines, lookup join, one country's lists, all lists; repeated users once."""
-    users_df = users_df.distinct()
+    lookup_table = read_table(spark, tables_dir, "customerlog").withColumn("found", F.lit(True))
+    # One pass finds every user's lookup row and drops repeated users; all listings are written from its result.
+    users_df = stored(spark, joins.lookup(users_df, lookup_table, ["segment", "found"], keep_all=True), "listed-users")
     purchases_text = F.to_json("purchases")
     line = F.concat_ws(
         " , ",
@@ -228,8 +230,7 @@ def write_store_listings(spark: SparkSession, tables_dir: str, users_df: DataFra
         F.coalesce(purchases_text, F.lit("null")),
     )
     users_df.select(line.alias("value")).write.text(f"{out_dir}/users_text")
-    lookup_table = read_table(spark, tables_dir, "customerlog")
-    joins.lookup(users_df, lookup_table, ["segment"]).write.parquet(f"{out_dir}/users_with_customerlog")
+    users_df.where("found").drop("found").write.parquet(f"{out_dir}/users_with_customerlog")
     users_df.where(F.col("country") == "Greece").select("username", "purchases").write.parquet(
         f"{out_dir}/greece_purchases"
     )
