@@ -6,6 +6,7 @@ import pytest
 
 from basketry.plans import changes, timeline
 from basketry.sources.store import UserStore
+from basketry.streaming import updates
 
 
 @pytest.fixture()
@@ -43,6 +44,7 @@ JOBS = [
     (changes.repair_user_store, 2),
     (changes.store_compaction, 2),
     (timeline.restore_missing_values, 2),
+    (updates.stream_spender_report, 1),
 ]
 
 
