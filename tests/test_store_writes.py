@@ -45,6 +45,7 @@ JOBS = [
     (changes.store_compaction, 2),
     (timeline.restore_missing_values, 2),
     (updates.stream_spender_report, 1),
+    (updates.stream_purchase_updates, 1),
 ]
 
 
