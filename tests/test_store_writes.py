@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import changes, timeline
+from basketry.plans import changes, store, timeline
 from basketry.sources.store import UserStore
 from basketry.streaming import updates
 
@@ -37,6 +37,10 @@ def _written(monkeypatch, job, spark, folder) -> list:
     return tables
 
 
+def _import(spark, folder):
+    return store.import_user_store(spark, "parquet", f"{folder}/purchaselog.parquet")
+
+
 JOBS = [
     (changes.apply_purchase_updates, 2),
     (changes.apply_user_removals, 2),
@@ -46,6 +50,7 @@ JOBS = [
     (timeline.restore_missing_values, 2),
     (updates.stream_spender_report, 1),
     (updates.stream_purchase_updates, 1),
+    (_import, 1),
 ]
 
 
