@@ -51,6 +51,7 @@ JOBS = [
     (updates.stream_spender_report, 1),
     (updates.stream_purchase_updates, 1),
     (_import, 1),
+    (updates.stream_country_spend, 1),
 ]
 
 
