@@ -40,6 +40,7 @@ LEAST = 2
 FOLDS, HELD_OUT = 5, 1
 END = 0xFF  # never part of UTF-8; closes a text and is the context its first byte sees
 COUNTED_BYTES = 1 << 20  # text whose contexts are looked at together, at some 60 bytes of memory each
+ADDED_CODES = 1 << 18  # codes sorted at once when counts are added up
 SLICE_BYTES = 32 << 20
 GROUP_SLICES = 256  # slices whose requests may meet in one task
 BUCKET_KEYS = 1 << 21  # words or runs of bytes, as asked for by a group of slices, that one task adds up
@@ -79,12 +80,20 @@ def grams(stream: np.ndarray, order: int = ORDER, skip: int = 0) -> tuple[np.nda
 
 
 def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Several results of :func:`grams` as one."""
-    codes, counts = (np.concatenate(column) for column in zip(*parts))
-    order = np.argsort(codes, kind="stable")  # fast on parts that are sorted already
-    codes = codes[order]
-    firsts = np.flatnonzero(np.diff(codes, prepend=codes[0] - 1))
-    return codes[firsts], np.add.reduceat(counts[order], firsts)
+    """Several results of :func:`grams` as one; the codes of each part are sorted, and added up range by range."""
+    longest = max((codes for codes, _ in parts), key=len)
+    step = max(1, ADDED_CODES * len(longest) // max(1, sum(len(codes) for codes, _ in parts)))
+    edges = longest[step::step]
+    cuts = [[0, *map(int, np.searchsorted(codes, edges)), len(codes)] for codes, _ in parts]
+    found = []
+    for i in range(len(edges) + 1):
+        own = [(codes[cut[i] : cut[i + 1]], counts[cut[i] : cut[i + 1]]) for (codes, counts), cut in zip(parts, cuts)]
+        codes, counts = (np.concatenate(column) for column in zip(*own))
+        order = np.argsort(codes, kind="stable")  # fast on parts that are sorted already
+        codes = codes[order]
+        firsts = np.flatnonzero(np.diff(codes, prepend=codes[:1] - 1))
+        found.append((codes[firsts], np.add.reduceat(counts[order], firsts, dtype=counts.dtype) if len(codes) else counts))
+    return tuple(np.concatenate(column) for column in zip(*found))
 
 
 def pieces(stream: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, int]]:
@@ -199,26 +208,34 @@ def _read_slices(rows: DataFrame, order: int) -> DataFrame:
             hashes = _word_hashes(words, len(words))
             by_hash = np.argsort(hashes)
             trained = np.fromiter(words.values(), np.uint32, len(words))[by_hash]
-            del words
+            hashes = hashes[by_hash]
+            del words, by_hash
             parts: list = []
             for wanted in (True, False):
                 stream = joined([text for text, own in zip(texts, trains) if own == wanted])
                 for piece, before in pieces(stream, order):
                     codes, counts = grams(piece, order, before)
-                    parts.append((codes, counts * wanted))
+                    parts.append((codes, (counts * wanted).astype(np.uint32)))
                     if len(parts) == 9:
                         parts = [added_up(parts)]
+            del stream, piece
             codes, counts = added_up(parts)
+            del parts
             keys = keys_of(codes)
+            del codes
             by_key = np.argsort(keys)
+            keys, counts = keys[by_key], counts[by_key]
+            del by_key
             blob = lambda x: pa.array([x], pa.binary())
-            yield pa.RecordBatch.from_arrays(
+            row = pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.ListArray.from_arrays([0, batch.num_rows], ids),
                  blob(pa.compress(joined(texts), "zstd", asbytes=True)), pa.array([sum(map(len, texts)) + len(texts)]),
-                 pa.array([len(hashes)]), blob(_steps(hashes[by_hash])), blob(packed(trained)),
-                 pa.array([len(keys)]), blob(_steps(keys[by_key])), blob(packed(counts[by_key].astype(np.uint32)))],
+                 pa.array([len(hashes)]), blob(_steps(hashes)), blob(packed(trained)),
+                 pa.array([len(keys)]), blob(_steps(keys)), blob(packed(counts))],
                 ["slice", "doc_id", "text", "n_bytes", "n_words", "words", "word_counts", "n_grams", "grams", "gram_counts"],
             )
+            del texts, hashes, trained, keys, counts  # not needed while the row is sent
+            yield row
             number += 1
 
     return rows.mapInArrow(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -148,3 +149,16 @@ def test_contexts_counted_in_pieces_add_up_to_those_of_the_whole():
     pieces = [compression.grams(stream[max(0, at - 6) : at + 7], skip=min(6, at)) for at in range(0, len(stream), 7)]
     added, sums = compression.added_up(pieces)
     assert added.tolist() == codes.tolist() and sums.tolist() == counts.tolist()
+
+
+def test_counts_are_added_up_in_less_memory_than_they_take():
+    rng = np.random.default_rng(3)
+    parts = [(np.unique(rng.integers(0, 300_000, 200_000)), None) for _ in range(9)]
+    parts = [(codes, rng.integers(1, 9, len(codes))) for codes, _ in parts]
+    tracemalloc.start()
+    codes, counts = compression.added_up(parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(codes.nbytes + counts.nbytes for codes, counts in parts)
+    plain = np.bincount(np.concatenate([c for c, _ in parts]), np.concatenate([n for _, n in parts]))
+    assert codes.tolist() == np.flatnonzero(plain).tolist() and counts.tolist() == plain[codes].tolist()
