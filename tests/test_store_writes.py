@@ -62,3 +62,16 @@ def test_stored_users_move_once_for_a_version(spark, tables, no_broadcast, monke
     for rows in written:
         assert len(_moves(rows)) == 1
         assert "SortMergeJoin [country" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streamed_changes_without_a_key_are_set_aside_before_changes_move(spark, tables, monkeypatch):
+    plans, quarantine = [], UserStore.quarantine
+
+    def keep(self, rows, label, *args, **kwargs):
+        if label.startswith("stream-epoch"):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return quarantine(self, rows, label, *args, **kwargs)
+
+    monkeypatch.setattr(UserStore, "quarantine", keep)
+    updates.stream_purchase_updates(spark, tables["sf0.001"])
+    assert plans and all(plan.index("Aggregate") < plan.index("isnull(country") for plan in plans)
