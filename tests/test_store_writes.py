@@ -64,7 +64,8 @@ def test_stored_users_move_once_for_a_version(spark, tables, no_broadcast, monke
         assert "SortMergeJoin [country" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_streamed_changes_without_a_key_are_set_aside_before_changes_move(spark, tables, monkeypatch):
+@pytest.mark.parametrize("job", [updates.stream_purchase_updates, updates.stream_country_spend])
+def test_streamed_changes_without_a_key_are_set_aside_before_changes_move(spark, tables, monkeypatch, job):
     plans, quarantine = [], UserStore.quarantine
 
     def keep(self, rows, label, *args, **kwargs):
@@ -73,5 +74,5 @@ def test_streamed_changes_without_a_key_are_set_aside_before_changes_move(spark,
         return quarantine(self, rows, label, *args, **kwargs)
 
     monkeypatch.setattr(UserStore, "quarantine", keep)
-    updates.stream_purchase_updates(spark, tables["sf0.001"])
+    job(spark, tables["sf0.001"])
     assert plans and all(plan.index("Aggregate") < plan.index("isnull(country") for plan in plans)
